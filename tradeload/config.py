@@ -27,3 +27,22 @@ def configure(spark: SparkSession) -> SparkSession:
         if spark.conf.get(key, None) != value:
             spark.conf.set(key, value)
     return spark
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage.
+
+    Uses a reliable checkpoint in the folder the session names
+    (``spark.checkpoint.dir``), which survives the loss of executors; when
+    no folder is set, falls back to a memory-and-disk persist.
+    """
+    from pyspark import StorageLevel
+
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
+        return df.checkpoint(eager=True)
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    kept.count()
+    return kept

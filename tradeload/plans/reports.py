@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradeload.config import configure
 from tradeload.functions.codes import numeric_code
 from tradeload.operators import dimensions as dims
-from tradeload.operators import quality, reconcile, stamps, trade
+from tradeload.operators import complexity, estimates, models, quality, reconcile, stamps, trade
 from tradeload.operators.facts import current_facts
 from tradeload.schema import CODE_COLUMNS, EXPORT, FILE_PREFIX, IMPORT
 from tradeload.sources import tables
@@ -310,3 +310,79 @@ def intra_industry_trade_index(spark: SparkSession, base: str) -> DataFrame:
 
 def unit_value_index_by_chapter(spark: SparkSession, base: str) -> DataFrame:
     return trade.unit_value_index_by_chapter(_facts(spark, base))
+
+
+# Estimates and samples
+
+
+def unit_value_outliers(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.unit_value_outliers(_facts(spark, base))
+
+
+def approx_unit_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_unit_value_quantiles(_facts(spark, base))
+
+
+def approx_distinct_products_per_country(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.approx_distinct_products_per_country(_facts(spark, base))
+
+
+def approx_heavy_partner_products(spark: SparkSession, base: str) -> DataFrame:
+    return estimates.heavy_partner_products(_facts(spark, base))
+
+
+def stratified_line_sample(spark: SparkSession, base: str) -> DataFrame:
+    ex, im = _lines(spark, base)
+    cols = ["src_file", "line_no", "co_mes"]
+    return estimates.stratified_line_sample(ex.select(*cols).unionByName(im.select(*cols)))
+
+
+# Specialisation and complexity
+
+
+def revealed_comparative_advantage(spark: SparkSession, base: str) -> DataFrame:
+    return complexity.revealed_comparative_advantage(_facts(spark, base))
+
+
+def state_complexity_index(spark: SparkSession, base: str) -> DataFrame:
+    return complexity.state_complexity_index(spark, _facts(spark, base))
+
+
+def product_complexity_index(spark: SparkSession, base: str) -> DataFrame:
+    return complexity.product_complexity_index(spark, _facts(spark, base))
+
+
+def product_proximity(spark: SparkSession, base: str) -> DataFrame:
+    return complexity.product_proximity(_facts(spark, base))
+
+
+# Models
+
+
+def weight_value_regression(spark: SparkSession, base: str) -> DataFrame:
+    return models.weight_value_regression(_facts(spark, base))
+
+
+def impute_missing_weights(spark: SparkSession, base: str) -> DataFrame:
+    facts = _facts(spark, base)
+    return models.impute_missing_weights(facts, models.weight_value_regression(facts))
+
+
+def _history(spark: SparkSession, base: str, before_year: int) -> DataFrame:
+    ex, im = _stored(spark, base)
+    cols = ["movimentacao", "co_ano", "co_mes", "co_ncm", "co_pais", "co_via", "co_urf", "qt_estat", "kg_liquido", "vl_fob"]
+    return ex.select(*cols).unionByName(im.select(*cols)).where(F.col("co_ano") < before_year)
+
+
+def unit_value_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Scores for the current files' lines, trained on stored years before them."""
+    return models.unit_value_anomaly_scores(_facts(spark, base), _history(spark, base, 2022))
+
+
+def partner_clusters(spark: SparkSession, base: str) -> DataFrame:
+    return models.partner_clusters(_facts(spark, base))
+
+
+def forecast_monthly_exports(spark: SparkSession, base: str) -> DataFrame:
+    ex, _ = _stored(spark, base)
+    return models.forecast_monthly_exports(_facts(spark, base), ex)
