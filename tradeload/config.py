@@ -46,3 +46,24 @@ def materialize(df):
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+def join_keys(left, right, keys, how: str = "inner"):
+    """Join on ``keys`` where null matches null, keeping one copy of each key.
+
+    Group keys such as a missing year form groups of their own; a plain
+    equi-join would drop them.
+    """
+    if not keys:
+        raise ValueError("join_keys needs at least one key")
+    renamed = right
+    for k in keys:
+        renamed = renamed.withColumnRenamed(k, f"_r_{k}")
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        return joined
+    return joined.drop(*[f"_r_{k}" for k in keys])

@@ -1,8 +1,8 @@
 """Unit values, outliers, samples and sketch-based estimates over fact lines.
 
 Medians use exact distributed rank selection; quantiles and distinct counts
-that may be approximate use mergeable sketches (``percentile_approx``,
-HyperLogLog++) that combine map-side, so no group is gathered whole.
+that may be approximate use mergeable sketches (``percentile_approx``) that
+combine map-side, so no group is gathered whole.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeload.config import materialize
+from tradeload.config import join_keys, materialize
 from tradeload.functions.codes import chapter
 from tradeload.operators.selection import exact_median, select_ranks
 
@@ -34,9 +34,9 @@ def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5) -
     med = materialize(
         exact_median(lines, group, "u").where(F.col("n") >= min_lines).select(*group, F.col("median").alias("med"))
     )
-    dev = materialize(lines.join(med, group).withColumn("d", F.abs(F.col("u") - F.col("med"))))
+    dev = materialize(join_keys(lines, med, group).withColumn("d", F.abs(F.col("u") - F.col("med"))))
     mad = exact_median(dev, group, "d").select(*group, F.col("median").alias("mad"))
-    scored = dev.join(mad, group).where(F.col("mad") > 0).withColumn("score", F.col("d") / F.col("mad"))
+    scored = join_keys(dev, mad, group).where(F.col("mad") > 0).withColumn("score", F.col("d") / F.col("mad"))
     return scored.where(F.col("score") > k).select(
         "src_file", "line_no", "co_ncm", F.col("u").alias("unit_value"), "med", "mad", "score"
     )
@@ -53,12 +53,25 @@ def approx_unit_value_quantiles(facts: DataFrame, accuracy: int = 10_000) -> Dat
                       F.col("q")[2].alias("p90"))
 
 
-def approx_distinct_products_per_country(facts: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct products per partner, flow and year from HyperLogLog++ sketches; exact line counts."""
+def approx_distinct_products_per_country(facts: DataFrame, sketch: bool = False, rsd: float = 0.01) -> DataFrame:
+    """Distinct products per partner, flow and year, with exact line counts.
+
+    By default the count is exact: (partner, product) pairs are deduplicated
+    map-side and then counted, which costs about what a sketch costs at this
+    key cardinality and holds every row to its true value.  ``sketch=True``
+    uses HyperLogLog++ instead, whose register collisions can miss small
+    groups by one (more than 5% below twenty products).
+    """
     valid = facts.where(F.col("co_pais").isNotNull() & F.col("co_ncm").isNotNull())
-    return valid.groupBy("movimentacao", "co_ano", "co_pais").agg(
-        F.approx_count_distinct("co_ncm", rsd).cast("double").alias("products"),
-        F.count(F.lit(1)).alias("lines"),
+    group = ["movimentacao", "co_ano", "co_pais"]
+    if sketch:
+        return valid.groupBy(*group).agg(
+            F.approx_count_distinct("co_ncm", rsd).cast("double").alias("products"),
+            F.count(F.lit(1)).alias("lines"),
+        )
+    pairs = valid.groupBy(*group, "co_ncm").agg(F.count(F.lit(1)).alias("n"))
+    return pairs.groupBy(*group).agg(
+        F.count(F.lit(1)).cast("double").alias("products"), F.sum("n").alias("lines")
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeload.config import materialize
+from tradeload.config import join_keys, materialize
 
 FANOUT = 64
 LEVELS = 2
@@ -51,14 +51,14 @@ def select_ranks(rows: DataFrame, group: list[str], value: str, tiebreak: str |
         bounds = cand.groupBy(*group).agg(
             F.percentile_approx(F.col(value), fractions, ACCURACY).alias("_bounds")
         )
-        tagged = materialize(cand.join(bounds, group).withColumn(bkt, _bucket_of("_bounds", value)).drop("_bounds"))
+        tagged = materialize(join_keys(cand, bounds, group).withColumn(bkt, _bucket_of("_bounds", value)).drop("_bounds"))
         counts = tagged.groupBy(*group, bkt).agg(
             F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi")
         )
         w = Window.partitionBy(*group).orderBy(bkt).rowsBetween(Window.unboundedPreceding, -1)
         counts = materialize(counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))))
         # The bucket holding each goal's rank, and the ranks before it.
-        located = goal.join(counts, group).where(
+        located = join_keys(goal, counts, group).where(
             (F.col("k") > F.col("_offset") + F.col("_before"))
             & (F.col("k") <= F.col("_offset") + F.col("_before") + F.col("_n"))
         ).select(*group, "k", bkt, (F.col("_offset") + F.col("_before")).alias("_offset"), "_lo", "_hi")
@@ -68,7 +68,7 @@ def select_ranks(rows: DataFrame, group: list[str], value: str, tiebreak: str |
         located = located.drop("_lo", "_hi")
         # Keep only rows of buckets some goal points into (each at most once).
         keep = located.select(*group, bkt, "_offset").distinct()
-        cand = tagged.join(keep, [*group, bkt]).drop(bkt)
+        cand = join_keys(tagged, keep, [*group, bkt]).drop(bkt)
         goal = located.drop(bkt)
         if level < levels - 1:
             # The next level works per (group, offset) region; fold the offset
@@ -80,7 +80,7 @@ def select_ranks(rows: DataFrame, group: list[str], value: str, tiebreak: str |
     # Each remaining bucket is identified by its group and rank offset.
     order = Window.partitionBy(*group, "_offset").orderBy(value, *([tiebreak] if tiebreak else []))
     ranked = cand.withColumn("_rank", F.col("_offset") + F.row_number().over(order))
-    picked = ranked.join(goal.select(*group, "_offset", "k"), [*group, "_offset"]).where(F.col("_rank") == F.col("k"))
+    picked = join_keys(ranked, goal.select(*group, "_offset", "k"), [*group, "_offset"]).where(F.col("_rank") == F.col("k"))
     out = picked.select(*orig_group, "k", value, *([tiebreak] if tiebreak else []))
     for part in resolved:
         out = out.unionByName(part)
@@ -94,4 +94,4 @@ def exact_median(rows: DataFrame, group: list[str], value: str) -> DataFrame:
     hi = counts.select(*group, "n", F.ceil((F.col("n") + 1) / 2).cast("long").alias("k"))
     targets = lo.unionByName(hi).distinct()
     picked = select_ranks(rows, group, value, None, targets.select(*group, "k"))
-    return picked.join(counts, group).groupBy(*group, "n").agg(F.avg(value).alias("median"))
+    return join_keys(picked, counts, group).groupBy(*group, "n").agg(F.avg(value).alias("median"))
