@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeload.config import join_keys, materialize
 from tradeload.functions.codes import chapter
-from tradeload.operators.selection import exact_median, select_ranks
+from tradeload.operators.selection import DIRECT_GROUP_ROWS, exact_median, select_ranks
 
 
 def unit_value_lines(facts: DataFrame) -> DataFrame:
@@ -23,7 +23,8 @@ def unit_value_lines(facts: DataFrame) -> DataFrame:
     return valid.withColumn("u", F.col("vl_fob").cast("double") / F.col("kg_liquido").cast("double"))
 
 
-def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5) -> DataFrame:
+def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5,
+                        direct_rows: int = DIRECT_GROUP_ROWS) -> DataFrame:
     """Lines whose value per kg is more than ``k`` median absolute deviations from the median.
 
     Median and MAD are exact, per flow, year and product, for products with
@@ -32,10 +33,10 @@ def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5) -
     group = ["movimentacao", "co_ano", "co_ncm"]
     lines = materialize(unit_value_lines(facts).select(*group, "src_file", "line_no", "u"))
     med = materialize(
-        exact_median(lines, group, "u").where(F.col("n") >= min_lines).select(*group, F.col("median").alias("med"))
+        exact_median(lines, group, "u", direct_rows).where(F.col("n") >= min_lines).select(*group, F.col("median").alias("med"))
     )
     dev = materialize(join_keys(lines, med, group).withColumn("d", F.abs(F.col("u") - F.col("med"))))
-    mad = exact_median(dev, group, "d").select(*group, F.col("median").alias("mad"))
+    mad = exact_median(dev, group, "d", direct_rows).select(*group, F.col("median").alias("mad"))
     scored = join_keys(dev, mad, group).where(F.col("mad") > 0).withColumn("score", F.col("d") / F.col("mad"))
     return scored.where(F.col("score") > k).select(
         "src_file", "line_no", "co_ncm", F.col("u").alias("unit_value"), "med", "mad", "score"
@@ -89,7 +90,8 @@ def heavy_partner_products(facts: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 42,
+                           direct_rows: int = DIRECT_GROUP_ROWS) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` lines per (file, month) stratum, uniformly at random.
 
     Each line gets a pseudo-random key from a hash of its identity and the
@@ -112,11 +114,25 @@ def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int =
     nulls = [F.col("co_mes").isNull().alias("_null"), F.coalesce("co_mes", F.lit("")).alias("_m")]
     keyed = materialize(keyed.select("*", *nulls))
     wanted = materialize(wanted.select("*", *nulls))
-    cut = select_ranks(keyed, stratum, "key", "line_no", wanted.where(F.col("k") > 0).select(*stratum, "k"))
-    cut = cut.select(*stratum, F.col("key").alias("cut_key"), F.col("line_no").alias("cut_line"))
-    chosen = keyed.join(cut, stratum).where(
-        (F.col("key") < F.col("cut_key")) | ((F.col("key") == F.col("cut_key")) & (F.col("line_no") <= F.col("cut_line")))
+    # Small strata are ordered whole (bounded by DIRECT_GROUP_ROWS per task);
+    # larger ones find their cut-off key by narrowing first.
+    small = wanted.where(F.col("stratum_lines") <= direct_rows).select(*stratum)
+    w = Window.partitionBy(*stratum).orderBy("key", "line_no")
+    direct = (
+        keyed.join(small, stratum, "left_semi").withColumn("_r", F.row_number().over(w))
+        .join(wanted.select(*stratum, "k"), stratum).where(F.col("_r") <= F.col("k")).drop("_r", "k")
     )
+    large = wanted.where((F.col("stratum_lines") > direct_rows) & (F.col("k") > 0))
+    chosen = direct
+    if not large.isEmpty():
+        big = keyed.join(large.select(*stratum), stratum, "left_semi")
+        cut = select_ranks(big, stratum, "key", "line_no", large.select(*stratum, "k"))
+        cut = cut.select(*stratum, F.col("key").alias("cut_key"), F.col("line_no").alias("cut_line"))
+        narrowed = big.join(cut, stratum).where(
+            (F.col("key") < F.col("cut_key"))
+            | ((F.col("key") == F.col("cut_key")) & (F.col("line_no") <= F.col("cut_line")))
+        ).drop("cut_key", "cut_line")
+        chosen = chosen.unionByName(narrowed)
     return chosen.join(wanted.select(*stratum, "stratum_lines"), stratum).select(
         "src_file", "line_no", "co_mes", "stratum_lines"
     )

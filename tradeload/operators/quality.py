@@ -98,13 +98,16 @@ def profile_fact_columns(export_lines: DataFrame, import_lines: DataFrame) -> Da
         parts.append(long)
     long = parts[0].unionByName(parts[1])
     v = F.col("value")
-    return long.groupBy("src_file", "column_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if(v.isNull()).alias("nulls"),
-        F.count_distinct(v).alias("distinct_values"),
+    # Two-level aggregation: per distinct value first (combined map-side),
+    # then per column, instead of an expanded distinct count.
+    per_value = long.groupBy("src_file", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    return per_value.groupBy("src_file", "column_name").agg(
+        F.sum("n").alias("lines"),
+        F.coalesce(F.sum(F.when(v.isNull(), F.col("n"))), F.lit(0)).cast("long").alias("nulls"),
+        F.count(v).alias("distinct_values"),
         F.min(F.length(v)).alias("min_length"),
         F.max(F.length(v)).alias("max_length"),
-        F.count_if(v.isNotNull() & ~v.rlike(DECIMAL_TEXT)).alias("non_numeric"),
+        F.coalesce(F.sum(F.when(v.isNotNull() & ~v.rlike(DECIMAL_TEXT), F.col("n"))), F.lit(0)).cast("long").alias("non_numeric"),
     )
 
 

@@ -19,6 +19,9 @@ from tradeload.config import join_keys, materialize
 FANOUT = 64
 LEVELS = 2
 ACCURACY = 10_000
+# Groups up to this many rows are ordered whole; a task holds at most this
+# many values of one group, so the direct methods stay within a known bound.
+DIRECT_GROUP_ROWS = 200_000
 
 
 def _bucket_of(bounds: str, value: str):
@@ -87,11 +90,25 @@ def select_ranks(rows: DataFrame, group: list[str], value: str, tiebreak: str |
     return out
 
 
-def exact_median(rows: DataFrame, group: list[str], value: str) -> DataFrame:
-    """``group, n, median``: the middle value, or the mean of the two middle values."""
-    counts = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
-    lo = counts.select(*group, "n", F.floor((F.col("n") + 1) / 2).cast("long").alias("k"))
-    hi = counts.select(*group, "n", F.ceil((F.col("n") + 1) / 2).cast("long").alias("k"))
+def exact_median(rows: DataFrame, group: list[str], value: str, direct_rows: int = DIRECT_GROUP_ROWS) -> DataFrame:
+    """``group, n, median``: the middle value, or the mean of the two middle values.
+
+    Groups of at most ``direct_rows`` rows use Spark's exact ``percentile``
+    (linear interpolation at one half is the mean of the two middle values);
+    larger groups are narrowed down with ``select_ranks``.
+    """
+    counts = materialize(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n")))
+    small = counts.where(F.col("n") <= direct_rows)
+    direct = join_keys(rows, small.select(*group), group, "left_semi").groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile(value, 0.5).alias("median")
+    )
+    large = counts.where(F.col("n") > direct_rows)
+    if large.isEmpty():
+        return direct
+    lo = large.select(*group, "n", F.floor((F.col("n") + 1) / 2).cast("long").alias("k"))
+    hi = large.select(*group, "n", F.ceil((F.col("n") + 1) / 2).cast("long").alias("k"))
     targets = lo.unionByName(hi).distinct()
-    picked = select_ranks(rows, group, value, None, targets.select(*group, "k"))
-    return join_keys(picked, counts, group).groupBy(*group, "n").agg(F.avg(value).alias("median"))
+    big_rows = join_keys(rows, large.select(*group), group, "left_semi")
+    picked = select_ranks(big_rows, group, value, None, targets.select(*group, "k"))
+    narrowed = join_keys(picked, large, group).groupBy(*group, "n").agg(F.avg(value).alias("median"))
+    return direct.unionByName(narrowed)

@@ -14,7 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeload.config import configure
+from tradeload.config import configure, materialize
 from tradeload.functions.stamps import format_load_time, local_load_time
 from tradeload.operators.facts import bad_column, typed_columns
 from tradeload.operators.reconcile import plan_refresh, source_counts, stored_counts
@@ -41,7 +41,7 @@ from tradeload.schema import (
     STORED_COLUMNS,
     fact_file_name,
 )
-from tradeload.sources.lookups import lookup, missing_lookup_columns
+from tradeload.sources.lookups import lookup_from_records, missing_lookup_columns, parse_bodies
 
 PLAN_SCHEMA = "co_ano smallint, source_rows bigint, stored_rows bigint, reload boolean"
 
@@ -129,11 +129,13 @@ def refresh_lookups(spark: SparkSession, landed: DataFrame, warehouse: Warehouse
     ]
     if problems:
         raise LoadRefused(f"lookup files not loadable: {problems}")
-    counts = []
+    files = [file_name for file_name, _ in LOOKUPS.values()]
+    # Split every body once; each table then picks its columns from the records.
+    records = materialize(parse_bodies(landed.where(F.col("file_name").isin(files))))
     for name in LOOKUPS:
-        table = lookup(landed, name)
-        replace_table(table, warehouse.path(name))
-        counts.append((name, spark.read.parquet(warehouse.path(name)).count()))
+        replace_table(lookup_from_records(records, name), warehouse.path(name))
+    per_file = {r["file_name"]: r["n"] for r in records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = [(name, int(per_file.get(file_name, 0))) for name, (file_name, _) in LOOKUPS.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 

@@ -67,6 +67,12 @@ def pick_columns(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return records.select(*picked)
 
 
+def lookup_from_records(records: DataFrame, name: str) -> DataFrame:
+    """One lookup table from records already split by ``parse_bodies``."""
+    file_name, columns = LOOKUPS[name]
+    return pick_columns(records.where(F.col("file_name") == file_name), columns)
+
+
 def lookup(landed: DataFrame, name: str) -> DataFrame:
     """One lookup table (``pais``, ``ncm``, ...) parsed from the landed files.
 
