@@ -40,22 +40,19 @@ def parse_bodies(landed: DataFrame) -> DataFrame:
     """Split every landed lookup body into records.
 
     Returns ``file_name, header array<string>, record_no int, fields array<string>``
-    with one row per data record (the header line excluded).
+    with one row per data record (the header line excluded).  Headers are
+    taken separately (one row per file) and joined back, so exploded records
+    never carry the whole body along.
     """
-    records = (
-        landed.where(F.col("body").isNotNull())
-        .select("file_name", F.regexp_extract_all("body", F.lit(RECORD_PATTERN), 0).alias("records"))
-        .select(
-            "file_name",
-            # A byte-order mark before the first header name is not part of it.
-            F.transform(
-                _split_fields(F.col("records")[0]), lambda h: F.regexp_replace(h, "^\\ufeff", "")
-            ).alias("header"),
-            F.posexplode(F.slice("records", 2, 2**31 - 1)).alias("record_no", "record"),
-        )
+    bodies = landed.where(F.col("body").isNotNull()).select(
+        "file_name", F.regexp_extract_all("body", F.lit(RECORD_PATTERN), 0).alias("records")
+    )
+    records = bodies.select("file_name", F.posexplode(F.slice("records", 2, 2**31 - 1)).alias("record_no", "record"))
+    # One row per landed file.
+    headers = F.broadcast(header_columns(landed))
+    return records.join(headers, "file_name").select(
+        "file_name", "header", (F.col("record_no") + 1).alias("record_no"), _split_fields(F.col("record")).alias("fields")
     )
-    return records.select("file_name", "header", (F.col("record_no") + 1).alias("record_no"),
-                          _split_fields(F.col("record")).alias("fields"))
 
 
 def pick_columns(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
