@@ -8,12 +8,13 @@ Spark ML, and applied with a broadcast join of the small parameter table.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeload.functions.codes import chapter
 from tradeload.operators.dimensions import broadcast_if_small
+from tradeload.config import materialize
 from tradeload.operators.complexity import with_one_row
 from tradeload.schema import EXPORT
 
@@ -120,17 +121,23 @@ def unit_value_anomaly_scores(facts: DataFrame, history: DataFrame) -> DataFrame
 
 
 def partner_product_mix(facts: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Per flow and partner: each chapter's share of the partner's trade value."""
+    """Per flow and partner: ``features``, each chapter's share of its trade value.
+
+    Returns the frame and the chapter codes in vector order.  A partner's
+    chapters (at most a hundred two-digit codes) are gathered as a map and
+    laid out as a dense vector.
+    """
     valid = facts.where(F.col("co_pais").isNotNull() & F.col("co_ncm").isNotNull() & (F.col("vl_fob") > 0))
     by_chapter = valid.groupBy("movimentacao", "co_pais", chapter(F.col("co_ncm")).alias("co_sh2")).agg(
         F.sum(F.col("vl_fob").cast("double")).alias("fob")
     )
-    # Chapters are two-digit codes: at most a hundred pivot columns.
     chapters = sorted(r[0] for r in by_chapter.select("co_sh2").distinct().collect())
-    wide = by_chapter.groupBy("movimentacao", "co_pais").pivot("co_sh2", chapters).agg(F.first("fob")).na.fill(0.0)
-    total = sum((F.col(f"`{c}`") for c in chapters), F.lit(0.0))
-    shares = wide.select("movimentacao", "co_pais", *[(F.col(f"`{c}`") / total).alias(f"s{c}") for c in chapters])
-    return shares, [f"s{c}" for c in chapters]
+    per_partner = by_chapter.groupBy("movimentacao", "co_pais").agg(
+        F.map_from_entries(F.collect_list(F.struct("co_sh2", "fob"))).alias("m"), F.sum("fob").alias("total")
+    )
+    dense = F.transform(F.array(*[F.lit(c) for c in chapters]),
+                        lambda c: F.coalesce(F.element_at("m", c), F.lit(0.0)) / F.col("total"))
+    return per_partner.select("movimentacao", "co_pais", array_to_vector(dense).alias("features"), dense.alias("shares")), chapters
 
 
 def partner_clusters(facts: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
@@ -138,11 +145,14 @@ def partner_clusters(facts: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
 
     Output: ``movimentacao, co_pais, cluster, main_chapter, main_share``.
     """
-    shares, cols = partner_product_mix(facts)
-    assembled = VectorAssembler(inputCols=cols, outputCol="features").transform(shares)
+    mix, chapters = partner_product_mix(facts)
+    # One row per flow and partner; the fitting passes reuse it instead of
+    # re-aggregating the lines, and it is small, so few partitions suffice.
+    mix = materialize(mix)
+    mix = materialize(mix.coalesce(max(1, mix.count() // 100_000)))
     results = []
-    for flow in sorted(r[0] for r in shares.select("movimentacao").distinct().collect()):
-        part = assembled.where(F.col("movimentacao") == flow)
+    for flow in sorted(r[0] for r in mix.select("movimentacao").distinct().collect()):
+        part = mix.where(F.col("movimentacao") == flow)
         n = part.count()
         if n == 0:
             continue
@@ -151,8 +161,8 @@ def partner_clusters(facts: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
-    best = F.greatest(*[F.col(c) for c in cols])
-    main = F.coalesce(*[F.when(F.col(c) == best, F.lit(c[1:])) for c in cols])
+    best = F.array_max("shares")
+    main = F.element_at(F.array(*[F.lit(c) for c in chapters]), F.array_position("shares", best).cast("int"))
     return out.select("movimentacao", "co_pais", F.col("cluster").cast("int").alias("cluster"),
                       main.alias("main_chapter"), best.alias("main_share"))
 
