@@ -401,11 +401,11 @@ def intra_industry_trade_index(facts: DataFrame) -> DataFrame:
 
 def unit_value_index_by_chapter(facts: DataFrame, closed_year: int = 2022, open_year: int = 2023) -> DataFrame:
     """Open-year unit values weighted by closed-year quantities, per chapter."""
-    valid = facts.where(
-        F.col("co_ano").isin(closed_year, open_year)
-        & F.col("co_ncm").isNotNull() & F.col("vl_fob").isNotNull() & F.col("kg_liquido").isNotNull()
+    # The window's last month comes from all open-year lines, before the
+    # lines without product, value or weight are set aside.
+    window = open_year_window(facts.where(F.col("co_ano").isin(closed_year, open_year)), open_year).where(
+        F.col("co_ncm").isNotNull() & F.col("vl_fob").isNotNull() & F.col("kg_liquido").isNotNull()
     )
-    window = open_year_window(valid, open_year)
     by_product = window.groupBy("movimentacao", "co_ncm").agg(
         F.sum(F.when(F.col("co_ano") == closed_year, F.col("vl_fob"))).alias("fob_a"),
         F.sum(F.when(F.col("co_ano") == closed_year, F.col("kg_liquido"))).alias("kg_a"),
