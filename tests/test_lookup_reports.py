@@ -115,6 +115,74 @@ SQL = {
         FROM p WHERE ka > 0 AND kb > 0 GROUP BY 1, 2""",
 }
 
+SQL["lookup_key_check"] = """
+        SELECT movimentacao, link, fact_lines, matched, joined, matched = fact_lines AND joined = fact_lines FROM (
+        SELECT movimentacao, 'co_pais' AS link, count(*) AS fact_lines, count(*) FILTER (WHERE r > 0) AS matched,
+               coalesce(sum(r), 0) AS joined
+        FROM facts LEFT JOIN (SELECT co_pais AS code, count(*) AS r FROM pais WHERE co_pais IS NOT NULL GROUP BY 1) k ON k.code = facts.co_pais
+        GROUP BY 1
+        UNION ALL SELECT movimentacao, 'co_urf' AS link, count(*) AS fact_lines, count(*) FILTER (WHERE r > 0) AS matched,
+               coalesce(sum(r), 0) AS joined
+        FROM facts LEFT JOIN (SELECT co_urf AS code, count(*) AS r FROM urf WHERE co_urf IS NOT NULL GROUP BY 1) k ON k.code = facts.co_urf
+        GROUP BY 1
+        UNION ALL SELECT movimentacao, 'co_via' AS link, count(*) AS fact_lines, count(*) FILTER (WHERE r > 0) AS matched,
+               coalesce(sum(r), 0) AS joined
+        FROM facts LEFT JOIN (SELECT co_via AS code, count(*) AS r FROM via WHERE co_via IS NOT NULL GROUP BY 1) k ON k.code = facts.co_via
+        GROUP BY 1
+        UNION ALL SELECT movimentacao, 'co_ncm' AS link, count(*) AS fact_lines, count(*) FILTER (WHERE r > 0) AS matched,
+               coalesce(sum(r), 0) AS joined
+        FROM facts LEFT JOIN (SELECT co_ncm AS code, count(*) AS r FROM ncm WHERE co_ncm IS NOT NULL GROUP BY 1) k ON k.code = facts.co_ncm
+        GROUP BY 1
+        UNION ALL SELECT movimentacao, 'co_unid' AS link, count(*) AS fact_lines, count(*) FILTER (WHERE r > 0) AS matched,
+               coalesce(sum(r), 0) AS joined
+        FROM facts LEFT JOIN (SELECT co_unid AS code, count(*) AS r FROM unidade WHERE co_unid IS NOT NULL GROUP BY 1) k ON k.code = facts.co_unid
+        GROUP BY 1
+        UNION ALL SELECT movimentacao, 'sg_uf_ncm' AS link, count(*) AS fact_lines, count(*) FILTER (WHERE r > 0) AS matched,
+               coalesce(sum(r), 0) AS joined
+        FROM facts LEFT JOIN (SELECT sg_uf AS code, count(*) AS r FROM uf WHERE sg_uf IS NOT NULL GROUP BY 1) k ON k.code = facts.sg_uf_ncm
+        GROUP BY 1
+        UNION ALL SELECT movimentacao, 'ncm.co_sh6', count(*), count(*) FILTER (WHERE r > 0), coalesce(sum(r), 0)
+        FROM facts LEFT JOIN (SELECT n.co_ncm AS code, sum(coalesce(t.r, 0)) AS r FROM ncm n
+                              LEFT JOIN (SELECT co_sh6, count(*) AS r FROM ncm_sh WHERE co_sh6 IS NOT NULL GROUP BY 1) t USING (co_sh6)
+                              WHERE n.co_ncm IS NOT NULL GROUP BY 1) k ON k.code = facts.co_ncm
+        GROUP BY 1
+        UNION ALL SELECT movimentacao, 'ncm.co_isic_classe', count(*), count(*) FILTER (WHERE r > 0), coalesce(sum(r), 0)
+        FROM facts LEFT JOIN (SELECT n.co_ncm AS code, sum(coalesce(t.r, 0)) AS r FROM ncm n
+                              LEFT JOIN (SELECT co_isic_classe, count(*) AS r FROM ncm_isic WHERE co_isic_classe IS NOT NULL GROUP BY 1) t USING (co_isic_classe)
+                              WHERE n.co_ncm IS NOT NULL GROUP BY 1) k ON k.code = facts.co_ncm
+        GROUP BY 1)"""
+
+SQL["orphan_codes_report"] = """
+        SELECT movimentacao, 'co_pais' AS code_column, co_pais AS code, count(*) AS lines, sum(vl_fob) AS fob FROM facts
+        WHERE co_pais IS NOT NULL AND co_pais NOT IN (SELECT co_pais FROM pais WHERE co_pais IS NOT NULL) GROUP BY 1, 2, 3
+        UNION ALL SELECT movimentacao, 'co_urf' AS code_column, co_urf AS code, count(*) AS lines, sum(vl_fob) AS fob FROM facts
+        WHERE co_urf IS NOT NULL AND co_urf NOT IN (SELECT co_urf FROM urf WHERE co_urf IS NOT NULL) GROUP BY 1, 2, 3
+        UNION ALL SELECT movimentacao, 'co_via' AS code_column, co_via AS code, count(*) AS lines, sum(vl_fob) AS fob FROM facts
+        WHERE co_via IS NOT NULL AND co_via NOT IN (SELECT co_via FROM via WHERE co_via IS NOT NULL) GROUP BY 1, 2, 3
+        UNION ALL SELECT movimentacao, 'co_ncm' AS code_column, co_ncm AS code, count(*) AS lines, sum(vl_fob) AS fob FROM facts
+        WHERE co_ncm IS NOT NULL AND co_ncm NOT IN (SELECT co_ncm FROM ncm WHERE co_ncm IS NOT NULL) GROUP BY 1, 2, 3
+        UNION ALL SELECT movimentacao, 'co_unid' AS code_column, co_unid AS code, count(*) AS lines, sum(vl_fob) AS fob FROM facts
+        WHERE co_unid IS NOT NULL AND co_unid NOT IN (SELECT co_unid FROM unidade WHERE co_unid IS NOT NULL) GROUP BY 1, 2, 3
+        UNION ALL SELECT movimentacao, 'sg_uf_ncm' AS code_column, sg_uf_ncm AS code, count(*) AS lines, sum(vl_fob) AS fob FROM facts
+        WHERE sg_uf_ncm IS NOT NULL AND sg_uf_ncm NOT IN (SELECT sg_uf FROM uf WHERE sg_uf IS NOT NULL) GROUP BY 1, 2, 3"""
+
+SQL["product_dimension"] = """
+        WITH n AS (SELECT co_ncm, min(no_ncm_por) AS no_ncm_por, min(co_unid) AS co_unid, min(co_sh6) AS co_sh6,
+                          min(co_isic_classe) AS co_isic_classe FROM ncm WHERE co_ncm IS NOT NULL GROUP BY 1),
+             u AS (SELECT co_unid, min(no_unid) AS no_unid, min(sg_unid) AS sg_unid FROM unidade WHERE co_unid IS NOT NULL GROUP BY 1),
+             h AS (SELECT co_sh6, min(no_sh6_por) AS a, min(co_sh4) AS b, min(no_sh4_por) AS c, min(co_sh2) AS d, min(no_sh2_por) AS e
+                   FROM ncm_sh WHERE co_sh6 IS NOT NULL GROUP BY 1),
+             i AS (SELECT co_isic_classe, min(no_isic_classe) AS a, min(co_isic_secao) AS b, min(no_isic_secao) AS c
+                   FROM ncm_isic WHERE co_isic_classe IS NOT NULL GROUP BY 1)
+        SELECT n.co_ncm, n.no_ncm_por, n.co_unid, u.no_unid, u.sg_unid, n.co_sh6, h.a, h.b, h.c, h.d, h.e, n.co_isic_classe, i.a, i.b, i.c
+        FROM n LEFT JOIN u USING (co_unid) LEFT JOIN h USING (co_sh6) LEFT JOIN i USING (co_isic_classe)"""
+
+SQL["country_dimension"] = """
+        WITH p AS (SELECT co_pais, min(no_pais) AS no_pais FROM pais WHERE co_pais IS NOT NULL GROUP BY 1)
+        SELECT p.co_pais, p.no_pais, coalesce(list(l.co_bloco ORDER BY l.co_bloco) FILTER (WHERE l.co_bloco IS NOT NULL), []),
+               coalesce(list(l.no_bloco ORDER BY l.co_bloco) FILTER (WHERE l.co_bloco IS NOT NULL), [])
+        FROM p LEFT JOIN links l USING (co_pais) GROUP BY 1, 2"""
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))

@@ -42,8 +42,13 @@ def file_line_checks(export_lines: DataFrame, import_lines: DataFrame) -> DataFr
     return parts[0].unionByName(parts[1])
 
 
-def validate_fact_files(landed: DataFrame, export_lines: DataFrame, import_lines: DataFrame) -> DataFrame:
-    """Per landed yearly file: header check, line count, refused lines, loadable."""
+def validate_fact_files(landed: DataFrame, export_lines: DataFrame, import_lines: DataFrame,
+                        line_checks: DataFrame | None = None) -> DataFrame:
+    """Per landed yearly file: header check, line count, refused lines, loadable.
+
+    ``line_checks`` (from ``file_line_checks``) may be passed in when the
+    caller also needs the per-file counts, so the lines are read once.
+    """
     files = landed.where(F.col("file_name").rlike(FACT_FILE_PATTERN)).select(
         "file_name",
         "header",
@@ -54,7 +59,9 @@ def validate_fact_files(landed: DataFrame, export_lines: DataFrame, import_lines
     expected = F.when(F.col("flow") == EXPORT, F.lit(EXPECTED_HEADER[EXPORT])).otherwise(
         F.lit(EXPECTED_HEADER[IMPORT])
     )
-    checks = file_line_checks(export_lines, import_lines).withColumnRenamed("src_file", "file_name")
+    if line_checks is None:
+        line_checks = file_line_checks(export_lines, import_lines)
+    checks = line_checks.withColumnRenamed("src_file", "file_name")
     out = files.join(checks, "file_name", "left").select(
         "file_name",
         "flow",
@@ -224,44 +231,48 @@ def orphan_codes_report(facts: DataFrame, landed: DataFrame) -> DataFrame:
 def lookup_key_check(facts: DataFrame, landed: DataFrame) -> DataFrame:
     """Whether joining facts to each many-to-one lookup keeps every line once.
 
-    Works on per-code line counts and per-key lookup row counts, so the fact
-    lines are scanned once and never multiplied by a join.
+    One scan of the facts: the code columns are unpivoted and counted per
+    (flow, column, code).  Each lookup contributes its row count per key;
+    the product-side links go through the product lookup's rows.  Matched
+    lines and inner-join rows then follow from the counts, so no fact line
+    is ever multiplied by a join.
     """
+    long = facts.select(
+        "movimentacao",
+        F.explode(F.array(*[F.struct(F.lit(c).alias("col"), F.col(c).alias("code")) for c, _, _ in ORPHAN_LINKS])).alias("p"),
+    ).select("movimentacao", "p.col", "p.code")
+    counts = long.groupBy("movimentacao", "col", "code").agg(F.count(F.lit(1)).alias("n"))
+
     def key_rows(table: str, key: str) -> DataFrame:
         return lookup(landed, table).where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("r"))
 
-    direct = [(c, c, table, key) for c, table, key in ORPHAN_LINKS]
-    results = []
-    total = facts.groupBy("movimentacao").agg(F.count(F.lit(1)).alias("fact_lines"))
-    for link, fact_col, table, key in direct:
-        counts = facts.groupBy("movimentacao", F.col(fact_col).alias("code")).agg(F.count(F.lit(1)).alias("n"))
-        rows = broadcast_if_small(key_rows(table, key).withColumnRenamed(key, "code"))
-        results.append(_link_summary(counts, rows, link))
-    # Links from the product lookup onwards: each line goes through its ncm rows.
+    # (link name, fact column it counts, lookup rows per code of that column)
+    links = [(c, c, key_rows(table, key).withColumnRenamed(key, "code")) for c, table, key in ORPHAN_LINKS]
     ncm = lookup(landed, "ncm").where(F.col("co_ncm").isNotNull())
-    for link, mid_col, table, key in (
+    for link, mid, table, key in (
         ("ncm.co_sh6", "co_sh6", "ncm_sh", "co_sh6"),
         ("ncm.co_isic_classe", "co_isic_classe", "ncm_isic", "co_isic_classe"),
     ):
+        # Inner-join rows per product code: summed over its ncm rows.
         through = (
-            ncm.join(key_rows(table, key).withColumnRenamed(key, mid_col), mid_col, "left")
-            .groupBy("co_ncm")
-            .agg(F.sum(F.coalesce("r", F.lit(0))).alias("r"))
+            ncm.join(key_rows(table, key).withColumnRenamed(key, mid), mid, "left")
+            .groupBy("co_ncm").agg(F.sum(F.coalesce("r", F.lit(0))).alias("r"))
             .withColumnRenamed("co_ncm", "code")
         )
-        counts = facts.groupBy("movimentacao", F.col("co_ncm").alias("code")).agg(F.count(F.lit(1)).alias("n"))
-        results.append(_link_summary(counts, broadcast_if_small(through), link))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    out = out.join(F.broadcast(total), "movimentacao")
-    ok = (F.col("matched_lines") == F.col("fact_lines")) & (F.col("joined_rows") == F.col("fact_lines"))
-    return out.select("movimentacao", "link", "fact_lines", "matched_lines", "joined_rows", ok.alias("ok"))
-
-
-def _link_summary(counts: DataFrame, rows: DataFrame, link: str) -> DataFrame:
-    joined = counts.join(rows, "code", "left")
-    return joined.groupBy("movimentacao").agg(
+        links.append((link, "co_ncm", through))
+    rows = None
+    for link, col, per_code in links:
+        tagged = per_code.select(F.lit(link).alias("link"), F.lit(col).alias("col"), "code", "r")
+        rows = tagged if rows is None else rows.unionByName(tagged)
+    rows = broadcast_if_small(rows)
+    # Every link of a column sees every count of that column.
+    per_link = counts.join(F.broadcast(rows.select("link", "col").distinct()), "col").join(
+        rows, ["link", "col", "code"], "left"
+    )
+    out = per_link.groupBy("movimentacao", "link").agg(
+        F.sum("n").alias("fact_lines"),
         F.coalesce(F.sum(F.when(F.col("r") > 0, F.col("n"))), F.lit(0)).cast("long").alias("matched_lines"),
         F.coalesce(F.sum(F.col("n") * F.coalesce(F.col("r"), F.lit(0))), F.lit(0)).cast("long").alias("joined_rows"),
-    ).withColumn("link", F.lit(link))
+    )
+    ok = (F.col("matched_lines") == F.col("fact_lines")) & (F.col("joined_rows") == F.col("fact_lines"))
+    return out.select("movimentacao", "link", "fact_lines", "matched_lines", "joined_rows", ok.alias("ok"))
