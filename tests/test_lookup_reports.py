@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import os
+from collections import Counter
 
 import duckdb
 import pytest
@@ -13,7 +14,7 @@ from tests.compare import TABLES, diff
 from tests.conftest import data_dir
 from tradeload.plans import reports
 from tradeload.plans.sql import facts_cte
-from tradeload.schema import LOOKUPS
+from tradeload.schema import EXPECTED_HEADER, EXPORT, IMPORT, LOOKUPS
 
 
 def connection(folder: str):
@@ -194,3 +195,55 @@ def test_lookup_report_matches_sql(spark, name, scale):
     got = getattr(reports, name)(spark, folder).collect()
     problem = diff(got, expected)
     assert not problem, problem
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_lookup_parse_report_matches_csv_module(spark, scale):
+    folder = data_dir(scale)
+    con = duckdb.connect()
+    bodies = dict(con.execute(
+        f"SELECT file_name, body FROM read_parquet('{os.path.join(folder, 'landed_files.parquet')}') WHERE body IS NOT NULL"
+    ).fetchall())
+    keys = {"PAIS_BLOCO.csv": ("CO_PAIS", "CO_BLOCO")}
+    expected = {}
+    for _, (file_name, cols) in LOOKUPS.items():
+        rows = list(csv.reader(io.StringIO(bodies[file_name], newline=""), delimiter=";"))
+        header, data = rows[0], [r for r in rows[1:] if r]
+        key = keys.get(file_name, (cols[0],))
+        idx = [header.index(k) if k in header else None for k in key]
+        values = [tuple((r[i] if i is not None and i < len(r) and r[i] != "" else None) for i in idx) for r in data]
+        distinct = {v for v in values if all(x is not None for x in v)}
+        expected[file_name] = (
+            len(data),
+            [c for c in cols if c not in header],
+            sum(1 for v in values if v[0] is None),
+            len(data) - len(distinct),
+            [h for h in header if h and h not in cols],
+        )
+    got = {r.file_name: (r.records, r.missing_columns, r.null_keys, r.duplicate_keys, r.extra_columns)
+           for r in reports.lookup_parse_report(spark, folder).collect()}
+    assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_validate_fact_files(spark, scale):
+    from tradeload.plans.sql import oracle_queries
+
+    folder = data_dir(scale)
+    con = connection(folder)
+    bad = Counter(r[0] for r in con.execute(oracle_queries()["quarantine_fact_lines"]).fetchall())
+    lines = Counter(dict(con.execute(
+        "SELECT src_file, count(*) FROM export_lines GROUP BY 1 UNION ALL SELECT src_file, count(*) FROM import_lines GROUP BY 1"
+    ).fetchall()))
+    landed = con.execute(
+        "SELECT file_name, header FROM landed_files WHERE regexp_full_match(file_name, '(EXP|IMP)_[0-9]{4}[.]csv')"
+    ).fetchall()
+    expected = {}
+    for name, header in landed:
+        flow = EXPORT if name.startswith("EXP") else IMPORT
+        ok = header == EXPECTED_HEADER[flow]
+        expected[name] = (flow, int(name[4:8]), ok, lines.get(name, 0), bad.get(name, 0),
+                          ok and bad.get(name, 0) == 0 and not header.lstrip().startswith("<"))
+    got = {r.file_name: (r.flow, r.file_year, r.header_ok, r.line_count, r.bad_lines, r.loadable)
+           for r in reports.validate_fact_files(spark, folder).collect()}
+    assert got == expected

@@ -39,18 +39,21 @@ def weight_value_regression(facts: DataFrame, min_lines: int = 10) -> DataFrame:
     means = lines.groupBy(*MODEL_GROUP).agg(
         F.count(F.lit(1)).alias("n"), F.avg("x").alias("mx"), F.avg("y").alias("my"),
         F.min("x").alias("x_lo"), F.max("x").alias("x_hi"),
+        (F.min("y") < F.max("y")).alias("y_varies"),
     ).where((F.col("n") >= min_lines) & (F.col("x_lo") < F.col("x_hi")))
     centred = lines.join(broadcast_if_small(means), MODEL_GROUP).select(
-        *MODEL_GROUP, "n", "mx", "my", (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy")
+        *MODEL_GROUP, "n", "mx", "my", "y_varies",
+        (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy"),
     )
-    sums = centred.groupBy(*MODEL_GROUP, "n", "mx", "my").agg(
+    sums = centred.groupBy(*MODEL_GROUP, "n", "mx", "my", "y_varies").agg(
         F.sum(F.col("dx") * F.col("dx")).alias("sxx"),
         F.sum(F.col("dx") * F.col("dy")).alias("sxy"),
         F.sum(F.col("dy") * F.col("dy")).alias("syy"),
     ).where(F.col("sxx") > 0)
     b = F.col("sxy") / F.col("sxx")
     fitted = sums.withColumn("b", b).withColumn("a", F.col("my") - F.col("b") * F.col("mx"))
-    r2 = F.when(F.col("syy") > 0, 1.0 - (F.col("syy") - F.col("b") * F.col("sxy")) / F.col("syy"))
+    # A constant weight has no variance to explain: r2 is then null.
+    r2 = F.when(F.col("y_varies"), 1.0 - (F.col("syy") - F.col("b") * F.col("sxy")) / F.col("syy"))
     return fitted.select(*MODEL_GROUP, "n", "a", "b", r2.alias("r2"))
 
 
