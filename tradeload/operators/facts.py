@@ -24,6 +24,7 @@ from tradeload.schema import (
     IMPORT,
     IMPORT_MEASURES,
     MEASURES,
+    STORED_COLUMNS,
     fact_file_name,
 )
 
@@ -103,6 +104,40 @@ def current_facts(export_lines: DataFrame, import_lines: DataFrame,
     return parts[0].unionByName(parts[1])
 
 
+def filter_year(df: DataFrame, year: int) -> DataFrame:
+    """Rows of one year; on a year-partitioned table this prunes partitions."""
+    return df.where(F.col("co_ano") == int(year))
+
+
+def has_rows(df: DataFrame) -> bool:
+    """Whether a frame has at least one row (stops at the first row found)."""
+    return not df.isEmpty()
+
+
+def numeric_codes(df: DataFrame, columns: Iterable[str] = CODE_COLUMNS) -> DataFrame:
+    """The legacy form of the listed code columns: digit-only codes lose leading zeros."""
+    from tradeload.functions.codes import numeric_code
+
+    wanted = set(columns)
+    return df.select(*[numeric_code(F.col(c)).alias(c) if c in wanted else F.col(c) for c in df.columns])
+
+
+def conform_facts(lines: DataFrame, flow: str) -> DataFrame:
+    """Warehouse-typed rows that fail the whole job on the first refused line.
+
+    The check sits inside the projection that is written, so validation and
+    the write share one pass over the lines, and a failing job commits
+    nothing.
+    """
+    bad = bad_column(flow)
+    message = F.concat_ws(" ", F.lit("refused line"), F.col("src_file"), F.col("line_no").cast("string"),
+                          F.lit("in column"), bad)
+    typed = typed_columns(flow)
+    guarded_year = F.when(bad.isNotNull(), F.raise_error(message)).otherwise(typed[0]).cast("smallint")
+    cols = [guarded_year.alias("co_ano"), *typed[1:], F.lit(flow).alias("movimentacao")]
+    return lines.select(*cols).select(*STORED_COLUMNS[flow])
+
+
 def flow_facts(facts: DataFrame, flow: str) -> DataFrame:
     return facts.where(F.col("movimentacao") == flow)
 
@@ -130,7 +165,11 @@ __all__ = [
     "VALUE_COLUMNS",
     "all_quarantined",
     "bad_column",
+    "conform_facts",
     "current_facts",
+    "filter_year",
+    "has_rows",
+    "numeric_codes",
     "flow_facts",
     "quarantine_lines",
     "tag_flow",

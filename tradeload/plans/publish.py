@@ -35,8 +35,9 @@ def _read(spark: SparkSession, url: str, props: dict, query: str) -> DataFrame:
     return spark.read.format("jdbc").option("url", url).option("query", query).options(**props).load()
 
 
-def _write(df: DataFrame, url: str, table: str, props: dict, column_types: str | None,
-           batch_size: int, partitions: int) -> None:
+def write_jdbc(df: DataFrame, url: str, table: str, props: dict, column_types: str | None = None,
+               batch_size: int = 10_000, partitions: int = 8) -> None:
+    """Replace a database table's rows from ``partitions`` tasks in batches; the table is kept (truncate)."""
     writer = (
         df.repartition(partitions).write.format("jdbc").mode("overwrite")
         .option("url", url).option("dbtable", table).option("truncate", "true")
@@ -66,13 +67,13 @@ def publish_to_database(spark: SparkSession, warehouse: Warehouse, url: str, pro
         except Exception:  # the target does not exist yet: nothing to keep
             kept = None
         rows = fresh if kept is None else kept.unionByName(fresh)
-        _write(rows, url, target, properties, fact_column_types(flow), batch_size, partitions)
+        write_jdbc(rows, url, target, properties, fact_column_types(flow), batch_size, partitions)
         back = _read(spark, url, properties, f"SELECT co_ano, COUNT(*) AS row_count FROM {target} GROUP BY co_ano")
         counts.append(back.select(F.lit(target).alias("table_name"), F.col("co_ano").cast("smallint"),
                                   F.col("row_count").cast("long")))
     for name in LOOKUPS:
         table = spark.read.parquet(warehouse.path(name))
-        _write(table, url, name, properties, None, batch_size, partitions)
+        write_jdbc(table, url, name, properties, None, batch_size, partitions)
         back = _read(spark, url, properties, f"SELECT COUNT(*) AS row_count FROM {name}")
         counts.append(back.select(F.lit(name).alias("table_name"), F.lit(None).cast("smallint").alias("co_ano"),
                                   F.col("row_count").cast("long")))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeload.config import configure, materialize
 from tradeload.functions.stamps import format_load_time, local_load_time
-from tradeload.operators.facts import bad_column, typed_columns
+from tradeload.operators.facts import conform_facts
 from tradeload.operators.reconcile import plan_refresh, source_counts, stored_counts
 from tradeload.operators.stamps import current_page, first_marker
 from tradeload.plans.warehouse import (
@@ -25,6 +25,7 @@ from tradeload.plans.warehouse import (
     create_fact_table,
     read_fact_table,
     read_marker,
+    replace_marker,
     replace_table,
     replace_year_partitions,
     replace_years,
@@ -38,7 +39,6 @@ from tradeload.schema import (
     MARKER_SCHEMA,
     MARKER_TEXT_LIMIT,
     OPEN_YEARS,
-    STORED_COLUMNS,
     fact_file_name,
 )
 from tradeload.sources.lookups import lookup_from_records, missing_lookup_columns, parse_bodies
@@ -61,22 +61,6 @@ def check_headers(landed: DataFrame, flow: str, years: Iterable[int]) -> None:
             raise LoadRefused(f"{name}: unexpected header {found[name]!r}")
 
 
-def enforce_conformance(lines: DataFrame, flow: str) -> DataFrame:
-    """Typed warehouse rows that fail the whole job on the first refused line.
-
-    The check sits inside the projection that is written, so validation and
-    the write share one pass over the lines, and a failing job commits
-    nothing.
-    """
-    bad = bad_column(flow)
-    message = F.concat_ws(" ", F.lit("refused line"), F.col("src_file"), F.col("line_no").cast("string"),
-                          F.lit("in column"), bad)
-    typed = typed_columns(flow)
-    guarded_year = F.when(bad.isNotNull(), F.raise_error(message)).otherwise(typed[0]).cast("smallint")
-    cols = [guarded_year.alias("co_ano"), *typed[1:], F.lit(flow).alias("movimentacao")]
-    return lines.select(*cols).select(*STORED_COLUMNS[flow])
-
-
 def refresh_facts(spark: SparkSession, flow: str, lines: DataFrame, landed: DataFrame, warehouse: Warehouse,
                   closed_years: Iterable[int] = CLOSED_YEARS, open_years: Iterable[int] = OPEN_YEARS,
                   force: bool = False) -> DataFrame:
@@ -98,7 +82,7 @@ def refresh_facts(spark: SparkSession, flow: str, lines: DataFrame, landed: Data
     reload = [r["co_ano"] for r in plan_rows if r["reload"]]
     if reload:
         files = [fact_file_name(flow, y) for y in reload]
-        rows = enforce_conformance(lines.where(F.col("src_file").isin(files)), flow)
+        rows = conform_facts(lines.where(F.col("src_file").isin(files)), flow)
         empty = [r["co_ano"] for r in plan_rows if r["reload"] and r["source_rows"] == 0]
         replace_year_partitions(spark, rows, path, flow, empty)
     return spark.createDataFrame([tuple(r) for r in plan_rows], PLAN_SCHEMA)
@@ -179,7 +163,7 @@ def record_load(spark: SparkSession, pages: DataFrame, warehouse: Warehouse, now
     configure(spark)
     now = now or utc_now()
     marker = build_marker(spark, page_stamp_now(pages), now)
-    replace_table(marker.coalesce(1), warehouse.marker_path())
+    replace_marker(spark, marker, warehouse.marker_path())
     return marker
 
 
@@ -214,7 +198,7 @@ def refresh_if_changed(spark: SparkSession, pages: DataFrame, landed: DataFrame,
             ("lookups", lambda: refresh_lookups(spark, landed, warehouse)),
             ("exports", lambda: refresh_exports(spark, export_lines, landed, warehouse, closed_years, open_years)),
             ("imports", lambda: refresh_imports(spark, import_lines, landed, warehouse, closed_years, open_years)),
-            ("marker", lambda: replace_table(build_marker(spark, stamp, now).coalesce(1), warehouse.marker_path())),
+            ("marker", lambda: replace_marker(spark, build_marker(spark, stamp, now), warehouse.marker_path())),
         )
         for name, step in steps:
             step()
@@ -232,7 +216,7 @@ def append_fact_file(spark: SparkSession, lines: DataFrame, flow: str, file_name
     configure(spark)
     path = warehouse.fact_path(flow)
     create_fact_table(spark, path, flow)
-    append_facts(enforce_conformance(lines.where(F.col("src_file") == file_name), flow), path)
+    append_facts(conform_facts(lines.where(F.col("src_file") == file_name), flow), path)
     return read_fact_table(spark, path, flow)
 
 
@@ -248,7 +232,7 @@ def merge_monthly_revisions(spark: SparkSession, lines: DataFrame, flow: str, fi
     configure(spark)
     path = warehouse.fact_path(flow)
     create_fact_table(spark, path, flow)
-    new_rows = enforce_conformance(lines.where(F.col("src_file") == file_name), flow)
+    new_rows = conform_facts(lines.where(F.col("src_file") == file_name), flow)
     new_rows = new_rows.checkpoint(eager=True)
     months = new_rows.select("co_ano", "co_mes").distinct()
     years = new_rows.select("co_ano").distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeload.config import configure
-from tradeload.functions.codes import file_year, numeric_code
+from tradeload.functions.codes import numeric_code
 from tradeload.operators import dimensions as dims
 from tradeload.operators import complexity, estimates, models, quality, reconcile, stamps, trade
 from tradeload.operators.facts import current_facts
@@ -77,22 +77,19 @@ def dry_run_refresh_plan(spark: SparkSession, base: str, closed_years=(2022,), o
                          force: bool = False) -> DataFrame:
     """Which years of both flows a refresh would reload, and whether their files load.
 
-    The lines are read once: per-file line counts serve both the load check
-    and the source side of the count reconciliation.
+    Source counts read only ``src_file`` (a pruned, filtered scan); the load
+    check reads every field once for the conformance rules.
     """
     ex, im = _lines(spark, base)
-    landed = _landed(spark, base)
-    line_checks = quality.file_line_checks(ex, im)
-    loadable = quality.validate_fact_files(landed, ex, im, line_checks).select("file_name", "loadable")
+    loadable = quality.validate_fact_files(_landed(spark, base), ex, im).select("file_name", "loadable")
     years = list(closed_years) + list(open_years)
     parts = []
-    for flow in (EXPORT, IMPORT):
-        name = F.concat(F.lit(FILE_PREFIX[flow] + "_"), F.col("co_ano").cast("string"), F.lit(".csv"))
-        source = line_checks.where(F.col("src_file").isin([f"{FILE_PREFIX[flow]}_{y}.csv" for y in years])).select(
-            file_year(F.col("src_file")).cast("smallint").alias("co_ano"), F.col("line_count").alias("source_rows")
-        )
+    for flow, lines in ((EXPORT, ex), (IMPORT, im)):
         stored = reconcile.stored_counts(tables.stored_facts(spark, base, flow), years)
-        plan = reconcile.plan_refresh(spark, source, stored, closed_years, open_years, force)
+        plan = reconcile.plan_refresh(
+            spark, reconcile.source_counts(lines, flow, years), stored, closed_years, open_years, force
+        )
+        name = F.concat(F.lit(FILE_PREFIX[flow] + "_"), F.col("co_ano").cast("string"), F.lit(".csv"))
         parts.append(plan.select(F.lit(flow).alias("movimentacao"), "*", name.alias("file_name")))
     plan = parts[0].unionByName(parts[1])
     return plan.join(loadable, "file_name", "left").select(

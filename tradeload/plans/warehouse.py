@@ -113,3 +113,20 @@ def read_marker(spark: SparkSession, path: str) -> DataFrame | None:
     if not table_exists(spark, path):
         return None
     return spark.read.schema(MARKER_SCHEMA).parquet(path)
+
+
+def replace_marker(spark: SparkSession, marker: DataFrame, path: str) -> None:
+    """Replace the marker table with exactly one row of stamp and load time.
+
+    Parquet has no primary key; the single row and the non-null, bounded
+    text are checked before anything is written.
+    """
+    from tradeload.schema import MARKER_TEXT_LIMIT
+
+    rows = marker.select(*[f.name for f in MARKER_SCHEMA.fields]).collect()
+    if len(rows) != 1:
+        raise ValueError(f"a marker is exactly one row, got {len(rows)}")
+    for value in rows[0]:
+        if value is None or len(value) > MARKER_TEXT_LIMIT:
+            raise ValueError(f"marker values must be non-null and at most {MARKER_TEXT_LIMIT} characters")
+    spark.createDataFrame(rows, MARKER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeload.schema import FILE_COLUMNS
+from tradeload.schema import EXPORT, FILE_COLUMNS, IMPORT
 
 # Rows per split are far below 2**24 (a split is at most a few hundred MB).
 _ROW_BITS = 24
@@ -60,3 +60,13 @@ def scan_fact_csv(spark: SparkSession, paths: Sequence[str], flow: str, encoding
     line_no = F.shiftleft(F.col("_start"), _ROW_BITS) + (F.col("_id") - F.col("_first")) + F.lit(2)
     # An empty field, quoted or not, is null.
     return numbered.select("src_file", line_no.alias("line_no"), *[F.nullif(F.col(c), F.lit("")).alias(c) for c in names])
+
+
+def scan_export_csv(spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1") -> DataFrame:
+    """Raw lines of yearly export files (eleven fields)."""
+    return scan_fact_csv(spark, paths, EXPORT, encoding)
+
+
+def scan_import_csv(spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1") -> DataFrame:
+    """Raw lines of yearly import files (thirteen fields, with freight and insurance)."""
+    return scan_fact_csv(spark, paths, IMPORT, encoding)

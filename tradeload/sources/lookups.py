@@ -64,6 +64,15 @@ def pick_columns(records: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     return records.select(*picked)
 
 
+def select_lookup_columns(df: DataFrame, name: str) -> DataFrame:
+    """Keep a lookup's listed columns, by exact header name, lower-cased; refuse if one is missing."""
+    _, columns = LOOKUPS[name]
+    missing = [c for c in columns if c not in df.columns]
+    if missing:
+        raise ValueError(f"{name}: listed columns missing: {missing}")
+    return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in columns])
+
+
 def lookup_from_records(records: DataFrame, name: str) -> DataFrame:
     """One lookup table from records already split by ``parse_bodies``."""
     file_name, columns = LOOKUPS[name]
@@ -106,10 +115,6 @@ def scan_lookup_csv(spark: SparkSession, path: str, name: str, encoding: str = "
     ``multiLine`` is needed for quoted line breaks, so each file is read by a
     single task; lookup files are small catalogues.
     """
-    _, columns = LOOKUPS[name]
     df = spark.read.csv(path, sep=";", header=True, encoding=encoding, quote='"', escape='"',
                         multiLine=True, inferSchema=False)
-    missing = [c for c in columns if c not in df.columns]
-    if missing:
-        raise ValueError(f"{path}: listed columns missing from header: {missing}")
-    return df.select(*[F.col(f"`{c}`").alias(c.lower()) for c in columns])
+    return select_lookup_columns(df, name)
