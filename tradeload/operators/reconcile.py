@@ -97,6 +97,34 @@ def source_vs_stored_diff(facts: DataFrame, stored_exports: DataFrame, stored_im
     return delta.select("movimentacao", side.alias("side"), *VALUE_COLUMNS, F.abs("delta").alias("copies"))
 
 
+def refresh_impact_summary(spark: SparkSession, facts: DataFrame, stored_exports: DataFrame,
+                           stored_imports: DataFrame, years: Iterable[int] = (2022, 2023)) -> DataFrame:
+    """What reloading each year would change: rows and value present on one side only.
+
+    From the same signed aggregation as the row-level diff: rows the files
+    would add, rows the reload would remove, and the FOB value of each.
+    """
+    years = [int(y) for y in years]
+    delta = signed_value_counts(facts, stored_exports, stored_imports, years).where(F.col("delta") != 0)
+    added = F.when(F.col("delta") > 0, F.col("delta"))
+    removed = F.when(F.col("delta") < 0, -F.col("delta"))
+    agg = delta.groupBy("movimentacao", "co_ano").agg(
+        F.coalesce(F.sum(added), F.lit(0)).cast("long").alias("rows_added"),
+        F.coalesce(F.sum(removed), F.lit(0)).cast("long").alias("rows_removed"),
+        F.coalesce(F.sum(F.col("vl_fob") * added), F.lit(0)).cast("decimal(38,4)").alias("fob_added"),
+        F.coalesce(F.sum(F.col("vl_fob") * removed), F.lit(0)).cast("decimal(38,4)").alias("fob_removed"),
+    )
+    grid = spark.createDataFrame([(f, y) for f in (EXPORT, IMPORT) for y in years], "movimentacao string, co_ano smallint")
+    zero = F.lit(0).cast("decimal(38,4)")
+    return grid.join(agg, ["movimentacao", "co_ano"], "left").select(
+        "movimentacao", "co_ano",
+        F.coalesce("rows_added", F.lit(0)).cast("long").alias("rows_added"),
+        F.coalesce("rows_removed", F.lit(0)).cast("long").alias("rows_removed"),
+        F.coalesce("fob_added", zero).alias("fob_added"),
+        F.coalesce("fob_removed", zero).alias("fob_removed"),
+    )
+
+
 def revised_years(spark: SparkSession, facts: DataFrame, stored_exports: DataFrame, stored_imports: DataFrame,
                   years: Iterable[int] = (2022, 2023)) -> DataFrame:
     """Years whose content changed although their row count did not."""

@@ -111,6 +111,11 @@ def revised_years(spark: SparkSession, base: str) -> DataFrame:
     return reconcile.revised_years(spark, _facts(spark, base), *_stored(spark, base))
 
 
+def refresh_impact_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Rows and value a reload of 2022 and 2023 would add and remove, per flow and year."""
+    return reconcile.refresh_impact_summary(spark, _facts(spark, base), *_stored(spark, base))
+
+
 def validate_fact_files(spark: SparkSession, base: str) -> DataFrame:
     ex, im = _lines(spark, base)
     return quality.validate_fact_files(_landed(spark, base), ex, im)
