@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeload.functions.measures import DECIMAL_TEXT
 from tradeload.operators.dimensions import broadcast_if_small
 from tradeload.operators.facts import all_quarantined, bad_column
-from tradeload.operators.ordered import prior_running_max
+from tradeload.operators.ordered import DEFAULT_BLOCK, prior_running_max
 from tradeload.schema import (
     EXPECTED_HEADER,
     EXPORT,
@@ -118,12 +118,12 @@ def profile_fact_columns(export_lines: DataFrame, import_lines: DataFrame) -> Da
     )
 
 
-def late_lines_report(export_lines: DataFrame, import_lines: DataFrame) -> DataFrame:
+def late_lines_report(export_lines: DataFrame, import_lines: DataFrame, block_size: int = DEFAULT_BLOCK) -> DataFrame:
     """Lines arriving after a line of a later month in the same file, per file and month."""
     lines = export_lines.select("src_file", "line_no", "co_mes").unionByName(
         import_lines.select("src_file", "line_no", "co_mes")
     ).where(F.col("co_mes").isNotNull())
-    scanned = prior_running_max(lines, ["src_file"], "line_no", "co_mes", "prior_max")
+    scanned = prior_running_max(lines, ["src_file"], "line_no", "co_mes", "prior_max", block_size)
     return scanned.groupBy("src_file", "co_mes").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.coalesce(F.col("prior_max") > F.col("co_mes"), F.lit(False))).alias("late_lines"),
