@@ -44,6 +44,8 @@ from tradeload.schema import (
 from tradeload.sources.lookups import lookup_from_records, missing_lookup_columns, parse_bodies
 
 PLAN_SCHEMA = "co_ano smallint, source_rows bigint, stored_rows bigint, reload boolean"
+# Folder under the warehouse root where a lookup refresh stages its tables.
+LOOKUP_STAGING = "_staging_lookups"
 
 
 class LoadRefused(ValueError):
@@ -116,8 +118,13 @@ def refresh_lookups(spark: SparkSession, landed: DataFrame, warehouse: Warehouse
     files = [file_name for file_name, _ in LOOKUPS.values()]
     # Split every body once; each table then picks its columns from the records.
     records = materialize(parse_bodies(landed.where(F.col("file_name").isin(files))))
+    # All nine tables are written to a staging folder first: a failure there
+    # leaves every current table as it was.  Installing then copies
+    # already-validated, small tables.
     for name in LOOKUPS:
-        replace_table(lookup_from_records(records, name), warehouse.path(name))
+        replace_table(lookup_from_records(records, name), warehouse.path(f"{LOOKUP_STAGING}/{name}"))
+    for name in LOOKUPS:
+        replace_table(spark.read.parquet(warehouse.path(f"{LOOKUP_STAGING}/{name}")), warehouse.path(name))
     per_file = {r["file_name"]: r["n"] for r in records.groupBy("file_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     counts = [(name, int(per_file.get(file_name, 0))) for name, (file_name, _) in LOOKUPS.items()]
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
