@@ -48,9 +48,31 @@ def test_anomaly_scores_match_a_brute_force_profile(spark, folder):
     for key, xs in logs.items():
         mu = sum(xs) / len(xs)
         stats[key] = (mu, math.sqrt(sum((x - mu) ** 2 for x in xs) / len(xs)))
-    lines = {(r[0], r[1]): r for r in duckdb_rows(folder, "WITH " + facts_cte() + " SELECT src_file, line_no, movimentacao, co_ncm, vl_fob, kg_liquido FROM facts")}
+    lines = {(r[0], r[1]): r for r in duckdb_rows(folder, "WITH " + facts_cte() + " SELECT src_file, line_no, movimentacao, co_ncm, vl_fob, kg_liquido, co_via, co_urf, co_pais FROM facts")}
+    hist = duckdb_rows(folder, """
+        SELECT movimentacao, co_ncm, co_via, co_urf, co_pais FROM stored_exports WHERE co_ano < 2022
+        UNION ALL SELECT movimentacao, co_ncm, co_via, co_urf, co_pais FROM stored_imports WHERE co_ano < 2022""")
+    per_flow, per_product, per_route, per_partner = Counter(), Counter(), Counter(), Counter()
+    for flow, ncm, via, urf, pais in hist:
+        per_flow[flow] += 1
+        if ncm is None:
+            continue
+        per_product[(flow, ncm)] += 1
+        if via is not None and urf is not None:
+            per_route[(flow, ncm, via, urf)] += 1
+        if pais is not None:
+            per_partner[(flow, ncm, pais)] += 1
+
+    def surprise(count, n_p, flow):
+        if count and n_p:
+            return -math.log((count + 0.5) / (n_p + 1.0))
+        return math.log(per_flow[flow] + 1.0) if per_flow[flow] else 0.0
+
     for r in rows:
-        _, _, flow, ncm, fob, kg = lines[(r.src_file, r.line_no)]
+        _, _, flow, ncm, fob, kg, via, urf, pais = lines[(r.src_file, r.line_no)]
+        n_p = per_product.get((flow, ncm))
+        assert r.route_surprise == pytest.approx(surprise(per_route.get((flow, ncm, via, urf)), n_p, flow))
+        assert r.partner_surprise == pytest.approx(surprise(per_partner.get((flow, ncm, pais)), n_p, flow))
         mu, sd = stats.get((flow, ncm), (None, None))
         if mu is None or not sd or fob is None or kg is None or fob <= 0 or kg <= 0:
             assert r.value_z == 0.0

@@ -94,15 +94,28 @@ def unit_value_anomaly_scores(facts: DataFrame, history: DataFrame) -> DataFrame
         F.avg("luv").alias("luv_mu"), F.stddev_pop("luv").alias("luv_sd"),
         F.avg("lkq").alias("lkq_mu"), F.stddev_pop("lkq").alias("lkq_sd"),
     )
-    routes = past.groupBy(*key, "co_via", "co_urf").agg(F.count(F.lit(1)).alias("n_r"))
-    partners = past.groupBy(*key, "co_pais").agg(F.count(F.lit(1)).alias("n_c"))
+    # Route and partner counts travel with the product profile as maps
+    # (bounded by the mode, office and country code sets), so the fact
+    # lines are joined once, on the product key, instead of three times.
+    routes = (
+        past.where(F.col("co_via").isNotNull() & F.col("co_urf").isNotNull())
+        .groupBy(*key, "co_via", "co_urf").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*key, "co_via").agg(F.map_from_entries(F.collect_list(F.struct("co_urf", "n"))).alias("by_office"))
+        .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("co_via", "by_office"))).alias("routes"))
+    )
+    partners = (
+        past.where(F.col("co_pais").isNotNull()).groupBy(*key, "co_pais").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy(*key).agg(F.map_from_entries(F.collect_list(F.struct("co_pais", "n"))).alias("partners"))
+    )
+    model = profile.join(routes, key, "left").join(partners, key, "left")
     floor = past.groupBy("movimentacao").agg(F.log(F.count(F.lit(1)) + 1.0).alias("max_surprise"))
     lines = features(facts)
     scored = (
-        lines.join(profile, key, "left")
-        .join(routes, [*key, "co_via", "co_urf"], "left")
-        .join(partners, [*key, "co_pais"], "left")
+        lines.join(model, key, "left")
         .join(F.broadcast(floor), "movimentacao", "left")
+        .withColumn("n_r", F.when(F.col("co_via").isNotNull() & F.col("co_urf").isNotNull(),
+                                  F.element_at(F.element_at("routes", F.col("co_via")), F.col("co_urf"))))
+        .withColumn("n_c", F.when(F.col("co_pais").isNotNull(), F.element_at("partners", F.col("co_pais"))))
     )
 
     def z(value: str, mu: str, sd: str):
