@@ -19,6 +19,14 @@ def data_dir(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+def scales() -> list[str]:
+    """``sf0.01``, plus the small copy with nulls and repeated rows when it is present."""
+    found = ["sf0.01"]
+    if os.path.isdir(data_dir("odd")):
+        found.append("odd")
+    return found
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (

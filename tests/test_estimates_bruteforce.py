@@ -9,11 +9,11 @@ import pandas as pd
 import pytest
 
 from tests.compare import duckdb_rows
-from tests.conftest import data_dir
+from tests.conftest import data_dir, scales
 from tradeload.plans import reports
 from tradeload.plans.sql import facts_cte
 
-SCALES = ["sf0.01", "odd"]
+SCALES = scales()
 
 
 def facts_frame(folder: str) -> pd.DataFrame:

@@ -11,7 +11,7 @@ import duckdb
 import pytest
 
 from tests.compare import TABLES, diff
-from tests.conftest import data_dir
+from tests.conftest import data_dir, scales
 from tradeload.plans import reports
 from tradeload.plans.sql import facts_cte
 from tradeload.schema import EXPECTED_HEADER, EXPORT, IMPORT, LOOKUPS
@@ -185,7 +185,7 @@ SQL["country_dimension"] = """
         FROM p LEFT JOIN links l USING (co_pais) GROUP BY 1, 2"""
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", scales())
 @pytest.mark.parametrize("name", sorted(SQL))
 def test_lookup_report_matches_sql(spark, name, scale):
     folder = data_dir(scale)
@@ -197,7 +197,7 @@ def test_lookup_report_matches_sql(spark, name, scale):
     assert not problem, problem
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", scales())
 def test_lookup_parse_report_matches_csv_module(spark, scale):
     folder = data_dir(scale)
     con = duckdb.connect()
@@ -225,7 +225,7 @@ def test_lookup_parse_report_matches_csv_module(spark, scale):
     assert got == expected
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", scales())
 def test_validate_fact_files(spark, scale):
     from tradeload.plans.sql import oracle_queries
 

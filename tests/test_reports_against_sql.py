@@ -5,17 +5,16 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import diff, duckdb_rows
+from tests.conftest import data_dir, scales
 from tradeload.plans import reports
 from tradeload.plans.sql import oracle_queries
 
 QUERIES = oracle_queries()
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", scales())
 @pytest.mark.parametrize("name", sorted(QUERIES))
 def test_report_matches_sql(spark, name, scale):
-    from tests.conftest import data_dir
-
     folder = data_dir(scale)
     df = getattr(reports, name)(spark, folder)
     got = df.collect()

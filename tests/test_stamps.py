@@ -7,7 +7,7 @@ from html.parser import HTMLParser
 
 import pytest
 
-from tests.conftest import data_dir
+from tests.conftest import data_dir, scales
 from tests.compare import duckdb_rows
 from tradeload.operators import stamps
 from tradeload.plans import reports
@@ -70,7 +70,7 @@ def parsed_stamp(html: str, status: int):
     return p.text.replace("h", ":") if p.text else None
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", scales())
 def test_extract_update_stamps_matches_parser(spark, scale):
     folder = data_dir(scale)
     pages = duckdb_rows(folder, "SELECT page_id, http_status, html FROM publisher_pages")
@@ -103,7 +103,7 @@ def _valid(folder):
     return sorted([p for p in out if p[3] is not None], key=lambda p: (p[1], p[0]))
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("scale", scales())
 def test_history_runs_and_daily_decisions(spark, scale):
     folder = data_dir(scale)
     valid = _valid(folder)
