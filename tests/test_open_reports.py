@@ -86,3 +86,11 @@ def test_forecast_covers_unpublished_months(spark, folder):
     assert rows and all(r.co_mes > last and r.co_ano == 2023 for r in rows)
     assert all(r.forecast_fob >= 0 for r in rows)
     assert len({(r.co_sh2, r.co_mes) for r in rows}) == len(rows)
+
+
+def test_forecast_backtest_beats_the_plain_seasonal_average(spark, folder):
+    rows = reports.forecast_backtest(spark, folder).collect()
+    assert rows and all(r.months >= 1 and r.abs_error >= 0 for r in rows)
+    total_error = sum(r.abs_error for r in rows)
+    seasonal_error = sum(r.seasonal_abs_error for r in rows)
+    assert total_error < seasonal_error

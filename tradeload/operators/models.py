@@ -183,33 +183,75 @@ def partner_clusters(facts: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
                       main.alias("main_chapter"), best.alias("main_share"))
 
 
-def forecast_monthly_exports(facts: DataFrame, history: DataFrame, open_year: int = 2023) -> DataFrame:
-    """Export value per chapter for the open year's months not yet published.
+def monthly_export_values(facts: DataFrame, history: DataFrame, first_file_year: int) -> DataFrame:
+    """``co_ano, co_sh2, co_mes, fob``: export value per chapter and month.
 
-    Each month's forecast is the chapter's average value for that month over
-    the earlier years, scaled by the open year's year-to-date ratio against
-    the same months of those years.  ``history`` holds stored export rows of
-    the earlier years; the open and closed years come from the landed files.
+    Years from ``first_file_year`` on come from the landed files (``facts``),
+    earlier years from the stored rows (``history``).
     """
-    rows = facts.where(F.col("movimentacao") == EXPORT).select("co_ano", "co_mes", "co_ncm", "vl_fob").unionByName(
-        history.where(F.col("co_ano") < open_year - 1).select("co_ano", "co_mes", "co_ncm", "vl_fob")
-    ).where(F.col("co_ncm").isNotNull() & F.col("co_mes").isNotNull() & F.col("vl_fob").isNotNull())
-    monthly = rows.groupBy("co_ano", chapter(F.col("co_ncm")).alias("co_sh2"), "co_mes").agg(
+    rows = facts.where((F.col("movimentacao") == EXPORT) & (F.col("co_ano") >= first_file_year)).select(
+        "co_ano", "co_mes", "co_ncm", "vl_fob"
+    ).unionByName(history.where(F.col("co_ano") < first_file_year).select("co_ano", "co_mes", "co_ncm", "vl_fob"))
+    valid = rows.where(F.col("co_ncm").isNotNull() & F.col("co_mes").isNotNull() & F.col("vl_fob").isNotNull())
+    return valid.groupBy("co_ano", chapter(F.col("co_ncm")).alias("co_sh2"), "co_mes").agg(
         F.sum(F.col("vl_fob").cast("double")).alias("fob")
     )
-    last = monthly.where(F.col("co_ano") == open_year).agg(F.max("co_mes").alias("last_month"))
-    m = with_one_row(monthly, last)
-    past_years = m.where(F.col("co_ano") < open_year).select("co_ano").distinct().count()
+
+
+def seasonal_forecast(monthly: DataFrame, year: int, last: DataFrame) -> DataFrame:
+    """Forecast ``year``'s months after ``last.last_month`` from the years before it.
+
+    Each month's forecast is the chapter's average value for that month over
+    the earlier years, scaled by ``year``'s year-to-date ratio against the
+    same months of those years.
+    """
+    m = with_one_row(monthly.where(F.col("co_ano") <= year), last)
+    past_years = max(m.where(F.col("co_ano") < year).select("co_ano").distinct().count(), 1)
     ytd = m.where(F.col("co_mes") <= F.col("last_month")).groupBy("co_sh2").agg(
-        F.sum(F.when(F.col("co_ano") == open_year, F.col("fob"))).alias("ytd_open"),
-        (F.sum(F.when(F.col("co_ano") < open_year, F.col("fob"))) / F.lit(max(past_years, 1))).alias("ytd_past"),
+        F.sum(F.when(F.col("co_ano") == year, F.col("fob"))).alias("ytd_open"),
+        (F.sum(F.when(F.col("co_ano") < year, F.col("fob"))) / F.lit(past_years)).alias("ytd_past"),
     )
-    profile = m.where((F.col("co_ano") < open_year) & (F.col("co_mes") > F.col("last_month"))).groupBy(
+    profile = m.where((F.col("co_ano") < year) & (F.col("co_mes") > F.col("last_month"))).groupBy(
         "co_sh2", "co_mes"
-    ).agg((F.sum("fob") / F.lit(max(past_years, 1))).alias("seasonal_fob"))
+    ).agg((F.sum("fob") / F.lit(past_years)).alias("seasonal_fob"))
     growth = F.when(F.col("ytd_past") > 0, F.coalesce(F.col("ytd_open"), F.lit(0.0)) / F.col("ytd_past")).otherwise(F.lit(1.0))
-    out = profile.join(ytd, "co_sh2", "left").select(
-        F.lit(open_year).cast("smallint").alias("co_ano"), "co_mes", "co_sh2", "seasonal_fob",
+    return profile.join(ytd, "co_sh2", "left").select(
+        F.lit(year).cast("smallint").alias("co_ano"), "co_mes", "co_sh2", "seasonal_fob",
         growth.alias("ytd_ratio"), (F.col("seasonal_fob") * growth).alias("forecast_fob"),
     )
-    return out
+
+
+def forecast_monthly_exports(facts: DataFrame, history: DataFrame, open_year: int = 2023) -> DataFrame:
+    """Export value per chapter for the open year's months not yet published.
+
+    The open and closed years come from the landed files, earlier years from
+    the stored rows; the published months end at the open year's latest month.
+    """
+    monthly = monthly_export_values(facts, history, open_year - 1)
+    last = monthly.where(F.col("co_ano") == open_year).agg(F.max("co_mes").alias("last_month"))
+    return seasonal_forecast(monthly, open_year, last)
+
+
+def forecast_backtest(facts: DataFrame, history: DataFrame, open_year: int = 2023) -> DataFrame:
+    """Held-out accuracy of the forecast, replayed on the closed year.
+
+    The closed year is forecast as if only the months the open year has
+    published were known, from the years before it, and compared with its
+    actual later months.  Per chapter: months, forecast and actual value,
+    absolute error, absolute percentage error, and the error of the plain
+    seasonal average (without the year-to-date ratio) for comparison.
+    """
+    closed = open_year - 1
+    monthly = monthly_export_values(facts, history, closed)
+    last = monthly.where(F.col("co_ano") == open_year).agg(F.max("co_mes").alias("last_month"))
+    predicted = seasonal_forecast(monthly.where(F.col("co_ano") <= closed), closed, last)
+    actual = monthly.where(F.col("co_ano") == closed).select("co_sh2", "co_mes", F.col("fob").alias("actual"))
+    joined = predicted.join(actual, ["co_sh2", "co_mes"], "left").withColumn("actual", F.coalesce("actual", F.lit(0.0)))
+    out = joined.groupBy("co_sh2").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.sum("forecast_fob").alias("forecast_fob"),
+        F.sum("actual").alias("actual_fob"),
+        F.sum(F.abs(F.col("forecast_fob") - F.col("actual"))).alias("abs_error"),
+        F.sum(F.abs(F.col("seasonal_fob") - F.col("actual"))).alias("seasonal_abs_error"),
+    )
+    return out.withColumn("abs_pct_error", F.when(F.col("actual_fob") > 0, F.col("abs_error") / F.col("actual_fob")))

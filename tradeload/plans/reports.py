@@ -453,6 +453,12 @@ def partner_clusters(spark: SparkSession, base: str) -> DataFrame:
     return models.partner_clusters(_facts(spark, base))
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """The forecast replayed on the closed year with the open year's published months, against actuals."""
+    ex, _ = _stored(spark, base)
+    return models.forecast_backtest(_facts(spark, base), ex)
+
+
 def forecast_monthly_exports(spark: SparkSession, base: str) -> DataFrame:
     """Export value per chapter for the open year's months not yet published."""
     ex, _ = _stored(spark, base)
