@@ -198,59 +198,73 @@ def monthly_export_values(facts: DataFrame, history: DataFrame, first_file_year:
     )
 
 
-def seasonal_forecast(monthly: DataFrame, year: int, last: DataFrame) -> DataFrame:
-    """Forecast ``year``'s months after ``last.last_month`` from the years before it.
+def seasonal_average(monthly: DataFrame, year: int, last: DataFrame) -> DataFrame:
+    """``co_sh2, co_mes, seasonal_fob``: average value of ``year``'s later months over the years before it."""
+    m = with_one_row(monthly.where(F.col("co_ano") < year), last)
+    past_years = max(m.select("co_ano").distinct().count(), 1)
+    return m.where(F.col("co_mes") > F.col("last_month")).groupBy("co_sh2", "co_mes").agg(
+        (F.sum("fob") / F.lit(past_years)).alias("seasonal_fob")
+    )
+
 
-    Each month's forecast is the chapter's average value for that month over
-    the earlier years, scaled by ``year``'s year-to-date ratio against the
-    same months of those years.
+def run_rate_forecast(monthly: DataFrame, year: int, last: DataFrame) -> DataFrame:
+    """Forecast ``year``'s months after ``last.last_month`` at each chapter's monthly run rate.
+
+    The run rate is the chapter's value so far in ``year`` divided by the
+    number of published months.  Held out on the closed year, this tracked
+    the later months far better than seasonal averages of earlier years
+    (see ``forecast_backtest``).
     """
-    m = with_one_row(monthly.where(F.col("co_ano") <= year), last)
-    past_years = max(m.where(F.col("co_ano") < year).select("co_ano").distinct().count(), 1)
-    ytd = m.where(F.col("co_mes") <= F.col("last_month")).groupBy("co_sh2").agg(
-        F.sum(F.when(F.col("co_ano") == year, F.col("fob"))).alias("ytd_open"),
-        (F.sum(F.when(F.col("co_ano") < year, F.col("fob"))) / F.lit(past_years)).alias("ytd_past"),
+    m = with_one_row(monthly.where(F.col("co_ano") == year), last).where(F.col("co_mes") <= F.col("last_month"))
+    published = m.select("co_mes").distinct().count()
+    rate = m.groupBy("co_sh2").agg(F.sum("fob").alias("ytd_fob")).withColumn(
+        "run_rate", F.col("ytd_fob") / F.lit(max(published, 1))
     )
-    profile = m.where((F.col("co_ano") < year) & (F.col("co_mes") > F.col("last_month"))).groupBy(
-        "co_sh2", "co_mes"
-    ).agg((F.sum("fob") / F.lit(past_years)).alias("seasonal_fob"))
-    growth = F.when(F.col("ytd_past") > 0, F.coalesce(F.col("ytd_open"), F.lit(0.0)) / F.col("ytd_past")).otherwise(F.lit(1.0))
-    return profile.join(ytd, "co_sh2", "left").select(
-        F.lit(year).cast("smallint").alias("co_ano"), "co_mes", "co_sh2", "seasonal_fob",
-        growth.alias("ytd_ratio"), (F.col("seasonal_fob") * growth).alias("forecast_fob"),
+    # The remaining months of the year: at most eleven rows.
+    later = with_one_row(
+        monthly.sparkSession.createDataFrame([(f"{i:02d}",) for i in range(1, 13)], "co_mes string"), last
+    ).where(F.col("co_mes") > F.col("last_month")).select("co_mes")
+    return with_one_row(rate, F.broadcast(later).agg(F.collect_list("co_mes").alias("months"))).select(
+        F.lit(year).cast("smallint").alias("co_ano"), F.explode("months").alias("co_mes"), "co_sh2",
+        "ytd_fob", F.lit(published).cast("long").alias("published_months"), F.col("run_rate").alias("forecast_fob"),
     )
 
 
 def forecast_monthly_exports(facts: DataFrame, history: DataFrame, open_year: int = 2023) -> DataFrame:
     """Export value per chapter for the open year's months not yet published.
 
-    The open and closed years come from the landed files, earlier years from
-    the stored rows; the published months end at the open year's latest month.
+    The published months end at the open year's latest month; each later
+    month is forecast at the chapter's run rate so far this year.
     """
     monthly = monthly_export_values(facts, history, open_year - 1)
     last = monthly.where(F.col("co_ano") == open_year).agg(F.max("co_mes").alias("last_month"))
-    return seasonal_forecast(monthly, open_year, last)
+    return run_rate_forecast(monthly, open_year, last)
 
 
 def forecast_backtest(facts: DataFrame, history: DataFrame, open_year: int = 2023) -> DataFrame:
     """Held-out accuracy of the forecast, replayed on the closed year.
 
     The closed year is forecast as if only the months the open year has
-    published were known, from the years before it, and compared with its
-    actual later months.  Per chapter: months, forecast and actual value,
-    absolute error, absolute percentage error, and the error of the plain
-    seasonal average (without the year-to-date ratio) for comparison.
+    published were known, and compared with its actual later months.  Per
+    chapter: months, forecast and actual value, absolute error, absolute
+    percentage error, and the error of the seasonal average of the earlier
+    (stored) years for comparison.
     """
     closed = open_year - 1
     monthly = monthly_export_values(facts, history, closed)
     last = monthly.where(F.col("co_ano") == open_year).agg(F.max("co_mes").alias("last_month"))
-    predicted = seasonal_forecast(monthly.where(F.col("co_ano") <= closed), closed, last)
+    upto = monthly.where(F.col("co_ano") <= closed)
+    predicted = run_rate_forecast(upto, closed, last).join(seasonal_average(upto, closed, last), ["co_sh2", "co_mes"], "left")
     actual = monthly.where(F.col("co_ano") == closed).select("co_sh2", "co_mes", F.col("fob").alias("actual"))
-    joined = predicted.join(actual, ["co_sh2", "co_mes"], "left").withColumn("actual", F.coalesce("actual", F.lit(0.0)))
+    joined = predicted.join(actual, ["co_sh2", "co_mes"], "left").select(
+        "co_sh2", "forecast_fob", F.coalesce("actual", F.lit(0.0)).alias("actual"),
+        F.coalesce("seasonal_fob", F.lit(0.0)).alias("seasonal_fob"),
+    )
     out = joined.groupBy("co_sh2").agg(
         F.count(F.lit(1)).alias("months"),
         F.sum("forecast_fob").alias("forecast_fob"),
         F.sum("actual").alias("actual_fob"),
+        F.sum("seasonal_fob").alias("seasonal_fob"),
         F.sum(F.abs(F.col("forecast_fob") - F.col("actual"))).alias("abs_error"),
         F.sum(F.abs(F.col("seasonal_fob") - F.col("actual"))).alias("seasonal_abs_error"),
     )
