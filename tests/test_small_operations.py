@@ -27,3 +27,22 @@ def test_select_lookup_columns_keeps_listed_in_order(spark):
     assert out.columns == ["co_pais", "no_pais"] and out.collect()[0].no_pais == "Brasil "
     with pytest.raises(ValueError):
         select_lookup_columns(df.drop("NO_PAIS"), "pais")
+
+
+def test_replace_marker_requires_one_bounded_row(spark):
+    import tempfile
+
+    from tradeload.plans.warehouse import read_marker, replace_marker
+    from tradeload.schema import MARKER_SCHEMA
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/marker"
+    # Made-up stamps and load times.
+    two = spark.createDataFrame([("a", "01/01/2024 00:00:00"), ("b", "02/01/2024 00:00:00")], MARKER_SCHEMA)
+    with pytest.raises(ValueError):
+        replace_marker(spark, two, path)
+    too_long = spark.createDataFrame([("x" * 256, "01/01/2024 00:00:00")], MARKER_SCHEMA)
+    with pytest.raises(ValueError):
+        replace_marker(spark, too_long, path)
+    assert read_marker(spark, path) is None
+    replace_marker(spark, spark.createDataFrame([("04/08/2023 15:07", "05/08/2023 21:00:00")], MARKER_SCHEMA), path)
+    assert [tuple(r) for r in read_marker(spark, path).collect()] == [("04/08/2023 15:07", "05/08/2023 21:00:00")]
