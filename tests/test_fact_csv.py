@@ -36,3 +36,22 @@ def test_scan_keeps_text_orders_lines_and_checks_headers(spark):
     assert [r.vl_fob for r in ordered] == [f"{i}.5" for i in range(len(body))]
     assert len({r.line_no for r in rows}) == len(rows)
     assert ordered[0].co_mes == "01" and ordered[0].sg_uf_ncm == "NA" and ordered[0].kg_liquido is None
+
+
+def test_refresh_from_landing_folder_files(spark):
+    from tradeload.plans import refresh
+    from tradeload.plans.warehouse import Warehouse, read_fact_table
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    header = EXPECTED_HEADER[EXPORT]
+    # Made-up yearly files: three lines for 2022, two for 2023 (one with five decimals).
+    f22 = _write(folder, "EXP_2022.csv", [header] + [f'"2022";"0{i}";"00001616";"11";"004";"SP";"01";"0000079";1;2;{i}' for i in (1, 2, 3)])
+    f23 = _write(folder, "EXP_2023.csv", [header, '"2023";"01";"00001616";"11";"004";"SP";"01";"0000079";1;2;1.00005',
+                                          '"2023";"02";"00001616";"11";"004";"NA";"01";"0000079";1;;7'])
+    landed = read_headers(spark, [f22, f23]).withColumnRenamed("src_file", "file_name")
+    lines = scan_fact_csv(spark, [f22, f23], EXPORT)
+    wh = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
+    plan = {r.co_ano: (r.source_rows, r.reload) for r in refresh.refresh_exports(spark, lines, landed, wh).collect()}
+    assert plan == {2022: (3, True), 2023: (2, True)}
+    rows = sorted((r.co_ano, r.co_mes, str(r.vl_fob), r.kg_liquido) for r in read_fact_table(spark, wh.fact_path(EXPORT), EXPORT).collect())
+    assert rows[3] == (2023, "01", "1.0001", rows[3][3]) and rows[4][3] is None and len(rows) == 5
