@@ -6,6 +6,8 @@ joins and splits skewed shuffle partitions at run time.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Upper bound on the rows of a side that may be broadcast to every task.
@@ -29,23 +31,32 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The folder for intermediate results that driver and executors share.
+
+    It is the one set on the session (``spark.checkpoint.dir``).  Only a
+    session whose executors run on this machine may do without; it then gets
+    a new temporary folder.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoints-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
+
+
 def materialize(df):
-    """Compute ``df`` once and cut its lineage.
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 
-    Uses a reliable checkpoint in the folder the session names
-    (``spark.checkpoint.dir``), which survives the loss of executors; when
-    no folder is set, falls back to a memory-and-disk persist.
+    The checkpoint lies in the shared folder, so it survives the loss of
+    executors and the overwriting of the tables ``df`` was read from.
     """
-    from pyspark import StorageLevel
-
-    spark = df.sparkSession
-    if spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None):
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir"))
-        return df.checkpoint(eager=True)
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    kept.count()
-    return kept
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def join_keys(left, right, keys, how: str = "inner"):
