@@ -85,11 +85,11 @@ class Block:
     def rows(self) -> int:
         return len(self.offsets) - 1
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word, with A-Z read as a-z."""
+    def hashes(self, lower: bool = True) -> np.ndarray:
+        """A 64-bit hash of every word, by default with A-Z read as a-z."""
         powers, inverses = _power_tables(len(self.data) + 1)
         prefix = np.zeros(len(self.data) + 1, dtype=np.uint64)
-        np.cumsum(_LOWER_VALUES[self.data] * powers[: len(self.data)], out=prefix[1:])
+        np.cumsum((_LOWER_VALUES if lower else _BYTE_VALUES)[self.data] * powers[: len(self.data)], out=prefix[1:])
         return mix((prefix[self.ends] - prefix[self.starts]) * inverses[self.starts])
 
 
