@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeload.llm.tables import stored
+from tradeload.llm.text_columns import words
 
 GOLDEN = (5**0.5 - 1) / 2
 SHUFFLE_BUCKETS = 4096
@@ -178,3 +179,31 @@ def mix_sources(documents: DataFrame, plan: MixPlan | None = None) -> DataFrame:
         *own, "source_size", "target", F.coalesce("pieces", none).alias("pieces"),
         F.coalesce("taken", F.lit(0)).alias("taken"),
     )
+
+
+def mixed_documents(documents: DataFrame, plan: MixPlan | None = None) -> DataFrame:
+    """The texts of a mix: ``documents`` repeated or left out as ``mix_sources`` takes them.
+
+    A document taken in part is cut behind the last word taken, which happens
+    once a source.  All columns stay; ``n_chars``, if there, follows the text.
+    """
+    key = F.xxhash64("text", "source").alias("_key")
+    size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).alias("size")
+    taken = mix_sources(documents.select("doc_id", "source", key, size), plan)
+    # Rows that are equal in all this share what the mix takes of them.
+    taken = taken.groupBy(F.col("doc_id").alias("_id"), "_key", "size").agg(F.floor(F.avg("taken")).alias("taken"))
+    rows = documents.withColumn("_key", key).join(
+        taken.where("taken > 0").withColumnRenamed("_key", "_other"),
+        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_other")),
+    )
+    whole, rest = F.floor(F.col("taken") / F.col("size")).cast("int"), F.col("taken") % F.col("size")
+    copies = F.concat(
+        F.array_repeat(F.lit(None).cast("int"), whole), F.when(rest > 0, F.array(rest.cast("int"))).otherwise(F.array())
+    )
+    cut = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("_words")), " ")
+    rows = rows.withColumn("_words", F.explode(copies))
+    rows = rows.withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(cut))
+    if "n_chars" in documents.columns:
+        length = F.char_length("text").cast(dict(documents.dtypes)["n_chars"])
+        rows = rows.withColumn("n_chars", F.when(F.col("_words").isNull(), F.col("n_chars")).otherwise(length))
+    return rows.select(*documents.columns)

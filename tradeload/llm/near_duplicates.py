@@ -64,6 +64,22 @@ def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
 SKETCH = "struct<n_shingles: bigint, class: binary, tokens: binary>"
 
 
+def _digests(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """A 128-bit digest of each set; 0 for an empty one."""
+    full = np.flatnonzero(np.diff(bounds))
+    digest = np.zeros((len(bounds) - 1, 2), np.uint64)
+    if len(full):
+        starts = bounds[:-1][full]
+        digest[full, 0] = np.add.reduceat(sets, starts)
+        digest[full, 1] = np.add.reduceat(mix(sets ^ _ORDERS[0, 0]), starts)
+    return digest
+
+
+def _classes(texts: pa.Array) -> pa.Array:
+    """The digest that texts with equal sets share."""
+    return pa.array([row.tobytes() for b in blocks(texts, SPACED) for row in _digests(*_shingles(b))], pa.binary())
+
+
 def _sketch(texts: pa.Array) -> pa.Array:
     """Set size, 128-bit digest of the set, and its minwise tokens."""
     sizes, digests, tokens = [], [], []
@@ -72,15 +88,12 @@ def _sketch(texts: pa.Array) -> pa.Array:
         n = np.diff(bounds)
         full = np.flatnonzero(n)
         starts = bounds[:-1][full]
-        digest = np.zeros((block.rows, 2), np.uint64)
         lowest = np.zeros((block.rows, TOKENS), np.uint32)
         if len(full):
-            digest[full, 0] = np.add.reduceat(sets, starts)
-            digest[full, 1] = np.add.reduceat(mix(sets ^ _ORDERS[0, 0]), starts)
             for i, (flip, spread) in enumerate(_ORDERS):
                 lowest[full, i] = np.minimum.reduceat((sets ^ flip) * spread, starts) >> np.uint64(32)
         sizes.append(n)
-        digests += [row.tobytes() for row in digest]
+        digests += [row.tobytes() for row in _digests(sets, bounds)]
         tokens += [row.tobytes() for row in lowest]
     n = pa.array(np.concatenate(sizes) if sizes else [], pa.int64())
     columns = [n, pa.array(digests, pa.binary()), pa.array(tokens, pa.binary())]
@@ -195,7 +208,7 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
 
     wanted = classes.join(central, "class", "left_semi").select(F.col("first_id").alias("doc_id"))
     texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = texts.select(F.arrow_udf(_sketch, SKETCH)("text")["class"].alias("class"), F.arrow_udf(_full_sets, "binary")("text").alias("set"))
+    sets = texts.select(F.arrow_udf(_classes, "binary")("text").alias("class"), F.arrow_udf(_full_sets, "binary")("text").alias("set"))
     sets = stored(sets.dropDuplicates(["class"]), "sets")
 
     ranked = nodes.join(central, "class")
@@ -218,6 +231,21 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     return links.union(_confirmed(rest, classes, sets))
 
 
+def _components(documents: DataFrame) -> DataFrame:
+    """``doc_id, n_shingles, class, root`` of every document; texts without words have no root."""
+    sketched = documents.select("doc_id", F.arrow_udf(_sketch, SKETCH)("text").alias("sketch"))
+    sketched = stored(sketched.select("doc_id", "sketch.*"), "sketches")
+    classes = stored(
+        sketched.where("n_shingles > 0").groupBy("class").agg(
+            F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens")
+        ),
+        "classes",
+    )
+    roots = connected(_links(documents, classes))
+    found = sketched.select("doc_id", "n_shingles", "class").join(roots, "class", "left")
+    return found.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
@@ -229,24 +257,27 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     with nothing.  Repeated rows share a component; where even their ids are
     equal, all of them are marked as kept.
     """
-    sketched = documents.select("doc_id", F.arrow_udf(_sketch, SKETCH)("text").alias("sketch"))
-    sketched = stored(sketched.select("doc_id", "sketch.*"), "sketches")
-    classes = stored(
-        sketched.where("n_shingles > 0").groupBy("class").agg(
-            F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens")
-        ),
-        "classes",
-    )
-    roots = connected(_links(documents, classes))
-    members = classes.select("class", "first_id").join(roots, "class", "left")
-    members = members.withColumn("root", F.coalesce("root", "class"))
-    first = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = members.join(first, "root").select("class", "component_id")
-    # Texts without words all have one class but no company.
-    empty = F.col("n_shingles") == 0
-    return sketched.join(found, "class", "left").select(
+    found = _components(documents)
+    first = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    alone = F.col("root").isNull()
+    return found.join(first, "root", "left").select(
         "doc_id",
         "n_shingles",
-        F.when(empty, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
-        (empty | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"),
+        F.when(alone, F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"),
+        (alone | F.col("doc_id").eqNullSafe(F.col("component_id"))).alias("kept"),
     )
+
+
+def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+    """``documents`` with one row of each group of near duplicates, the one with the least id.
+
+    Texts without words all stay, but rows that repeat id and text stay once.
+    All columns are kept as they were.
+    """
+    found = _components(documents)
+    alone = found.where("root is null").select("doc_id", "class")
+    first = found.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "class")).alias("first"))
+    chosen = first.select("first.*").union(alone).distinct().toDF("_id", "_class")
+    rows = documents.select(F.struct("*").alias("document"), "doc_id", F.arrow_udf(_classes, "binary")("text").alias("class"))
+    rows = rows.join(chosen, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("class") == F.col("_class")), "left_semi")
+    return rows.groupBy("doc_id", "class").agg(F.first("document").alias("document")).select("document.*")

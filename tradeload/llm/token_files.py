@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeload.llm.shared_files import file_system
 from tradeload.llm.words import SPACED, blocks
 
 SEQUENCES_PER_BATCH = 256
@@ -107,12 +108,6 @@ class TextEncoder:
             yield np.array([i for x in ids for i in x], np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    if path.startswith("file:/") and not path.startswith("file:///"):
-        path = "file://" + path[len("file:") :]
-    return fs.FileSystem.from_uri(path)
-
-
 class _SequenceFile:
     """Writes ids as they come; keeps less than one batch of them in memory."""
 
@@ -163,7 +158,7 @@ def write_token_files(
         encoder = (WordEncoder if WordEncoder.suits(tokenizer) else TextEncoder)(tokenizer, end_id)
         small = max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
         shard = TaskContext.get().partitionId()
-        store, root = _file_system(folder)
+        store, root = file_system(folder)
         names = [f"{shard:06d}-{uuid.uuid4().hex}.{kind}.arrow" for kind in ("sequences", "documents")]
         index_schema = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("n_tokens", pa.int64())])
         total = rows = 0
@@ -205,7 +200,7 @@ def read_token_files(shards: DataFrame, folder: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, root = _file_system(folder)
+        store, root = file_system(folder)
 
         def open_file(name):
             if isinstance(store, fs.LocalFileSystem):
