@@ -9,9 +9,13 @@ small file per shard tells where each document lies.
 
 from __future__ import annotations
 
+import os
+import string
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,16 +38,20 @@ class WordEncoder:
     ``suits`` tells whether one does.  The table of words has a fixed size.
     """
 
-    SLOTS, MAX_KEPT_IDS = 1 << 20, 1 << 23
+    SLOTS, MAX_KEPT_IDS, WORDS_AT_ONCE = 1 << 21, 1 << 23, 1 << 13
 
     def __init__(self, tokenizer, end_id: int):
         self.tokenizer, self.end_id = tokenizer, end_id
+        letters = string.ascii_uppercase
+        self.caseless = all(
+            tokenizer.encode(x).ids == tokenizer.encode(x.lower()).ids for x in (letters, *letters)
+        )
         self._clear()
 
     def _clear(self):
         self.keys = np.zeros(self.SLOTS, np.uint64)
-        self.at = np.zeros(self.SLOTS, np.int64)
-        self.length = np.zeros(self.SLOTS, np.int64)
+        self.at = np.zeros(self.SLOTS, np.int32)
+        self.length = np.zeros(self.SLOTS, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 1
         self.ids[0] = self.end_id
 
@@ -56,9 +64,12 @@ class WordEncoder:
         return ids(" \n".join(samples) + "\t ") == [i for s in samples for i in ids(s)]
 
     def _learn(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        encoded = []
+        for i in range(0, len(texts), self.WORDS_AT_ONCE):
+            some = self.tokenizer.encode_batch_fast(texts[i : i + self.WORDS_AT_ONCE], add_special_tokens=False)
+            encoded += [e.ids for e in some]
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        flat = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(lengths.sum()))
+        flat = np.fromiter(chain.from_iterable(encoded), np.uint32, int(lengths.sum()))
         first, self.used = self.used, self.used + len(flat)
         if self.used > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros(max(self.used, len(self.ids)), np.uint32)])
@@ -70,14 +81,14 @@ class WordEncoder:
         for block in blocks(texts, SPACED):
             if self.used > self.MAX_KEPT_IDS:
                 self._clear()
-            hashes = block.hashes(lower=False)
+            hashes = block.hashes(lower=self.caseless)
             order = np.argsort(hashes)
             ordered = hashes[order]
             new = np.ones(len(ordered), dtype=bool)
             new[1:] = ordered[1:] != ordered[:-1]
             words, first = ordered[new], order[new]
             slot = (words % np.uint64(self.SLOTS)).astype(np.int64)
-            at, length = self.at[slot], self.length[slot]
+            at, length = self.at[slot].astype(np.int64), self.length[slot].astype(np.int64)
             unknown = np.flatnonzero((self.keys[slot] != words) | (at == 0))
             if len(unknown):
                 data, starts, ends = block.data.tobytes(), block.starts[first[unknown]], block.ends[first[unknown]]
@@ -108,6 +119,17 @@ class TextEncoder:
             yield np.array([i for x in ids for i in x], np.uint32), np.fromiter(map(len, ids), np.int64, len(ids))
 
 
+@cache
+def _encoder(tokenizer_file: str, end_id: int) -> tuple[WordEncoder | TextEncoder, bool]:
+    """An encoder that a Python worker keeps for its next tasks, and whether ids fit 16 bits."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # every core has a task of its own
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    encoder = (WordEncoder if WordEncoder.suits(tokenizer) else TextEncoder)(tokenizer, end_id)
+    return encoder, max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
+
+
 class _SequenceFile:
     """Writes ids as they come; keeps less than one batch of them in memory."""
 
@@ -152,11 +174,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        encoder = (WordEncoder if WordEncoder.suits(tokenizer) else TextEncoder)(tokenizer, end_id)
-        small = max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16
+        encoder, small = _encoder(tokenizer_file, end_id)
         shard = TaskContext.get().partitionId()
         store, root = file_system(folder)
         names = [f"{shard:06d}-{uuid.uuid4().hex}.{kind}.arrow" for kind in ("sequences", "documents")]
