@@ -69,7 +69,7 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self, statistics: str) -> Column:
+    def score(self, statistics: Column) -> Column:
         """The score over a struct column with the statistics."""
         total = F.lit(self.intercept)
         for rule, weight in self.weights.items():
@@ -77,8 +77,8 @@ class RuleEnsemble:
         return 1 / (1 + F.exp(-total))
 
 
-def _holds(rule: Rule, statistics: str) -> Column:
-    tests = [F.col(f"{statistics}.{name}") <= at if low else F.col(f"{statistics}.{name}") > at for name, low, at in rule]
+def _holds(rule: Rule, statistics: Column) -> Column:
+    tests = [statistics[name] <= at if low else statistics[name] > at for name, low, at in rule]
     return reduce(lambda a, b: a & b, tests)
 
 
@@ -116,7 +116,7 @@ def fit_rules(
     if not rules:
         return RuleEnsemble(math.log((good + 1) / (rows - good + 1)), {})
     held = VectorAssembler(inputCols=[f"r{i}" for i in range(len(rules))], outputCol="features").transform(
-        labelled.select("label", *[_holds(r, "statistics").cast("double").alias(f"r{i}") for i, r in enumerate(rules)])
+        labelled.select("label", *[_holds(r, F.col("statistics")).cast("double").alias(f"r{i}") for i, r in enumerate(rules)])
     )
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=penalty, standardization=False, maxIter=60)
     model = lasso.fit(held.select("label", "features"))
@@ -154,7 +154,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, min_score: float = 0.
     null and empty texts are scored on statistics of 0.
     """
     measured = stored(documents.select("doc_id", text_statistics(F.col("text")).alias("statistics")), "statistics")
-    score = train_quality(measured, labels).score("statistics")
+    score = train_quality(measured, labels).score(F.col("statistics"))
     return measured.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
         "predicted", (F.col("score") >= min_score).cast("int")
     )
@@ -162,8 +162,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, min_score: float = 0.
 
 def keep_good(documents: DataFrame, labels: DataFrame, min_score: float = 0.7) -> DataFrame:
     """The documents the classifier accepts, with all their columns as they were."""
-    measure = text_statistics(F.col("text")).alias("statistics")
     marked = documents.join(labels.select("doc_id").distinct(), "doc_id", "left_semi")
-    model = train_quality(marked.select("doc_id", measure), labels)
-    scored = documents.select(F.struct("*").alias("document"), measure)
-    return scored.where(model.score("statistics") >= min_score).select("document.*")
+    model = train_quality(marked.select("doc_id", text_statistics(F.col("text")).alias("statistics")), labels)
+    # Bound once per row, the statistics aren't computed again for every rule.
+    return documents.where(let(text_statistics(F.col("text")), model.score) >= min_score)
