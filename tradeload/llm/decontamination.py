@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeload.llm.tables import let, stored
+from tradeload.llm.tables import let, small_batches, stored
 from tradeload.llm.words import ALPHANUMERIC, blocks, mix
 
 WINDOW = 10
@@ -190,7 +190,7 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, words_per_pass: in
     non-ASCII characters, A-Z read as a-z.  A null text has no words; an empty
     benchmark, or items without words, mark nothing.
     """
-    found, passes = documents, 0
+    found, passes = small_batches(documents), 0
     for automaton in automata(benchmark, words_per_pass):
         held = documents.sparkSession.sparkContext.broadcast(automaton)
 

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeload.llm.shared_files import map_array, write_array
-from tradeload.llm.tables import new_folder, stored
+from tradeload.llm.tables import new_folder, small_batches, stored
 from tradeload.llm.words import SPACED, blocks
 
 END = np.uint64(0x5EED0FE4D0FBAD01)  # the token behind each text, also the context of its first word
@@ -265,7 +265,7 @@ def train(documents: DataFrame) -> KneserNey:
     ``documents`` has ``text``; a null text counts as empty, which is an end
     without words.  Without rows, every token is unknown to the model.
     """
-    texts = documents.select("text")
+    texts = small_batches(documents).select("text")
     folder = new_folder(documents.sparkSession, "language-model")
     shards = max(texts.rdd.getNumPartitions() // 2, 1)
     found = _write_counts(_count(texts, lambda hashes: hashes, shards), folder, "words")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradeload.llm.tables import stored
+from tradeload.llm.tables import small_batches, stored
 from tradeload.llm.words import SPACED, Block, blocks, mix
 
 SHINGLE = 5
@@ -233,7 +233,7 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _components(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, class, root`` of every document; texts without words have no root."""
-    sketched = documents.select("doc_id", F.arrow_udf(_sketch, SKETCH)("text").alias("sketch"))
+    sketched = small_batches(documents).select("doc_id", F.arrow_udf(_sketch, SKETCH)("text").alias("sketch"))
     sketched = stored(sketched.select("doc_id", "sketch.*"), "sketches")
     classes = stored(
         sketched.where("n_shingles > 0").groupBy("class").agg(

@@ -15,6 +15,12 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_folder(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def small_batches(df: DataFrame) -> DataFrame:
+    """Hand whole texts to Python workers a thousand at a time, so that long ones fit their memory."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return df
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once, as Parquet files every executor can read again."""
     path = new_folder(df.sparkSession, name)

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeload.llm.shared_files import file_system
+from tradeload.llm.tables import small_batches
 from tradeload.llm.words import SPACED, blocks
 
 SEQUENCES_PER_BATCH = 256
@@ -38,7 +39,7 @@ class WordEncoder:
     ``suits`` tells whether one does.  The table of words has a fixed size.
     """
 
-    SLOTS, MAX_KEPT_IDS, WORDS_AT_ONCE = 1 << 21, 1 << 23, 1 << 13
+    SLOTS, MAX_KEPT_IDS, WORDS_AT_ONCE = 1 << 21, 6_000_000, 1 << 12
 
     def __init__(self, tokenizer, end_id: int):
         self.tokenizer, self.end_id = tokenizer, end_id
@@ -205,7 +206,7 @@ def write_token_files(
                 }
             )
 
-    ordered = documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_tie"))
+    ordered = small_batches(documents).select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_tie"))
     ordered = ordered.repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie", "text")
     return ordered.select("doc_id", "text").mapInArrow(write, FILE_SCHEMA)
 
