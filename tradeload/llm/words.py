@@ -8,6 +8,7 @@ block forms a block of its own and is never shortened.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -93,6 +94,16 @@ class Block:
         return mix((prefix[self.ends] - prefix[self.starts]) * inverses[self.starts])
 
 
+_trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system; a Python worker lives on after its task."""
+    pa.default_memory_pool().release_unused()
+    if _trim:
+        _trim(0)
+
+
 def blocks(texts: pa.Array, word_bytes: np.ndarray, block_bytes: int = BLOCK_BYTES) -> Iterator[Block]:
     """Cut a string column into blocks and find their words; null counts as empty."""
     if texts.null_count:
@@ -109,6 +120,7 @@ def blocks(texts: pa.Array, word_bytes: np.ndarray, block_bytes: int = BLOCK_BYT
         end = min(max(end, row + 1), len(texts))
         yield _block(row, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row], word_bytes)
         row = end
+    release_memory()
 
 
 def _block(first_row: int, data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Block:
