@@ -10,9 +10,6 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Upper bound on the rows of a side that may be broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",

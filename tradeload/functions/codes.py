@@ -23,9 +23,9 @@ def numeric_code(c: Column) -> Column:
     and null, is unchanged.  Works for codes of any length.
     """
     stripped = F.regexp_replace(c, r"^0+", "")
-    return F.when(c.rlike(r"^[0-9]+$"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(c)
+    return F.when(c.rlike(r"^[0-9]+\z"), F.when(stripped == "", F.lit("0")).otherwise(stripped)).otherwise(c)
 
 
 def file_year(src_file: Column) -> Column:
     """The four-digit year in a yearly file name such as ``EXP_2023.csv``."""
-    return F.nullif(F.regexp_extract(src_file, r"_([0-9]{4})\.csv$", 1), F.lit(""))
+    return F.nullif(F.regexp_extract(src_file, r"_([0-9]{4})\.csv\z", 1), F.lit(""))

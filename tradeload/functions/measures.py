@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradeload.schema import MEASURE_TYPE
 
 # A measure is an optional minus sign, digits, and optionally a point and digits.
-DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def is_decimal_text(c: Column) -> Column:

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tradeload.functions.codes import heading
 from tradeload.config import materialize
-from tradeload.operators.dimensions import broadcast_if_small
 from tradeload.schema import EXPORT
 
 # Relative gap under which two eigenvalues count as equal.
@@ -154,7 +153,7 @@ def product_proximity(facts: DataFrame, year: int = 2022) -> DataFrame:
     """
     m = advantage_matrix(facts, year).select("sg_uf_ncm", "co_sh4", "k_p")
     # The matrix is materialized, so counting it for the size check is cheap.
-    other = broadcast_if_small(m.select("sg_uf_ncm", F.col("co_sh4").alias("co_sh4_b"), F.col("k_p").alias("k_q")))
+    other = m.select("sg_uf_ncm", F.col("co_sh4").alias("co_sh4_b"), F.col("k_p").alias("k_q"))
     pairs = m.join(other, "sg_uf_ncm").where(F.col("co_sh4") < F.col("co_sh4_b"))
     agg = pairs.groupBy(F.col("co_sh4").alias("co_sh4_a"), "co_sh4_b").agg(
         F.count(F.lit(1)).alias("shared"), F.first("k_p").alias("k_p"), F.first("k_q").alias("k_q")

@@ -1,9 +1,8 @@
 """Lookup-backed dimensions and the joins that attach names to facts.
 
 Lookups are catalogues (countries, products, offices ...) whose size does not
-grow with the fact data.  They are broadcast to the fact tasks only after
-their row count has been checked against ``MAX_BROADCAST_ROWS``; a larger
-side falls back to a shuffle join that adaptive execution may still convert.
+grow with the fact data.  Adaptive execution broadcasts them by their measured
+size in bytes and shuffles what is larger.
 """
 
 from __future__ import annotations
@@ -11,15 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradeload.config import MAX_BROADCAST_ROWS
 from tradeload.sources.lookups import lookup
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def names_by_code(table: DataFrame, key: str, *names: str, key_alias: str | None = None) -> DataFrame:
     """One row per non-null code with the smallest of each name column.
 
@@ -29,7 +22,7 @@ def names_by_code(table: DataFrame, key: str, *names: str, key_alias: str | None
     out = table.where(F.col(key).isNotNull()).groupBy(key).agg(*[F.min(n).alias(n) for n in names])
     if key_alias:
         out = out.withColumnRenamed(key, key_alias)
-    return broadcast_if_small(out)
+    return out
 
 
 def lookup_names(landed: DataFrame, table: str, key: str, *names: str,
@@ -58,7 +51,7 @@ def bloc_links(landed: DataFrame) -> DataFrame:
     blocos = lookup(landed, "blocos").where(F.col("co_pais").isNotNull() & F.col("co_bloco").isNotNull())
     links = blocos.select("co_pais", "co_bloco").distinct()
     names = blocos.groupBy("co_bloco").agg(F.min("no_bloco").alias("no_bloco"))
-    return broadcast_if_small(links.join(names, "co_bloco", "left"))
+    return links.join(names, "co_bloco", "left")
 
 
 def country_dimension(landed: DataFrame) -> DataFrame:

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradeload.functions.codes import chapter
-from tradeload.operators.dimensions import broadcast_if_small
 from tradeload.config import materialize
 from tradeload.operators.complexity import with_one_row
 from tradeload.schema import EXPORT
@@ -41,7 +40,7 @@ def weight_value_regression(facts: DataFrame, min_lines: int = 10) -> DataFrame:
         F.min("x").alias("x_lo"), F.max("x").alias("x_hi"),
         (F.min("y") < F.max("y")).alias("y_varies"),
     ).where((F.col("n") >= min_lines) & (F.col("x_lo") < F.col("x_hi")))
-    centred = lines.join(broadcast_if_small(means), MODEL_GROUP).select(
+    centred = lines.join(means, MODEL_GROUP).select(
         *MODEL_GROUP, "n", "mx", "my", "y_varies",
         (F.col("x") - F.col("mx")).alias("dx"), (F.col("y") - F.col("my")).alias("dy"),
     )
@@ -61,7 +60,7 @@ def impute_missing_weights(facts: DataFrame, model: DataFrame) -> DataFrame:
     """``exp(a + b ln fob)`` for lines without a weight; null when their group has no model."""
     missing = facts.where(F.col("kg_liquido").isNull() & F.col("co_ncm").isNotNull() & (F.col("vl_fob") > 0))
     lines = missing.select("src_file", "line_no", "movimentacao", chapter(F.col("co_ncm")).alias("co_sh2"), "vl_fob")
-    joined = lines.join(broadcast_if_small(model.select(*MODEL_GROUP, "a", "b")), MODEL_GROUP, "left")
+    joined = lines.join(model.select(*MODEL_GROUP, "a", "b"), MODEL_GROUP, "left")
     kg = F.exp(F.col("a") + F.col("b") * F.log(F.col("vl_fob").cast("double")))
     return joined.select("src_file", "line_no", "co_sh2", kg.alias("kg_imputed"))
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeload.functions.measures import DECIMAL_TEXT
-from tradeload.operators.dimensions import broadcast_if_small
 from tradeload.operators.facts import all_quarantined, bad_column
 from tradeload.operators.ordered import DEFAULT_BLOCK, prior_running_max
 from tradeload.schema import (
@@ -222,7 +221,7 @@ def orphan_codes_report(facts: DataFrame, landed: DataFrame) -> DataFrame:
             F.col("code").isNotNull()
         )
         keys = k if keys is None else keys.unionByName(k)
-    keys = broadcast_if_small(keys.distinct())
+    keys = keys.distinct()
     return per_code.join(keys, ["code_column", "code"], "left_anti").select(
         "movimentacao", "code_column", "code", "lines", "fob"
     )
@@ -264,9 +263,10 @@ def lookup_key_check(facts: DataFrame, landed: DataFrame) -> DataFrame:
     for link, col, per_code in links:
         tagged = per_code.select(F.lit(link).alias("link"), F.lit(col).alias("col"), "code", "r")
         rows = tagged if rows is None else rows.unionByName(tagged)
-    rows = broadcast_if_small(rows)
+    rows = rows
     # Every link of a column sees every count of that column.
-    per_link = counts.join(F.broadcast(rows.select("link", "col").distinct()), "col").join(
+    all_links = facts.sparkSession.createDataFrame([(link, col) for link, col, _ in links], "link string, col string")
+    per_link = counts.join(all_links, "col").join(
         rows, ["link", "col", "code"], "left"
     )
     out = per_link.groupBy("movimentacao", "link").agg(

@@ -81,9 +81,12 @@ def stored_value_rows(stored: DataFrame, flow: str, years: Iterable[int]) -> Dat
 
 def signed_value_counts(facts: DataFrame, stored_exports: DataFrame, stored_imports: DataFrame,
                         years: Iterable[int]) -> DataFrame:
-    """Per distinct value row: source copies minus stored copies (nulls equal nulls)."""
+    """Per distinct value row: source copies minus stored copies (nulls equal nulls).
+
+    All of ``facts`` counts, lines without a year included; of the stored rows, the listed years.
+    """
     years = list(years)
-    src = facts.where(F.col("co_ano").isin(years)).select("movimentacao", *VALUE_COLUMNS, F.lit(1).alias("s"))
+    src = facts.select("movimentacao", *VALUE_COLUMNS, F.lit(1).alias("s"))
     sto = stored_value_rows(stored_exports, EXPORT, years).unionByName(
         stored_value_rows(stored_imports, IMPORT, years)
     ).withColumn("s", F.lit(-1))
@@ -105,7 +108,7 @@ def refresh_impact_summary(spark: SparkSession, facts: DataFrame, stored_exports
     would add, rows the reload would remove, and the FOB value of each.
     """
     years = [int(y) for y in years]
-    delta = signed_value_counts(facts, stored_exports, stored_imports, years).where(F.col("delta") != 0)
+    delta = signed_value_counts(facts.where(F.col("co_ano").isin(list(years))), stored_exports, stored_imports, years).where(F.col("delta") != 0)
     added = F.when(F.col("delta") > 0, F.col("delta"))
     removed = F.when(F.col("delta") < 0, -F.col("delta"))
     agg = delta.groupBy("movimentacao", "co_ano").agg(
@@ -136,7 +139,7 @@ def revised_years(spark: SparkSession, facts: DataFrame, stored_exports: DataFra
         stored_value_rows(stored_imports, IMPORT, years)
     ).groupBy("movimentacao", "co_ano").agg(F.count(F.lit(1)).alias("stored_rows"))
     differing = (
-        signed_value_counts(facts, stored_exports, stored_imports, years)
+        signed_value_counts(facts.where(F.col("co_ano").isin(list(years))), stored_exports, stored_imports, years)
         .where(F.col("delta") != 0)
         .groupBy("movimentacao", "co_ano")
         .agg(F.count(F.lit(1)).alias("differing"))

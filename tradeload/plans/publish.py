@@ -48,6 +48,25 @@ def write_jdbc(df: DataFrame, url: str, table: str, props: dict, column_types: s
     writer.save()
 
 
+def table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
+    """Whether the database's own catalogue lists the table; errors are passed on."""
+    jvm = spark.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for key, value in properties.items():
+        settings.setProperty(key, str(value))
+    if "driver" in properties:
+        jvm.java.lang.Class.forName(properties["driver"])
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        found = connection.getMetaData().getTables(None, None, "%", None)
+        while found.next():
+            if found.getString("TABLE_NAME").lower() == table.lower():
+                return True
+        return False
+    finally:
+        connection.close()
+
+
 def publish_to_database(spark: SparkSession, warehouse: Warehouse, url: str, properties: dict,
                         years: Iterable[int] = (2022, 2023), batch_size: int = 10_000,
                         partitions: int = 8) -> DataFrame:
@@ -61,11 +80,10 @@ def publish_to_database(spark: SparkSession, warehouse: Warehouse, url: str, pro
     counts = []
     for flow, target in FACT_TARGETS.items():
         fresh = read_fact_table(spark, warehouse.fact_path(flow), flow).where(F.col("co_ano").isin(years))
-        try:
+        kept = None
+        if table_exists(spark, url, target, properties):  # any other error stops the job before it writes
             kept = _read(spark, url, properties, f"SELECT * FROM {target} WHERE co_ano IS NULL OR co_ano NOT IN ({listed})")
             kept = materialize(kept.select(*fresh.columns))
-        except Exception:  # the target does not exist yet: nothing to keep
-            kept = None
         rows = fresh if kept is None else kept.unionByName(fresh)
         write_jdbc(rows, url, target, properties, fact_column_types(flow), batch_size, partitions)
         back = _read(spark, url, properties, f"SELECT co_ano, COUNT(*) AS row_count FROM {target} GROUP BY co_ano")

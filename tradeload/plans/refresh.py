@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tradeload.config import configure, materialize
 from tradeload.functions.stamps import format_load_time, local_load_time
-from tradeload.operators.facts import conform_facts
+from tradeload.operators.facts import conform_facts, quarantine_lines
 from tradeload.operators.reconcile import plan_refresh, source_counts, stored_counts
 from tradeload.operators.stamps import current_page, first_marker
 from tradeload.plans.warehouse import (
@@ -82,6 +82,11 @@ def refresh_facts(spark: SparkSession, flow: str, lines: DataFrame, landed: Data
         spark, source_counts(lines, flow, years), stored_counts(stored, years), closed_years, open_years, force
     ).collect()
     reload = [r["co_ano"] for r in plan_rows if r["reload"]]
+    # Lines that are reloaded are checked as they are written; those of the other listed years here.
+    unread = [fact_file_name(flow, y) for y in years if y not in reload]
+    refused = quarantine_lines(lines.where(F.col("src_file").isin(unread)), flow).select("src_file", "bad_column").head(1)
+    if refused:
+        raise LoadRefused(f"{refused[0]['src_file']}: a line has an unusable {refused[0]['bad_column']}")
     if reload:
         files = [fact_file_name(flow, y) for y in reload]
         rows = conform_facts(lines.where(F.col("src_file").isin(files)), flow)
@@ -245,9 +250,9 @@ def merge_monthly_revisions(spark: SparkSession, lines: DataFrame, flow: str, fi
     years = new_rows.select("co_ano").distinct()
     stored = read_fact_table(spark, path, flow)
     # Stored rows of the affected years whose month the file does not bring.
-    # A null month never matches, so such rows are kept.
+    # A missing month is a month of its own, so merging twice changes nothing.
     kept = stored.join(F.broadcast(years), "co_ano", "left_semi").join(
-        months, (stored["co_ano"] == months["co_ano"]) & (stored["co_mes"] == months["co_mes"]), "left_anti"
+        months, (stored["co_ano"] == months["co_ano"]) & stored["co_mes"].eqNullSafe(months["co_mes"]), "left_anti"
     )
     merged = kept.unionByName(new_rows).checkpoint(eager=True)
     replace_years(merged, path)

@@ -313,7 +313,7 @@ def trade_by_isic_section(spark: SparkSession, base: str) -> DataFrame:
     landed = _landed(spark, base)
     classes = dims.lookup_names(landed, "ncm", "co_ncm", "co_isic_classe")
     sections = dims.lookup_names(landed, "ncm_isic", "co_isic_classe", "co_isic_secao")
-    product_section = dims.broadcast_if_small(
+    product_section = (
         classes.join(sections, "co_isic_classe", "left").select("co_ncm", "co_isic_secao")
     )
     section_names = dims.lookup_names(landed, "ncm_isic", "co_isic_secao", "no_isic_secao")

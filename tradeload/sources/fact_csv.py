@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tradeload.operators.dimensions import broadcast_if_small
 from tradeload.schema import EXPORT, FILE_COLUMNS, IMPORT
 
 # Rows per split are far below 2**24 (a split is at most a few hundred MB).
@@ -58,7 +57,7 @@ def scan_fact_csv(spark: SparkSession, paths: Sequence[str], flow: str, encoding
     # First row id of every split.  One row per split: the count grows with
     # the input size, so it is broadcast only after a size check.
     firsts = raw.groupBy("src_file", "_start").agg(F.min("_id").alias("_first"))
-    numbered = raw.join(broadcast_if_small(firsts), ["src_file", "_start"])
+    numbered = raw.join(firsts, ["src_file", "_start"])
     line_no = F.shiftleft(F.col("_start"), _ROW_BITS) + (F.col("_id") - F.col("_first")) + F.lit(2)
     # An empty field, quoted or not, is null.
     return numbered.select("src_file", line_no.alias("line_no"), *[F.nullif(F.col(c), F.lit("")).alias(c) for c in names])
