@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeload.config import join_keys, materialize
 from tradeload.functions.codes import chapter
-from tradeload.operators.selection import DIRECT_GROUP_ROWS, exact_median, select_ranks
+from tradeload.operators.selection import WINDOW_ROWS, exact_median, select_ranks
 
 
 def unit_value_lines(facts: DataFrame) -> DataFrame:
@@ -24,7 +24,7 @@ def unit_value_lines(facts: DataFrame) -> DataFrame:
 
 
 def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5,
-                        direct_rows: int = DIRECT_GROUP_ROWS) -> DataFrame:
+                        window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Lines whose value per kg is more than ``k`` median absolute deviations from the median.
 
     Median and MAD are exact, per flow, year and product, for products with
@@ -33,10 +33,10 @@ def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5,
     group = ["movimentacao", "co_ano", "co_ncm"]
     lines = materialize(unit_value_lines(facts).select(*group, "src_file", "line_no", "u"))
     med = materialize(
-        exact_median(lines, group, "u", direct_rows).where(F.col("n") >= min_lines).select(*group, F.col("median").alias("med"))
+        exact_median(lines, group, "u", window_rows).where(F.col("n") >= min_lines).select(*group, F.col("median").alias("med"))
     )
     dev = materialize(join_keys(lines, med, group).withColumn("d", F.abs(F.col("u") - F.col("med"))))
-    mad = exact_median(dev, group, "d", direct_rows).select(*group, F.col("median").alias("mad"))
+    mad = exact_median(dev, group, "d", window_rows).select(*group, F.col("median").alias("mad"))
     scored = join_keys(dev, mad, group).where(F.col("mad") > 0).withColumn("score", F.col("d") / F.col("mad"))
     return scored.where(F.col("score") > k).select(
         "src_file", "line_no", "co_ncm", F.col("u").alias("unit_value"), "med", "mad", "score"
@@ -91,7 +91,7 @@ def heavy_partner_products(facts: DataFrame, share: float = 0.001) -> DataFrame:
 
 
 def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 42,
-                           direct_rows: int = DIRECT_GROUP_ROWS) -> DataFrame:
+                           window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` lines per (file, month) stratum, uniformly at random.
 
     Each line gets a pseudo-random key from a hash of its identity and the
@@ -99,40 +99,21 @@ def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int =
     lines with the smallest keys are chosen, by exact rank selection per
     stratum.
     """
-    strata = ["src_file", "co_mes"]
-    keyed = lines.select(
+    stratum = ["src_file", "co_mes"]
+    keyed = materialize(lines.select(
         "src_file", "line_no", "co_mes",
         (F.xxhash64("src_file", "line_no", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double").alias("key"),
-    )
-    sizes = keyed.groupBy(*strata).agg(F.count(F.lit(1)).alias("stratum_lines"))
+    ))
+    sizes = keyed.groupBy(*stratum).agg(F.count("*").alias("stratum_lines"))
     # Decimal arithmetic: ceil(700 * 0.01) must be 7, not 8 as in floating point.
-    exact_fraction = F.lit(Decimal(str(fraction)))
-    wanted = sizes.select(*strata, "stratum_lines", F.ceil(F.col("stratum_lines") * exact_fraction).cast("long").alias("k"))
-    # Null months form a stratum of their own: a null flag and the month text
-    # (empty when null) stand in for co_mes as non-null join keys.
-    stratum = ["src_file", "_null", "_m"]
-    nulls = [F.col("co_mes").isNull().alias("_null"), F.coalesce("co_mes", F.lit("")).alias("_m")]
-    keyed = materialize(keyed.select("*", *nulls))
-    wanted = materialize(wanted.select("*", *nulls))
-    # Small strata are ordered whole (bounded by DIRECT_GROUP_ROWS per task);
-    # larger ones find their cut-off key by narrowing first.
-    small = wanted.where(F.col("stratum_lines") <= direct_rows).select(*stratum)
-    w = Window.partitionBy(*stratum).orderBy("key", "line_no")
-    direct = (
-        keyed.join(small, stratum, "left_semi").withColumn("_r", F.row_number().over(w))
-        .join(wanted.select(*stratum, "k"), stratum).where(F.col("_r") <= F.col("k")).drop("_r", "k")
-    )
-    large = wanted.where((F.col("stratum_lines") > direct_rows) & (F.col("k") > 0))
-    chosen = direct
-    if not large.isEmpty():
-        big = keyed.join(large.select(*stratum), stratum, "left_semi")
-        cut = select_ranks(big, stratum, "key", "line_no", large.select(*stratum, "k"))
-        cut = cut.select(*stratum, F.col("key").alias("cut_key"), F.col("line_no").alias("cut_line"))
-        narrowed = big.join(cut, stratum).where(
-            (F.col("key") < F.col("cut_key"))
-            | ((F.col("key") == F.col("cut_key")) & (F.col("line_no") <= F.col("cut_line")))
-        ).drop("cut_key", "cut_line")
-        chosen = chosen.unionByName(narrowed)
-    return chosen.join(wanted.select(*stratum, "stratum_lines"), stratum).select(
-        "src_file", "line_no", "co_mes", "stratum_lines"
+    wanted = F.ceil(F.col("stratum_lines") * F.lit(Decimal(str(fraction)))).cast("long")
+    sizes = materialize(sizes.withColumn("k", wanted).where("k > 0"))
+    last = select_ranks(keyed, stratum, "key", sizes, window_rows).withColumnRenamed("key", "last_key")
+    near = join_keys(keyed, join_keys(last, sizes.drop("k"), stratum), stratum).where(F.col("key") <= F.col("last_key"))
+    # Lines that share the last key (a hash collision or a repeated line) fill up the sample in line order.
+    order = Window.partitionBy(*stratum).orderBy("line_no")
+    tied = near.where(F.col("key") == F.col("last_key")).withColumn("place", F.col("below") + F.row_number().over(order))
+    columns = ["src_file", "line_no", "co_mes", "stratum_lines"]
+    return near.where(F.col("key") < F.col("last_key")).select(columns).union(
+        tied.where(F.col("place") <= F.col("k")).select(columns)
     )

@@ -4,111 +4,85 @@
 which fails for a product or partner holding a large share of the lines.
 Here the value at a given rank is found by narrowing: approximate quantiles
 (mergeable sketches, combined map-side) cut each group into buckets, exact
-bucket counts locate the bucket holding the rank, and the search repeats
-inside that bucket.  Only the rows of the final bucket, a small fraction of
-the group, are ordered by a window.
+bucket counts locate the bucket holding the rank, and the search goes on
+inside that bucket until it is small enough to be ordered.  Every quantile
+has a bucket of its own, so a heavily repeated value is answered from counts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradeload.config import join_keys, materialize
 
-FANOUT = 64
-LEVELS = 2
-ACCURACY = 10_000
-# Groups up to this many rows are ordered whole; a task holds at most this
-# many values of one group, so the direct methods stay within a known bound.
-DIRECT_GROUP_ROWS = 200_000
+FRACTIONS = [i / 64 for i in range(1, 64)]
+ACCURACY = 1_000
+# A bucket is cut again while it has more rows than this, so no task orders more of one group.
+WINDOW_ROWS = 50_000
 
 
-def _bucket_of(bounds: str, value: str):
-    # Number of boundaries strictly below the value: buckets are value ranges,
-    # so equal values always share a bucket.
-    return F.size(F.filter(F.col(bounds), lambda b: b < F.col(value)))
+def _bucket(value: str) -> Column:
+    # Even buckets lie between two boundaries, odd ones hold one boundary's own value.
+    below = F.size(F.filter("_bounds", lambda b: b < F.col(value)))
+    return 2 * below + F.array_contains("_bounds", F.col(value)).cast("int")
 
 
-def select_ranks(rows: DataFrame, group: list[str], value: str, tiebreak: str | None, targets: DataFrame,
-                 fanout: int = FANOUT, levels: int = LEVELS) -> DataFrame:
-    """The row at each target rank of ``value`` (ascending, ties by ``tiebreak``).
+def _narrowed(rest: DataFrame, goals: DataFrame, group: list[str], value: str) -> tuple[DataFrame, DataFrame]:
+    """Rows with their bucket, and the bucket each goal's rank lies in.
 
-    ``rows`` holds ``group`` columns, a numeric ``value`` (non-null) and a
-    ``tiebreak`` column unique within a group.  ``targets`` holds ``group``
-    columns and ``k``, a 1-based rank not above the group's row count.
-    Returns ``group, k, <value>, <tiebreak>``.
-
-    Without ``tiebreak`` only the value at each rank is returned; a bucket
-    holding one repeated value then answers directly, so a heavily repeated
-    value never reaches the final window.
+    ``_before`` counts a group's rows below the range that ``rest`` still
+    holds, and tells several such ranges of a group apart.
     """
-    orig_group = list(group)
-    resolved = []
-    fractions = [i / fanout for i in range(1, fanout)]
-    # Rows still in the search, with the rank offset of their bucket.
-    cand = rows.select(*group, value, *([tiebreak] if tiebreak else []))
-    goal = targets.select(*group, "k", F.lit(0).cast("long").alias("_offset"))
-    for level in range(levels):
-        bkt = f"_b{level}"
-        bounds = cand.groupBy(*group).agg(
-            F.percentile_approx(F.col(value), fractions, ACCURACY).alias("_bounds")
-        )
-        tagged = materialize(join_keys(cand, bounds, group).withColumn(bkt, _bucket_of("_bounds", value)).drop("_bounds"))
-        counts = tagged.groupBy(*group, bkt).agg(
-            F.count(F.lit(1)).alias("_n"), F.min(value).alias("_lo"), F.max(value).alias("_hi")
-        )
-        w = Window.partitionBy(*group).orderBy(bkt).rowsBetween(Window.unboundedPreceding, -1)
-        counts = materialize(counts.withColumn("_before", F.coalesce(F.sum("_n").over(w), F.lit(0))))
-        # The bucket holding each goal's rank, and the ranks before it.
-        located = join_keys(goal, counts, group).where(
-            (F.col("k") > F.col("_offset") + F.col("_before"))
-            & (F.col("k") <= F.col("_offset") + F.col("_before") + F.col("_n"))
-        ).select(*group, "k", bkt, (F.col("_offset") + F.col("_before")).alias("_offset"), "_lo", "_hi")
-        if tiebreak is None:
-            resolved.append(located.where(F.col("_lo") == F.col("_hi")).select(*orig_group, "k", F.col("_lo").alias(value)))
-            located = located.where(F.col("_lo") != F.col("_hi"))
-        located = located.drop("_lo", "_hi")
-        # Keep only rows of buckets some goal points into (each at most once).
-        keep = located.select(*group, bkt, "_offset").distinct()
-        cand = join_keys(tagged, keep, [*group, bkt]).drop(bkt)
-        goal = located.drop(bkt)
-        if level < levels - 1:
-            # The next level works per (group, offset) region; fold the offset
-            # into the group key so regions stay apart.
-            cand = cand.withColumnRenamed("_offset", f"_o{level}")
-            goal = goal.withColumnRenamed("_offset", f"_o{level}")
-            group = [*group, f"_o{level}"]
-            goal = goal.withColumn("_offset", F.col(f"_o{level}"))
-    # Each remaining bucket is identified by its group and rank offset.
-    order = Window.partitionBy(*group, "_offset").orderBy(value, *([tiebreak] if tiebreak else []))
-    ranked = cand.withColumn("_rank", F.col("_offset") + F.row_number().over(order))
-    picked = join_keys(ranked, goal.select(*group, "_offset", "k"), [*group, "_offset"]).where(F.col("_rank") == F.col("k"))
-    out = picked.select(*orig_group, "k", value, *([tiebreak] if tiebreak else []))
-    for part in resolved:
-        out = out.unionByName(part)
-    return out
+    region = [*group, "_before"]
+    bounds = rest.groupBy(*region).agg(F.percentile_approx(value, FRACTIONS, ACCURACY).alias("_bounds"))
+    bounds = bounds.withColumn("_bounds", F.array_distinct("_bounds"))
+    bucketed = materialize(join_keys(rest, bounds, region).withColumn("_bucket", _bucket(value)).drop("_bounds"))
+    counts = bucketed.groupBy(*region, "_bucket").agg(
+        F.count("*").alias("_n"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    )
+    earlier = Window.partitionBy(*region).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    inside = (F.col("k") > F.col("_start")) & (F.col("k") <= F.col("_start") + F.col("_n"))
+    return bucketed, materialize(join_keys(goals, counts, region).where(inside))
 
 
-def exact_median(rows: DataFrame, group: list[str], value: str, direct_rows: int = DIRECT_GROUP_ROWS) -> DataFrame:
-    """``group, n, median``: the middle value, or the mean of the two middle values.
+def select_ranks(rows: DataFrame, group: list[str], value: str, targets: DataFrame,
+                 window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """The value at each target rank: ``group, k, <value>, below``.
 
-    Groups of at most ``direct_rows`` rows use Spark's exact ``percentile``
-    (linear interpolation at one half is the mean of the two middle values);
-    larger groups are narrowed down with ``select_ranks``.
+    ``rows`` holds ``group`` columns and a numeric, non-null ``value``;
+    ``targets`` holds ``group`` columns and ``k``, a rank from 1 to the
+    group's row count.  ``below`` counts the group's rows with a smaller value.
     """
-    counts = materialize(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("n")))
-    small = counts.where(F.col("n") <= direct_rows)
-    direct = join_keys(rows, small.select(*group), group, "left_semi").groupBy(*group).agg(
-        F.count(F.lit(1)).alias("n"), F.percentile(value, 0.5).alias("median")
+    start = F.lit(0).cast("long").alias("_before")
+    rest, goals = rows.select(*group, value, start), targets.select(*group, "k", start)
+    region, found = [*group, "_before"], None
+    while True:
+        bucketed, located = _narrowed(rest, goals, group, value)
+        known = located.where(F.col("_low") == F.col("_high")).select(
+            *group, "k", F.col("_low").alias(value), F.col("_start").alias("below")
+        )
+        found = known if found is None else found.union(known)
+        unsolved = located.where(F.col("_low") < F.col("_high"))
+        wanted = unsolved.select(*region, "_bucket", "_start").distinct()
+        rest = join_keys(bucketed, wanted, [*region, "_bucket"]).select(*group, value, F.col("_start").alias("_before"))
+        goals = unsolved.select(*group, "k", F.col("_start").alias("_before"))
+        if (unsolved.agg(F.max("_n")).first()[0] or 0) <= window_rows:
+            break
+    order = Window.partitionBy(*region).orderBy(value)
+    ranked = rest.select(
+        "*",
+        (F.col("_before") + F.row_number().over(order)).alias("k"),
+        (F.col("_before") + F.rank().over(order) - 1).alias("below"),
     )
-    large = counts.where(F.col("n") > direct_rows)
-    if large.isEmpty():
-        return direct
-    lo = large.select(*group, "n", F.floor((F.col("n") + 1) / 2).cast("long").alias("k"))
-    hi = large.select(*group, "n", F.ceil((F.col("n") + 1) / 2).cast("long").alias("k"))
-    targets = lo.unionByName(hi).distinct()
-    big_rows = join_keys(rows, large.select(*group), group, "left_semi")
-    picked = select_ranks(big_rows, group, value, None, targets.select(*group, "k"))
-    narrowed = join_keys(picked, large, group).groupBy(*group, "n").agg(F.avg(value).alias("median"))
-    return direct.unionByName(narrowed)
+    return found.union(join_keys(ranked, goals, [*region, "k"]).select(*group, "k", value, "below"))
+
+
+def exact_median(rows: DataFrame, group: list[str], value: str, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """``group, n, median``: the middle value, or the mean of the two middle values."""
+    counts = rows.groupBy(*group).agg(F.count("*").alias("n"))
+    middle = F.array_distinct(F.array(F.expr("(n + 1) div 2"), F.expr("(n + 2) div 2")))
+    targets = materialize(counts.select("*", F.explode(middle).alias("k")))
+    picked = join_keys(select_ranks(rows, group, value, targets, window_rows), targets, [*group, "k"])
+    return picked.groupBy(*group, "n").agg(F.avg(value).alias("median"))
