@@ -5,8 +5,12 @@ from __future__ import annotations
 import os
 import tempfile
 
-from tradeload.schema import EXPECTED_HEADER, EXPORT
-from tradeload.sources.fact_csv import read_headers, scan_fact_csv
+from pyspark.sql import functions as F
+
+from tests.compare import duckdb_rows
+from tests.conftest import data_dir
+from tradeload.schema import EXPECTED_HEADER, EXPORT, FILE_COLUMNS, IMPORT, LOOKUPS
+from tradeload.sources.fact_csv import line_number, read_headers, scan_fact_csv
 
 
 def _write(folder: str, name: str, lines: list[str]) -> str:
@@ -55,3 +59,33 @@ def test_refresh_from_landing_folder_files(spark):
     assert plan == {2022: (3, True), 2023: (2, True)}
     rows = sorted((r.co_ano, r.co_mes, str(r.vl_fob), r.kg_liquido) for r in read_fact_table(spark, wh.fact_path(EXPORT), EXPORT).collect())
     assert rows[3] == (2023, "01", "1.0001", rows[3][3]) and rows[4][3] is None and len(rows) == 5
+
+
+def test_line_numbers_of_huge_files(spark):
+    # The second task's first rows, in a split that starts beyond a tebibyte.
+    rows = spark.createDataFrame([(2**40 + 5, 2**33), (2**40 + 5, 2**33 + 1)], "start long, id long")
+    assert [r[0] for r in rows.select(line_number(F.col("start"), F.col("id"))).collect()] == [2**40 + 7, 2**40 + 8]
+
+
+def test_refresh_everything_from_a_folder(spark):
+    from tradeload.plans.landing import refresh_from_folder
+    from tradeload.plans.warehouse import Warehouse, read_fact_table
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for flow, prefix in ((EXPORT, "EXP"), (IMPORT, "IMP")):
+        for year in (2022, 2023):
+            # One made-up line per file.
+            values = [str(year), "01", "00001616", "11", "004", "NA", "01", "0000079"]
+            values += ["1.5"] * (len(FILE_COLUMNS[flow]) - len(values))
+            _write(folder, f"{prefix}_{year}.csv", [EXPECTED_HEADER[flow], ";".join(values)])
+    bodies = dict(duckdb_rows(data_dir("sf0.001"), "SELECT file_name, body FROM landed_files WHERE body IS NOT NULL"))
+    for name, _ in LOOKUPS.values():
+        with open(os.path.join(folder, name), "w", encoding="latin-1", newline="") as out:
+            out.write(bodies[name])
+    warehouse = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse")
+    done = {r.table_name: r.row_count for r in refresh_from_folder(spark, folder, warehouse).collect()}
+    assert set(done) == set(LOOKUPS) and min(done.values()) > 0
+    for flow in (EXPORT, IMPORT):
+        assert sorted(r.co_ano for r in read_fact_table(spark, warehouse.fact_path(flow), flow).collect()) == [2022, 2023]
+    names = [r.no_pais for r in spark.read.parquet(warehouse.path("pais")).collect()]
+    assert any(not name.isascii() for name in names if name) and not any("\ufffd" in name for name in names if name)

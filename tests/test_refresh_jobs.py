@@ -191,3 +191,13 @@ def test_merge_monthly_revisions_and_append(spark):
     assert table(spark, wh) == expected
     refresh.append_fact_file(spark, lines, EXPORT, "EXP_2023.csv", wh)
     assert len(table(spark, wh)) == len(expected) + 2
+
+
+def test_refused_lines_go_to_the_quarantine_table(spark):
+    rows = [line("EXP_2022.csv", 2, "2022"), line("EXP_2022.csv", 3, "2022", fob="12\n"), line("EXP_2022.csv", 4, "2021", fob="x")]
+    warehouse = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse")
+    lines = {EXPORT: spark.createDataFrame(rows, raw_line_schema(EXPORT))}
+    found = refresh.quarantine_refused(spark, lines, warehouse)
+    assert sorted((r.line_no, r.bad_column) for r in found.collect()) == [(3, "vl_fob"), (4, "co_ano")]
+    stored = {r.line_no: r for r in spark.read.parquet(warehouse.quarantine_path(EXPORT)).collect()}
+    assert stored[3].vl_fob == "12\n" and stored[4].co_ncm == "00001616"

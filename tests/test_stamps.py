@@ -90,6 +90,11 @@ def test_stamp_variants(spark):
         ('<span class="documentModified"><span class="value"></span></span>', None),
         ('<span class="documentModified"></span><span class="value">outside</span>', None),
         ("<span id='m' class='documentModified'><span class='value'>hh</span></span>", "::"),
+        ('<span class="documentModified">x</span><span class="documentModified"><span class="value">1</span></span>', None),
+        ('<span class="documentModified"><span><span class="value">1h</span></span></span>', "1:"),
+        ('<span class="documentModified"><span><b>x</b></span><span class="value">2<span>h</span>3</span>4</span>', "2:3"),
+        ('<span data-class="documentModified"><span class="value">1</span></span>', None),
+        ('<span class="documentModified"><span data-class="value">1</span><span class="value">2</span></span>', "2"),
     ]
     df = spark.createDataFrame([(i, datetime(2023, 1, 1), "u", 200, h) for i, (h, _) in enumerate(cases)],
                                "page_id bigint, fetched_at timestamp, url string, http_status int, html string")

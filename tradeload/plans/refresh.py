@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -107,6 +108,20 @@ def refresh_imports(spark: SparkSession, lines: DataFrame, landed: DataFrame, wa
     return refresh_facts(spark, IMPORT, lines, landed, warehouse, closed_years, open_years, force)
 
 
+def quarantine_refused(spark: SparkSession, lines: dict[str, DataFrame], warehouse: Warehouse) -> DataFrame:
+    """Replace the quarantine tables with every line of each flow that a typed load must refuse.
+
+    The tables keep all raw fields and name the first failing column.  Returns
+    ``src_file, line_no, bad_column`` of all flows, read from them.
+    """
+    listed = []
+    for flow, raw in lines.items():
+        path = warehouse.quarantine_path(flow)
+        replace_table(quarantine_lines(raw, flow), path)
+        listed.append(spark.read.parquet(path).select("src_file", "line_no", "bad_column"))
+    return reduce(DataFrame.union, listed)
+
+
 def refresh_lookups(spark: SparkSession, landed: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replace the nine lookup tables with the listed columns of their landed files.
 

@@ -31,6 +31,9 @@ class Warehouse:
     def fact_path(self, flow: str) -> str:
         return self.path(FACT_TABLES[flow])
 
+    def quarantine_path(self, flow: str) -> str:
+        return self.path(f"quarantine_{FACT_TABLES[flow]}")
+
     def marker_path(self) -> str:
         return self.path(MARKER_TABLE)
 

@@ -7,60 +7,63 @@ yields the same raw-line layout as the landed line tables: ``src_file``,
 ``line_no`` and the fields in file order.
 
 ``line_no`` is unique within a file and grows with the position in it: it
-combines the byte offset of the file split with the row's index inside the
-split, so files stay splittable across many tasks.
+is the byte offset of the file's split plus the row's place in the split.  A
+row has at least one byte, so the numbers of one split end before the next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tradeload.schema import EXPORT, FILE_COLUMNS, IMPORT
 
-# Rows per split are far below 2**24 (a split is at most a few hundred MB).
-_ROW_BITS = 24
+# Spark's increasing ids hold a row's place within its task in their low 33 bits.
+_PLACE_IN_TASK = (1 << 33) - 1
 
 
-def read_headers(spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1") -> DataFrame:
-    """``src_file, header``: the first line of every file (empty files have none)."""
-    text = spark.read.option("encoding", encoding).text(list(paths)).select(
-        F.col("_metadata.file_name").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("start"),
-        F.monotonically_increasing_id().alias("id"),
-        "value",
-    )
-    first = text.where(F.col("start") == 0)
-    return first.groupBy("src_file").agg(F.min_by("value", "id").alias("header"))
+def line_number(split_start: Column, row_id: Column) -> Column:
+    """A row's number from its split's byte offset and its increasing id."""
+    return split_start + row_id.bitwiseAND(F.lit(_PLACE_IN_TASK)) + 2
+
+
+def read_headers(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``src_file, header``: the first line of every file (empty files have none).
+
+    Reading a file stops after its first line.
+    """
+    found = []
+    for path in paths:
+        lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+        found += lines.select("_metadata.file_name", "value").head(1)
+    return spark.createDataFrame([tuple(row) for row in found], "src_file string, header string")
 
 
 def scan_fact_csv(spark: SparkSession, paths: Sequence[str], flow: str, encoding: str = "ISO-8859-1") -> DataFrame:
     """Raw lines of the flow's yearly files, every field as text.
 
+    Each path names one file.  Files are scanned apart, so that a task reads
+    one split and a row's place in the task is its place in the split; leave
+    ``spark.sql.files.maxPartitionNum`` unset, as it packs splits together.
     Check headers with ``read_headers`` first: a zero-byte file or an HTML
     error page reads as no lines at all.
     """
     names = FILE_COLUMNS[flow]
     schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
-    raw = spark.read.csv(
-        list(paths), schema=schema, sep=";", header=True, encoding=encoding, quote='"', escape='"',
-        inferSchema=False, mode="FAILFAST",
-    ).select(
-        "*",
-        F.col("_metadata.file_name").alias("src_file"),
-        F.col("_metadata.file_block_start").alias("_start"),
-        F.monotonically_increasing_id().alias("_id"),
-    )
-    # First row id of every split.  One row per split: the count grows with
-    # the input size, so it is broadcast only after a size check.
-    firsts = raw.groupBy("src_file", "_start").agg(F.min("_id").alias("_first"))
-    numbered = raw.join(firsts, ["src_file", "_start"])
-    line_no = F.shiftleft(F.col("_start"), _ROW_BITS) + (F.col("_id") - F.col("_first")) + F.lit(2)
+    number = line_number(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
     # An empty field, quoted or not, is null.
-    return numbered.select("src_file", line_no.alias("line_no"), *[F.nullif(F.col(c), F.lit("")).alias(c) for c in names])
+    fields = [F.nullif(F.col(c), F.lit("")).alias(c) for c in names]
+    files = [
+        spark.read.csv(
+            path, schema=schema, sep=";", header=True, encoding=encoding, quote='"', escape='"', mode="FAILFAST"
+        ).select(F.col("_metadata.file_name").alias("src_file"), number.alias("line_no"), *fields)
+        for path in paths
+    ]
+    return reduce(DataFrame.union, files)
 
 
 def scan_export_csv(spark: SparkSession, paths: Sequence[str], encoding: str = "ISO-8859-1") -> DataFrame:
