@@ -60,7 +60,8 @@ def impute_missing_weights(facts: DataFrame, model: DataFrame) -> DataFrame:
     """``exp(a + b ln fob)`` for lines without a weight; null when their group has no model."""
     missing = facts.where(F.col("kg_liquido").isNull() & F.col("co_ncm").isNotNull() & (F.col("vl_fob") > 0))
     lines = missing.select("src_file", "line_no", "movimentacao", chapter(F.col("co_ncm")).alias("co_sh2"), "vl_fob")
-    joined = lines.join(model.select(*MODEL_GROUP, "a", "b"), MODEL_GROUP, "left")
+    # Fitted once: a few hundred rows, however many lines they were learnt from.
+    joined = lines.join(materialize(model.select(*MODEL_GROUP, "a", "b")), MODEL_GROUP, "left")
     kg = F.exp(F.col("a") + F.col("b") * F.log(F.col("vl_fob").cast("double")))
     return joined.select("src_file", "line_no", "co_sh2", kg.alias("kg_imputed"))
 
@@ -235,7 +236,7 @@ def forecast_monthly_exports(facts: DataFrame, history: DataFrame, open_year: in
     The published months end at the open year's latest month; each later
     month is forecast at the chapter's run rate so far this year.
     """
-    monthly = monthly_export_values(facts, history, open_year - 1)
+    monthly = materialize(monthly_export_values(facts, history, open_year - 1))
     last = monthly.where(F.col("co_ano") == open_year).agg(F.max("co_mes").alias("last_month"))
     return run_rate_forecast(monthly, open_year, last)
 
@@ -250,7 +251,7 @@ def forecast_backtest(facts: DataFrame, history: DataFrame, open_year: int = 202
     (stored) years for comparison.
     """
     closed = open_year - 1
-    monthly = monthly_export_values(facts, history, closed)
+    monthly = materialize(monthly_export_values(facts, history, closed))
     last = monthly.where(F.col("co_ano") == open_year).agg(F.max("co_mes").alias("last_month"))
     upto = monthly.where(F.col("co_ano") <= closed)
     predicted = run_rate_forecast(upto, closed, last).join(seasonal_average(upto, closed, last), ["co_sh2", "co_mes"], "left")

@@ -134,11 +134,15 @@ def product_concentration_hhi(facts: DataFrame) -> DataFrame:
 
 def trade_cube_country_chapter(facts: DataFrame) -> DataFrame:
     """Export lines and value by country and chapter with all subtotals per year."""
-    ex = _exports(facts).select("co_ano", "co_pais", chapter(F.col("co_ncm")).alias("co_sh2"), "vl_fob")
-    cube = ex.cube("co_ano", "co_pais", "co_sh2").agg(
-        F.grouping_id("co_ano", "co_pais", "co_sh2").alias("gid"),
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("vl_fob").alias("fob"),
+    keys = ["co_ano", "co_pais", "co_sh2"]
+    lines = _exports(facts).select("co_ano", "co_pais", chapter(F.col("co_ncm")).alias("co_sh2"), "vl_fob")
+    # Only the finest level reads lines; the others add up its rows.
+    finest = lines.groupBy(*keys).agg(F.count("*").alias("lines"), F.sum("vl_fob").alias("fob"))
+    levels = [keys, ["co_ano", "co_pais"], ["co_ano", "co_sh2"], ["co_ano"]]
+    cube = finest.groupingSets([[F.col(c) for c in level] for level in levels], *keys).agg(
+        F.grouping_id().alias("gid"),
+        F.sum("lines").alias("lines"),
+        F.sum("fob").cast(finest.schema["fob"].dataType).alias("fob"),
     )
     level = (
         F.when(F.col("gid") == 0, "country_chapter")
@@ -146,7 +150,7 @@ def trade_cube_country_chapter(facts: DataFrame) -> DataFrame:
         .when(F.col("gid") == 2, "chapter")
         .when(F.col("gid") == 3, "year")
     )
-    return cube.where(F.col("gid") <= 3).select(level.alias("level"), "co_ano", "co_pais", "co_sh2", "lines", "fob")
+    return cube.select(level.alias("level"), "co_ano", "co_pais", "co_sh2", "lines", "fob")
 
 
 MONTHS = [f"{m:02d}" for m in range(1, 13)]
