@@ -138,6 +138,12 @@ def conform_facts(lines: DataFrame, flow: str) -> DataFrame:
     return lines.select(*cols).select(*STORED_COLUMNS[flow])
 
 
+def conforming_facts(lines: DataFrame, flow: str) -> DataFrame:
+    """Warehouse-typed rows of the lines that a typed load accepts; the others are left out."""
+    accepted = lines.where(bad_column(flow).isNull())
+    return accepted.select(*typed_columns(flow), F.lit(flow).alias("movimentacao")).select(*STORED_COLUMNS[flow])
+
+
 def flow_facts(facts: DataFrame, flow: str) -> DataFrame:
     return facts.where(F.col("movimentacao") == flow)
 
@@ -166,6 +172,7 @@ __all__ = [
     "all_quarantined",
     "bad_column",
     "conform_facts",
+    "conforming_facts",
     "current_facts",
     "filter_year",
     "has_rows",

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeload.plans.refresh import refresh_facts, refresh_lookups
-from tradeload.plans.warehouse import Warehouse
-from tradeload.schema import CLOSED_YEARS, EXPORT, IMPORT, LOOKUPS, OPEN_YEARS, fact_file_name
+from tradeload.config import configure
+from tradeload.plans.refresh import check_headers, check_lookups, refresh_facts, refresh_lookups
+from tradeload.plans.warehouse import FACT_TABLES, Warehouse, read_fact_table
+from tradeload.schema import CLOSED_YEARS, LOOKUPS, OPEN_YEARS, fact_file_name
 from tradeload.sources.fact_csv import read_headers, scan_fact_csv
 
 
@@ -25,12 +27,39 @@ def refresh_from_folder(spark: SparkSession, folder: str, warehouse: Warehouse,
                         encoding: str = "ISO-8859-1") -> DataFrame:
     """Refresh exports, imports and the lookups from one folder's yearly and lookup files.
 
-    A missing file, wrong header or refused line fails the job before the
-    table concerned is changed.  Returns ``table_name, row_count`` of the lookups.
+    A missing file, a wrong header or a missing lookup column fails the job
+    before anything is written, a refused line before its table is changed.
+    Returns ``table_name, row_count`` of the lookups.
     """
+    configure(spark)
     closed_years, open_years = tuple(closed_years), tuple(open_years)
-    for flow in (EXPORT, IMPORT):
-        paths = [f"{folder}/{fact_file_name(flow, year)}" for year in closed_years + open_years]
-        landed = read_headers(spark, paths).withColumnRenamed("src_file", "file_name")
-        refresh_facts(spark, flow, scan_fact_csv(spark, paths, flow, encoding), landed, warehouse, closed_years, open_years, False)
-    return refresh_lookups(spark, read_lookup_files(spark, folder, encoding), warehouse)
+    years = closed_years + open_years
+    paths = {flow: [f"{folder}/{fact_file_name(flow, year)}" for year in years] for flow in FACT_TABLES}
+    landed = {flow: read_headers(spark, paths[flow]).withColumnRenamed("src_file", "file_name") for flow in paths}
+    for flow in paths:
+        check_headers(landed[flow], flow, years)
+    lookup_files = read_lookup_files(spark, folder, encoding)
+    check_lookups(lookup_files)
+    for flow in paths:
+        lines = scan_fact_csv(spark, paths[flow], flow, encoding)
+        refresh_facts(spark, flow, lines, landed[flow], warehouse, closed_years, open_years, False)
+    return refresh_lookups(spark, lookup_files, warehouse)
+
+
+def warehouse_contents(spark: SparkSession, warehouse: Warehouse) -> DataFrame:
+    """Rows, characters of text and FOB value of every table, facts by year, to compare two loads."""
+
+    def measured(table: DataFrame, name: str, year: Column, fob: Column) -> DataFrame:
+        texts = [F.coalesce(F.length(c), F.lit(0)) for c, kind in table.dtypes if kind == "string"]
+        sized = table.select(year.cast("smallint").alias("co_ano"), sum(texts).alias("chars"), fob.alias("fob"))
+        return sized.groupBy("co_ano").agg(
+            F.count("*").alias("row_count"), F.sum("chars").alias("text_chars"), F.sum("fob").cast("decimal(28,4)").alias("fob")
+        ).select(F.lit(name).alias("table_name"), "*")
+
+    none = F.lit(None)
+    found = [
+        measured(read_fact_table(spark, warehouse.fact_path(flow), flow), name, F.col("co_ano"), F.col("vl_fob"))
+        for flow, name in FACT_TABLES.items()
+    ]
+    found += [measured(spark.read.parquet(warehouse.path(name)), name, none, none.cast("decimal(18,4)")) for name in LOOKUPS]
+    return reduce(DataFrame.union, found)

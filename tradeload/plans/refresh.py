@@ -26,7 +26,9 @@ from tradeload.plans.warehouse import (
     create_fact_table,
     read_fact_table,
     read_marker,
+    read_quarantine,
     replace_marker,
+    replace_quarantine,
     replace_table,
     replace_year_partitions,
     replace_years,
@@ -117,17 +119,13 @@ def quarantine_refused(spark: SparkSession, lines: dict[str, DataFrame], warehou
     listed = []
     for flow, raw in lines.items():
         path = warehouse.quarantine_path(flow)
-        replace_table(quarantine_lines(raw, flow), path)
-        listed.append(spark.read.parquet(path).select("src_file", "line_no", "bad_column"))
+        replace_quarantine(quarantine_lines(raw, flow), path)
+        listed.append(read_quarantine(spark, path, flow).select("src_file", "line_no", "bad_column"))
     return reduce(DataFrame.union, listed)
 
 
-def refresh_lookups(spark: SparkSession, landed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Replace the nine lookup tables with the listed columns of their landed files.
-
-    Fails before writing anything when a file is missing or lacks a listed
-    column.  Returns ``table_name, row_count``.
-    """
+def check_lookups(landed: DataFrame) -> None:
+    """Refuse unless all nine lookup files landed with their listed columns."""
     problems = [
         (r["file_name"], r["missing"], r["landed"])
         for r in missing_lookup_columns(landed).collect()
@@ -135,6 +133,15 @@ def refresh_lookups(spark: SparkSession, landed: DataFrame, warehouse: Warehouse
     ]
     if problems:
         raise LoadRefused(f"lookup files not loadable: {problems}")
+
+
+def refresh_lookups(spark: SparkSession, landed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Replace the nine lookup tables with the listed columns of their landed files.
+
+    Fails before writing anything when a file is missing or lacks a listed
+    column.  Returns ``table_name, row_count``.
+    """
+    check_lookups(landed)
     files = [file_name for file_name, _ in LOOKUPS.values()]
     # Split every body once; each table then picks its columns from the records.
     records = materialize(parse_bodies(landed.where(F.col("file_name").isin(files))))

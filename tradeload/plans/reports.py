@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tradeload.config import configure
 from tradeload.functions.codes import numeric_code
 from tradeload.operators import dimensions as dims
-from tradeload.operators import complexity, estimates, models, quality, reconcile, stamps, trade
+from tradeload.operators import complexity, estimates, models, quality, reconcile, revisions, segments, stamps, trade
 from tradeload.operators.facts import current_facts
 from tradeload.schema import CODE_COLUMNS, EXPORT, FILE_PREFIX, IMPORT
 from tradeload.sources import tables
@@ -104,6 +104,12 @@ def dry_run_refresh_plan(spark: SparkSession, base: str, closed_years=(2022,), o
     )
 
 
+def fact_file_revision_diff(spark: SparkSession, base: str) -> DataFrame:
+    """Which months of each yearly file changed since its previous landing, to choose the months to merge."""
+    earlier = tables.read_table(spark, base, "earlier_lines")
+    return revisions.fact_file_revision_diff(*_lines(spark, base), earlier)
+
+
 def reconcile_counts_all_years(spark: SparkSession, base: str) -> DataFrame:
     """Source and stored row counts for every year either side knows, per flow."""
     ex, im = _lines(spark, base)
@@ -448,6 +454,11 @@ def unit_value_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     return models.unit_value_anomaly_scores(_facts(spark, base), _history(spark, base, 2022))
 
 
+def partner_cluster_profiles(spark: SparkSession, base: str) -> DataFrame:
+    """Six segments of partner countries by what they trade, with each segment's size and main chapter."""
+    return segments.partner_cluster_profiles(_facts(spark, base))
+
+
 def partner_clusters(spark: SparkSession, base: str) -> DataFrame:
     """Segments of partners with similar chapter mixes, per flow."""
     return models.partner_clusters(_facts(spark, base))

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 
-from tradeload.schema import EXPORT, IMPORT, MARKER_SCHEMA, STORED_COLUMNS, stored_schema
+from tradeload.schema import EXPORT, IMPORT, MARKER_SCHEMA, STORED_COLUMNS, raw_line_schema, stored_schema
 
 FACT_TABLES = {EXPORT: "stored_exports", IMPORT: "stored_imports"}
 MARKER_TABLE = "load_markers"
@@ -112,6 +112,28 @@ def replace_table(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def replace_quarantine(df: DataFrame, path: str) -> None:
+    """Replace a whole quarantine table, which keeps the lines of each file in a partition."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("src_file").parquet(path)
+
+
+def read_quarantine(spark: SparkSession, path: str, flow: str) -> DataFrame:
+    """A quarantine table: the raw lines of the flow's files with ``bad_column``."""
+    schema = raw_line_schema(flow).add("bad_column", "string")
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def replace_quarantined_files(spark: SparkSession, df: DataFrame, path: str, flow: str, files: Iterable[str]) -> None:
+    """Replace the quarantined lines of ``files`` by those in ``df``; other files keep theirs."""
+    schema = raw_line_schema(flow).add("bad_column", "string")
+    df.select(*schema.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "src_file"
+    ).parquet(path)
+    filled = {r[0] for r in df.select("src_file").distinct().collect()}
+    for name in sorted(set(files) - filled):
+        spark.createDataFrame([], schema).drop("src_file").write.mode("overwrite").parquet(f"{path}/src_file={name}")
+
+
 def read_marker(spark: SparkSession, path: str) -> DataFrame | None:
     if not table_exists(spark, path):
         return None
