@@ -196,8 +196,20 @@ def _unconnected_pairs(members: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())])))
 
 
-def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
-    """Links between different sets that connect all that is similar."""
+def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
+    """``roots`` after more ``a, b`` links between its components or classes outside them.
+
+    Only the roots that the new links touch are searched, not all links again.
+    """
+    for side in ("a", "b"):
+        links = links.join(roots.toDF(side, "root"), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
+    joined = connected(links.select("a", "b").distinct())
+    moved = roots.join(joined.toDF("root", "next"), "root", "left").select("class", F.coalesce("next", "root").alias("root"))
+    return moved.union(joined.join(roots, "class", "left_anti").select("class", "root"))
+
+
+def _roots(documents: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, root`` of every set that is similar to another one."""
     levels = _branches(classes)
     nodes = levels[0]
     for level in levels[1:]:
@@ -228,7 +240,7 @@ def _links(documents: DataFrame, classes: DataFrame) -> DataFrame:
     pair = "array<struct<a: binary, b: binary>>"
     rest = mixed.select(F.explode(F.arrow_udf(_unconnected_pairs, pair)("members")).alias("pair")).select("pair.*")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return links.union(_confirmed(rest, classes, sets))
+    return _joined_roots(roots, _confirmed(rest, classes, sets))
 
 
 def _components(documents: DataFrame) -> DataFrame:
@@ -241,7 +253,7 @@ def _components(documents: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    roots = connected(_links(documents, classes))
+    roots = stored(_roots(documents, classes), "roots")
     found = sketched.select("doc_id", "n_shingles", "class").join(roots, "class", "left")
     return found.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")))
 
