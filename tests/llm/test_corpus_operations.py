@@ -114,6 +114,26 @@ def test_large_group_of_near_copies_is_connected(spark):
     assert found.where("component_id <> 0").count() == 0
 
 
+@pytest.mark.parametrize("block", [256, 16])
+def test_members_of_large_nodes_far_from_the_centre_are_connected(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "LEVELS", 1)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    base, rows = words_from(5, 300), []
+
+    def changed(text, places, word):
+        return [word if i in places else w for i, w in enumerate(text)]
+
+    for i in range(200):
+        rows.append((i, " ".join(changed(base, {i}, "new")), "en", "a", 1))
+    # Each of these is similar to one member of the group, and that one to the centre.
+    for i in range(12):
+        near = changed(base, {10 + i, 60 + i, 110 + i}, f"near{i}")
+        far = changed(near, {160 + i, 185 + i, 210 + i, 235 + i}, f"far{i}")
+        rows += [(200 + 2 * i, " ".join(near), "en", "a", 1), (201 + 2 * i, " ".join(far), "en", "a", 1)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, DOCUMENTS))
+    assert found.where("component_id <> 0").count() == 0
+
+
 def test_benchmark_passages_match_brute_force(spark, odd_documents):
     item = words_from(1, 400)[50:75]
     items = [(1, " ".join(item)), (2, "One, TWO"), (3, None), (4, "..."), (5, " ".join(item[5:20])), (6, "x y z x")]

@@ -8,8 +8,9 @@ similarity.  Large nodes branch again; small ones are compared exhaustively.
 Copies are merged before the search.  In groups of thousands of near copies no
 node gets small soon, and comparing all pairs would be quadratic.  There every
 member is first compared with the node's most central text; afterwards only
-pairs that aren't connected yet are compared.  All links are confirmed on the
-full shingle sets.
+pairs that aren't connected yet are compared.  Nodes that are still large after
+the last level compare the members outside their largest component with all
+members, in blocks.  All links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ SHINGLE = 5
 SIMILAR_PERCENT = 85
 TREES, LEVELS = 8, 8
 LEAF = 64
+BLOCK = 256
 TOKENS = TREES * LEVELS
 # Of 64 tokens, texts of similarity 0.85 agree in 54 on average, and in fewer than 43 once in 2,000 times.
 LEAST_AGREEING = 43
@@ -108,14 +110,16 @@ def _full_sets(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.binary())
 
 
+def _alike(a: np.ndarray, b: np.ndarray) -> bool:
+    both = np.concatenate([a, b])
+    both.sort(kind="stable")
+    shared = int((both[1:] == both[:-1]).sum())
+    return 100 * shared >= SIMILAR_PERCENT * (len(both) - shared)
+
+
 def _similar(first: pa.Array, second: pa.Array) -> pa.Array:
-    found = []
-    for a, b in zip(first, second, strict=True):
-        a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-        both = np.concatenate([a, b])
-        both.sort(kind="stable")
-        shared = int((both[1:] == both[:-1]).sum())
-        found.append(100 * shared >= SIMILAR_PERCENT * (len(both) - shared))
+    pairs = zip(first, second, strict=True)
+    found = [_alike(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in pairs]
     return pa.array(found, pa.bool_())
 
 
@@ -196,6 +200,79 @@ def _unconnected_pairs(members: pa.Array) -> pa.Array:
     return pa.array(found, pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())])))
 
 
+def _block_links(table: pa.Table) -> pa.Table:
+    """Links between a block's outsiders and its members; none between texts that others connect already."""
+    outside = table["outside"].to_numpy()
+    classes, roots = table["class"].to_pylist(), table["root"].to_pylist()
+    tokens, sets = _token_matrix(table["tokens"].to_pylist()), table["set"].combine_chunks()
+    left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+    agreeing = np.stack([(tokens[right] == tokens[i]).sum(axis=1) for i in left]) if len(left) else np.zeros((0, 0))
+    firsts, seconds = np.nonzero(agreeing >= LEAST_AGREEING)
+    order = np.argsort(-agreeing[firsts, seconds], kind="stable")
+    parents, links = {}, []
+
+    def top(root: bytes) -> bytes:
+        while root in parents:
+            root = parents[root]
+        return root
+
+    for i, j in zip(left[firsts[order]].tolist(), right[seconds[order]].tolist(), strict=True):
+        a, b = top(roots[i]), top(roots[j])
+        if a != b and _alike(*(np.frombuffer(sets[k].as_buffer(), np.uint64) for k in (i, j))):
+            parents[a] = b
+            links.append({"a": classes[i], "b": classes[j]})
+    return pa.Table.from_pylist(links, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
+
+
+def _split_members(nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The members of nodes with several components: ``path, class, root, outside, size, outsiders``.
+
+    ``outside`` marks the members that aren't in the node's largest component.
+    """
+    members = nodes.select("path", "class").join(roots, "class", "left").withColumn("root", F.coalesce("root", "class"))
+    counts = members.groupBy("path", "root").agg(F.count("*").alias("n"))
+    main = counts.groupBy("path").agg(F.max(F.struct("n", "root")).alias("main"), F.sum("n").alias("size"))
+    main = main.select("path", F.col("main.root").alias("main"), "size", (F.col("size") - F.col("main.n")).alias("outsiders"))
+    members = members.join(main.where("outsiders > 0"), "path")
+    return stored(members.withColumn("outside", F.col("root") != F.col("main")).drop("main"), "members")
+
+
+def _join_large_nodes(nodes: DataFrame, roots: DataFrame, central: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+    """``roots`` after all links within ``nodes``, however large these are.
+
+    While many members lie outside their node's largest component, they are
+    compared with the most central one of them.  Those left over are compared
+    with all members.
+    """
+    members, before = _split_members(nodes, roots), None
+    while True:
+        many = members.where(F.col("outside") & (F.col("outsiders") > BLOCK))
+        n = many.count()
+        if not n or (before and 2 * n > before):
+            break
+        hubs = many.join(central, "class").groupBy("path").agg(F.max(F.struct("central", "class", "root")).alias("hub"))
+        stars = many.join(hubs, "path").where("root <> hub.root").select(F.col("class").alias("a"), F.col("hub.class").alias("b"))
+        roots = _joined_roots(roots, _confirmed(stars.distinct(), classes, sets))
+        members, before = _split_members(nodes, roots), n
+    if members.isEmpty():
+        return roots
+
+    def dealt(outside: bool) -> DataFrame:
+        """Rows of one side, each in its own block and beside all blocks of the other side."""
+        own, other = ("outsiders", "size") if outside else ("size", "outsiders")
+        number = {c: F.ceil(F.col(c) / BLOCK) for c in (own, other)}
+        rows = members.where("outside") if outside else members
+        return rows.select(
+            "path", "class", "root", F.lit(outside).alias("outside"),
+            F.pmod(F.xxhash64("class"), number[own]).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), number[other] - 1)).alias(other),
+        ).select("path", "size", "outsiders", "class", "root", "outside")
+
+    rows = dealt(True).union(dealt(False)).join(classes.select("class", "tokens"), "class").join(sets, "class")
+    links = rows.groupBy("path", "size", "outsiders").applyInArrow(_block_links, "a binary, b binary")
+    return _joined_roots(roots, stored(links.distinct(), "links"))
+
+
 def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     """``roots`` after more ``a, b`` links between its components or classes outside them.
 
@@ -240,7 +317,8 @@ def _roots(documents: DataFrame, classes: DataFrame) -> DataFrame:
     pair = "array<struct<a: binary, b: binary>>"
     rest = mixed.select(F.explode(F.arrow_udf(_unconnected_pairs, pair)("members")).alias("pair")).select("pair.*")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    return _joined_roots(roots, _confirmed(rest, classes, sets))
+    roots = _joined_roots(roots, _confirmed(rest, classes, sets))
+    return _join_large_nodes(levels[-1].where(F.col("size") > LEAF), roots, central, classes, sets)
 
 
 def _components(documents: DataFrame) -> DataFrame:
