@@ -19,8 +19,8 @@ def keep_good_quality(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def keep_one_of_each(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return near_duplicates.drop_near_duplicates(documents)
+    """Keep one document of each group of near duplicates, which share at least 80% of their passages."""
+    return near_duplicates.drop_near_duplicates(documents, percent=80)
 
 
 def remove_benchmark(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:

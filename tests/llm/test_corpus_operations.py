@@ -14,6 +14,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tests.conftest import data_dir
 from tradeload.llm import (
     chat,
@@ -114,6 +115,14 @@ def test_large_group_of_near_copies_is_connected(spark):
     assert found.where("component_id <> 0").count() == 0
 
 
+def test_pipeline_drops_near_copies_from_a_similarity_of_80_percent(spark):
+    base = words_from(6, 304)
+    near = [f"new{i}" if i in (20, 80, 140, 200, 260, 290) else w for i, w in enumerate(base)]  # 270 of 330 shingles shared
+    documents = spark.createDataFrame([(1, " ".join(base), "en", "a", 1), (2, " ".join(near), "en", "a", 1)], DOCUMENTS)
+    assert near_duplicates.near_duplicates(documents).where("kept").count() == 2
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, documents, "").collect()] == [1]
+
+
 @pytest.mark.parametrize("block", [256, 16])
 def test_members_of_large_nodes_far_from_the_centre_are_connected(spark, monkeypatch, block):
     monkeypatch.setattr(near_duplicates, "LEVELS", 1)

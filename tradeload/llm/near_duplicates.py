@@ -15,7 +15,9 @@ members, in blocks.  All links are confirmed on the full shingle sets.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,10 @@ from tradeload.llm.tables import small_batches, stored
 from tradeload.llm.words import SPACED, Block, blocks, mix
 
 SHINGLE = 5
-SIMILAR_PERCENT = 85
 TREES, LEVELS = 8, 8
 LEAF = 64
 BLOCK = 256
 TOKENS = TREES * LEVELS
-# Of 64 tokens, texts of similarity 0.85 agree in 54 on average, and in fewer than 43 once in 2,000 times.
-LEAST_AGREEING = 43
 
 _rng = np.random.default_rng(85)
 _PLACES = _rng.integers(1, 2**63, SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,26 +109,78 @@ def _full_sets(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.binary())
 
 
-def _alike(a: np.ndarray, b: np.ndarray) -> bool:
-    both = np.concatenate([a, b])
-    both.sort(kind="stable")
-    shared = int((both[1:] == both[:-1]).sum())
-    return 100 * shared >= SIMILAR_PERCENT * (len(both) - shared)
-
-
-def _similar(first: pa.Array, second: pa.Array) -> pa.Array:
-    pairs = zip(first, second, strict=True)
-    found = [_alike(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in pairs]
-    return pa.array(found, pa.bool_())
-
-
 def _token_matrix(tokens: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(tokens), np.uint32).reshape(-1, TOKENS)
 
 
-def _agreeing(first: pa.Array, second: pa.Array) -> pa.Array:
-    same = _token_matrix(first.to_pylist()) == _token_matrix(second.to_pylist())
-    return pa.array(same.sum(axis=1) >= LEAST_AGREEING, pa.bool_())
+@dataclass(frozen=True)
+class Similarity:
+    """Sets are similar if they share at least ``percent`` of their union."""
+
+    percent: int
+
+    @cached_property
+    def least_agreeing(self) -> int:
+        """Similar texts agree in fewer of their minwise tokens at most once in 10,000 times."""
+        share, missed = self.percent / 100, 0.0
+        for n in range(TOKENS):
+            missed += comb(TOKENS, n) * share**n * (1 - share) ** (TOKENS - n)
+            if missed > 1e-4:
+                return n
+        return TOKENS
+
+    def alike(self, a: np.ndarray, b: np.ndarray) -> bool:
+        both = np.concatenate([a, b])
+        both.sort(kind="stable")
+        shared = int((both[1:] == both[:-1]).sum())
+        return 100 * shared >= self.percent * (len(both) - shared)
+
+    def similar(self, first: pa.Array, second: pa.Array) -> pa.Array:
+        pairs = zip(first, second, strict=True)
+        found = [self.alike(*(np.frombuffer(s.as_buffer(), np.uint64) for s in pair)) for pair in pairs]
+        return pa.array(found, pa.bool_())
+
+    def agreeing(self, first: pa.Array, second: pa.Array) -> pa.Array:
+        same = _token_matrix(first.to_pylist()) == _token_matrix(second.to_pylist())
+        return pa.array(same.sum(axis=1) >= self.least_agreeing, pa.bool_())
+
+    def unconnected_pairs(self, members: pa.Array) -> pa.Array:
+        """Pairs of a small node's texts that agree enough and lie in different components."""
+        found = []
+        for node in members.to_pylist():
+            tokens = _token_matrix([m["tokens"] for m in node])
+            agree = (tokens[:, None, :] == tokens[None, :, :]).sum(axis=2) >= self.least_agreeing
+            found.append(
+                [
+                    {"a": node[i]["class"], "b": node[j]["class"]}
+                    for i, j in zip(*np.nonzero(np.triu(agree, 1)), strict=True)
+                    if node[i]["root"] != node[j]["root"]
+                ]
+            )
+        return pa.array(found, pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())])))
+
+    def block_links(self, table: pa.Table) -> pa.Table:
+        """Links between a block's outsiders and its members; none between texts that others connect already."""
+        outside = table["outside"].to_numpy()
+        classes, roots = table["class"].to_pylist(), table["root"].to_pylist()
+        tokens, sets = _token_matrix(table["tokens"].to_pylist()), table["set"].combine_chunks()
+        left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
+        agreeing = np.stack([(tokens[right] == tokens[i]).sum(axis=1) for i in left]) if len(left) else np.zeros((0, 0))
+        firsts, seconds = np.nonzero(agreeing >= self.least_agreeing)
+        order = np.argsort(-agreeing[firsts, seconds], kind="stable")
+        parents, links = {}, []
+
+        def top(root: bytes) -> bytes:
+            while root in parents:
+                root = parents[root]
+            return root
+
+        for i, j in zip(left[firsts[order]].tolist(), right[seconds[order]].tolist(), strict=True):
+            a, b = top(roots[i]), top(roots[j])
+            if a != b and self.alike(*(np.frombuffer(sets[k].as_buffer(), np.uint64) for k in (i, j))):
+                parents[a] = b
+                links.append({"a": classes[i], "b": classes[j]})
+        return pa.Table.from_pylist(links, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
 
 
 def _branches(classes: DataFrame) -> list[DataFrame]:
@@ -173,55 +224,15 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar, looked at in full where their tokens agree enough."""
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("tokens").alias(f"{side}_tokens")), side)
-    pairs = stored(pairs.where(F.arrow_udf(_agreeing, "boolean")("a_tokens", "b_tokens")).select("a", "b"), "pairs")
+    pairs = stored(pairs.where(F.arrow_udf(similarity.agreeing, "boolean")("a_tokens", "b_tokens")).select("a", "b"), "pairs")
     compared = pairs
     for side in ("a", "b"):
         compared = compared.join(sets.toDF(side, f"{side}_set"), side)
-    return stored(compared.where(F.arrow_udf(_similar, "boolean")("a_set", "b_set")).select("a", "b"), "links")
-
-
-def _unconnected_pairs(members: pa.Array) -> pa.Array:
-    """Pairs of a small node's texts that agree enough and lie in different components."""
-    found = []
-    for node in members.to_pylist():
-        tokens = _token_matrix([m["tokens"] for m in node])
-        agree = (tokens[:, None, :] == tokens[None, :, :]).sum(axis=2) >= LEAST_AGREEING
-        found.append(
-            [
-                {"a": node[i]["class"], "b": node[j]["class"]}
-                for i, j in zip(*np.nonzero(np.triu(agree, 1)), strict=True)
-                if node[i]["root"] != node[j]["root"]
-            ]
-        )
-    return pa.array(found, pa.list_(pa.struct([("a", pa.binary()), ("b", pa.binary())])))
-
-
-def _block_links(table: pa.Table) -> pa.Table:
-    """Links between a block's outsiders and its members; none between texts that others connect already."""
-    outside = table["outside"].to_numpy()
-    classes, roots = table["class"].to_pylist(), table["root"].to_pylist()
-    tokens, sets = _token_matrix(table["tokens"].to_pylist()), table["set"].combine_chunks()
-    left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
-    agreeing = np.stack([(tokens[right] == tokens[i]).sum(axis=1) for i in left]) if len(left) else np.zeros((0, 0))
-    firsts, seconds = np.nonzero(agreeing >= LEAST_AGREEING)
-    order = np.argsort(-agreeing[firsts, seconds], kind="stable")
-    parents, links = {}, []
-
-    def top(root: bytes) -> bytes:
-        while root in parents:
-            root = parents[root]
-        return root
-
-    for i, j in zip(left[firsts[order]].tolist(), right[seconds[order]].tolist(), strict=True):
-        a, b = top(roots[i]), top(roots[j])
-        if a != b and _alike(*(np.frombuffer(sets[k].as_buffer(), np.uint64) for k in (i, j))):
-            parents[a] = b
-            links.append({"a": classes[i], "b": classes[j]})
-    return pa.Table.from_pylist(links, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
+    return stored(compared.where(F.arrow_udf(similarity.similar, "boolean")("a_set", "b_set")).select("a", "b"), "links")
 
 
 def _split_members(nodes: DataFrame, roots: DataFrame) -> DataFrame:
@@ -237,7 +248,9 @@ def _split_members(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return stored(members.withColumn("outside", F.col("root") != F.col("main")).drop("main"), "members")
 
 
-def _join_large_nodes(nodes: DataFrame, roots: DataFrame, central: DataFrame, classes: DataFrame, sets: DataFrame) -> DataFrame:
+def _join_large_nodes(
+    nodes: DataFrame, roots: DataFrame, central: DataFrame, classes: DataFrame, sets: DataFrame, similarity: Similarity
+) -> DataFrame:
     """``roots`` after all links within ``nodes``, however large these are.
 
     While many members lie outside their node's largest component, they are
@@ -252,7 +265,7 @@ def _join_large_nodes(nodes: DataFrame, roots: DataFrame, central: DataFrame, cl
             break
         hubs = many.join(central, "class").groupBy("path").agg(F.max(F.struct("central", "class", "root")).alias("hub"))
         stars = many.join(hubs, "path").where("root <> hub.root").select(F.col("class").alias("a"), F.col("hub.class").alias("b"))
-        roots = _joined_roots(roots, _confirmed(stars.distinct(), classes, sets))
+        roots = _joined_roots(roots, _confirmed(stars.distinct(), classes, sets, similarity))
         members, before = _split_members(nodes, roots), n
     if members.isEmpty():
         return roots
@@ -269,7 +282,7 @@ def _join_large_nodes(nodes: DataFrame, roots: DataFrame, central: DataFrame, cl
         ).select("path", "size", "outsiders", "class", "root", "outside")
 
     rows = dealt(True).union(dealt(False)).join(classes.select("class", "tokens"), "class").join(sets, "class")
-    links = rows.groupBy("path", "size", "outsiders").applyInArrow(_block_links, "a binary, b binary")
+    links = rows.groupBy("path", "size", "outsiders").applyInArrow(lambda table: similarity.block_links(table), "a binary, b binary")
     return _joined_roots(roots, stored(links.distinct(), "links"))
 
 
@@ -285,7 +298,7 @@ def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     return moved.union(joined.join(roots, "class", "left_anti").select("class", "root"))
 
 
-def _roots(documents: DataFrame, classes: DataFrame) -> DataFrame:
+def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
     """``class, root`` of every set that is similar to another one."""
     levels = _branches(classes)
     nodes = levels[0]
@@ -303,7 +316,7 @@ def _roots(documents: DataFrame, classes: DataFrame) -> DataFrame:
     ranked = nodes.join(central, "class")
     hubs = ranked.groupBy("path").agg(F.max(F.struct("central", "class"))["class"].alias("b"))
     stars = nodes.select("path", F.col("class").alias("a")).join(hubs, "path").where("a <> b").select("a", "b").distinct()
-    links = _confirmed(stars, classes, sets)
+    links = _confirmed(stars, classes, sets, similarity)
 
     roots = connected(links)
     leaves = nodes.where(F.col("size") <= LEAF).select("path", "class")
@@ -315,13 +328,13 @@ def _roots(documents: DataFrame, classes: DataFrame) -> DataFrame:
         F.max("root").alias("high"),
     ).where("low <> high")
     pair = "array<struct<a: binary, b: binary>>"
-    rest = mixed.select(F.explode(F.arrow_udf(_unconnected_pairs, pair)("members")).alias("pair")).select("pair.*")
+    rest = mixed.select(F.explode(F.arrow_udf(similarity.unconnected_pairs, pair)("members")).alias("pair")).select("pair.*")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    roots = _joined_roots(roots, _confirmed(rest, classes, sets))
-    return _join_large_nodes(levels[-1].where(F.col("size") > LEAF), roots, central, classes, sets)
+    roots = _joined_roots(roots, _confirmed(rest, classes, sets, similarity))
+    return _join_large_nodes(levels[-1].where(F.col("size") > LEAF), roots, central, classes, sets, similarity)
 
 
-def _components(documents: DataFrame) -> DataFrame:
+def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, n_shingles, class, root`` of every document; texts without words have no root."""
     sketched = small_batches(documents).select("doc_id", F.arrow_udf(_sketch, SKETCH)("text").alias("sketch"))
     sketched = stored(sketched.select("doc_id", "sketch.*"), "sketches")
@@ -331,23 +344,23 @@ def _components(documents: DataFrame) -> DataFrame:
         ),
         "classes",
     )
-    roots = stored(_roots(documents, classes), "roots")
+    roots = stored(_roots(documents, classes, similarity), "roots")
     found = sketched.select("doc_id", "n_shingles", "class").join(roots, "class", "left")
     return found.withColumn("root", F.when(F.col("n_shingles") > 0, F.coalesce("root", "class")))
 
 
-def near_duplicates(documents: DataFrame) -> DataFrame:
+def near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every document.
 
     ``documents`` has ``doc_id, text``; further columns are ignored.  Words are
     runs of anything but ASCII white space, A-Z read as a-z; a text of fewer
-    than five words is one shingle.  Texts whose sets share 85% of their union
-    are linked; ``component_id`` is the least id reachable over links, and
+    than five words is one shingle.  Texts whose sets share ``percent`` of their
+    union are linked; ``component_id`` is the least id reachable over links, and
     ``kept`` marks the document that has it.  Null and empty texts are linked
     with nothing.  Repeated rows share a component; where even their ids are
     equal, all of them are marked as kept.
     """
-    found = _components(documents)
+    found = _components(documents, Similarity(percent))
     first = found.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
     alone = F.col("root").isNull()
     return found.join(first, "root", "left").select(
@@ -358,13 +371,14 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     )
 
 
-def drop_near_duplicates(documents: DataFrame) -> DataFrame:
+def drop_near_duplicates(documents: DataFrame, percent: int = 85) -> DataFrame:
     """``documents`` with one row of each group of near duplicates, the one with the least id.
 
+    Texts are near duplicates from a similarity of ``percent`` on.
     Texts without words all stay, but rows that repeat id and text stay once.
     All columns are kept as they were.
     """
-    found = _components(documents)
+    found = _components(documents, Similarity(percent))
     alone = found.where("root is null").select("doc_id", "class")
     first = found.where("root is not null").groupBy("root").agg(F.min(F.struct("doc_id", "class")).alias("first"))
     chosen = first.select("first.*").union(alone).distinct().toDF("_id", "_class")
