@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import re
+import textwrap
 import zlib
 from collections import Counter
 
@@ -263,6 +264,22 @@ def test_licence_spelling_case_and_copyright_lines_do_not_matter(spark):
     assert {(r.doc_id, r.licence, *r.licences) for r in found.collect()} == {(1, "MIT", "MIT"), (2, None, "MIT"), (3, None), (4, None)}
 
 
+@pytest.mark.parametrize("holder", ["Copyright (c) Jane Doe", "Copyright The Example Authors\nAll rights reserved.", "© Jane Doe"])
+def test_entire_licence_texts_are_found_however_wrapped(spark, holder):
+    """The copyright holders are made up for the test."""
+    names = ["MIT", "BSD-2-Clause", "BSD-3-Clause", "ISC", "Apache-2.0", "MPL-2.0", "GPL-3.0", "LGPL-2.1"]
+    texts = {}
+    for row in licences.known_licences(spark).collect():
+        texts.setdefault(row.licence, row.text)
+    rows = [(name, f"{holder}\n\n{texts[name]}") for name in names]
+    for width in (50, 72):
+        for name in names[:6]:
+            wrapped = "\n\n".join(textwrap.fill(p, width) for p in re.split(r"\n\s*\n", texts[name]))
+            rows.append((name, f"{holder}\n\n{wrapped}"))
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id string, text string"), licences.known_licences(spark))
+    assert [(r.doc_id, r.licences) for r in found.collect() if r.doc_id not in r.licences or not r.whole_text] == []
+
+
 def test_url_rules_and_trees(spark):
     labelled = [(f"http://{'win-cash' if i % 4 == 0 else 'site'}{i}.example.com/a/{i}", int(i % 4 == 0)) for i in range(400)]
     pages = [

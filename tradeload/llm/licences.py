@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,33 +22,35 @@ EQUIVALENT_SPELLINGS = (
     ("https", "http"),
 )
 
-# Short licence texts and the notices that stand for a licence in published works.
-KNOWN_LICENCES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    (
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
-        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
-        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE '
-        "INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR "
-        "ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF "
-        "USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF "
-        "OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE.",
-    ),
+# Licence texts, with the titles and appendices that copies have or leave out, and the notices that stand for a licence.
+KNOWN_LICENCES = Path(__file__).with_name("licence_texts.json")
+
+# Lines that name who holds the copyright, in lower case; wrapped sentences can start with the same word.
+_NO_HOLDER = (
+    "holders?|owners?|ownership|notices?|statements?|disclaimers?|laws?|treaty|treaties|doctrines?|interests?|licen[cs]es?|"
+    "permissions?|protection|infringement|resulting|and|or|on|of|in|is|are|if|to|the (?:software|library|program|work)"
+)
+COPYRIGHT_LINE = (
+    r"(?m)^[^\w\n]*(?:(?:copyright|\(c\)|©)[^\n]*\d{4}|copyright[ \t]*(?:\(c\)|[©<\[{])|©"
+    rf"|copyright[ \t]+(?!(?:{_NO_HOLDER})\b)[\p{{L}}\p{{N}}]|all rights reserved[^\w\n]*$)[^\n]*$"
 )
 
 
 def known_licences(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(list(KNOWN_LICENCES), "licence string, text string")
+    """``licence, text`` of the common licences, a row for each form in which a text is copied."""
+    rows = [
+        (entry["licence"], "\n\n".join(part for part in (title, entry["text"], appendix) if part))
+        for entry in json.loads(KNOWN_LICENCES.read_text(encoding="utf-8"))
+        for title in ("", *entry.get("titles", ()))
+        for appendix in sorted({"", entry.get("appendix", "")})
+    ]
+    return spark.createDataFrame(rows, "licence string, text string")
 
 
 def canonical(text: Column) -> Column:
     """Lower case, copyright lines dropped, punctuation as spaces, one spelling per word."""
     text = F.lower(F.coalesce(text, F.lit("")))
-    text = F.regexp_replace(text, r"(?m)^\W*(copyright|\(c\)|©)\s*(\(c\)|©)?[^\n]*\d{4}[^\n]*$", " ")
+    text = F.regexp_replace(text, COPYRIGHT_LINE, " ")
     text = F.btrim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))
     for spelling, form in sorted(EQUIVALENT_SPELLINGS, key=lambda pair: -len(pair[0])):
         text = F.regexp_replace(text, rf"\b{spelling}\b", form)
