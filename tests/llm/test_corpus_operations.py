@@ -221,6 +221,7 @@ def test_language_model_matches_brute_force(odd_documents):
     training = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 10]
     words = Counter(w for t in training for w in t)
     pairs = Counter(p for t in training for p in zip(["\n", *t], t, strict=False))
+    triples = Counter(p for t in training for p in zip(["\n", *t], t, t[1:], strict=False))
     contexts = Counter(w for _, w in pairs)
 
     def discounts(counts):
@@ -230,6 +231,9 @@ def test_language_model_matches_brute_force(odd_documents):
     high, low, mass = discounts(pairs.values()), discounts(contexts.values()), Counter()
     for (a, _), n in pairs.items():
         mass[a] += high[min(n, 3)]
+    top, pair_mass = discounts(triples.values()), Counter()
+    for (a, b, _), n in triples.items():
+        pair_mass[a, b] += top[min(n, 3)]
     spare = sum(low[min(n, 3)] for n in contexts.values()) / len(pairs) / (len(words) + 1)
 
     def probability(a, b):
@@ -237,10 +241,15 @@ def test_language_model_matches_brute_force(odd_documents):
         n = pairs[a, b]
         return (max(n - high[min(n, 3)], 0) + mass[a] * usual) / words[a] if words[a] else usual
 
+    def after_two(a, b, c):
+        n, total = triples[a, b, c], pairs[a, b]
+        return (n - top[min(n, 3)] * (n > 0) + pair_mass[a, b] * probability(b, c)) / total if total else probability(b, c)
+
     for row in language_model.score_documents(odd_documents.where("doc_id <> 3")).collect():
         text = texts[row.doc_id]
         assert (row.n_tokens, row.n_known) == (len(text), sum(words[w] > 0 for w in text))
-        expected = sum(math.log10(probability(a, b)) for a, b in zip(["\n", *text], text, strict=False))
+        expected = math.log10(probability("\n", text[0]))
+        expected += sum(math.log10(after_two(*t)) for t in zip(["\n", *text], text, text[1:], strict=False))
         assert row.score == pytest.approx(expected, rel=1e-4)
 
 

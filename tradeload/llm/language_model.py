@@ -1,4 +1,4 @@
-"""Interpolated modified Kneser-Ney bigram model, counted in Spark.
+"""Trigram model over an interpolated modified Kneser-Ney bigram model, counted in Spark.
 
 Counts live in the shared folder as sorted arrays of hashes, cut into shards of
 bounded size.  Workers memory-map the arrays to score texts, so the model may
@@ -6,7 +6,9 @@ be larger than a worker's memory.
 
 Word ids are positions in the sorted vocabulary (32 bits: a vocabulary of more
 than 4.2 billion words raises an error).  A pair of ids, scrambled by an odd
-factor, is the key of a bigram; the factor's inverse gives the ids back.
+factor, is the key of a bigram; the factor's inverse gives the ids back.  The
+trigrams that start with the bigrams of one shard make up a shard of their own;
+their keys are the bigram's place in its shard and the last word's id.
 """
 
 from __future__ import annotations
@@ -194,6 +196,89 @@ class Discounts:
         return np.array(self.values)[np.minimum(counts, 3).astype(np.int64)]
 
 
+def _continued(hashes: np.ndarray) -> np.ndarray:
+    """Positions of the tokens with a word before them in their text."""
+    return np.flatnonzero(hashes[:-1] != END) + 1
+
+
+def _by_shard(at: np.ndarray, pairs: SortedShards) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each shard of pairs: which of the positions ``at`` lie in it, and their places there."""
+    order = np.argsort(at, kind="stable")
+    cuts = np.searchsorted(at[order], pairs.first)
+    for i in np.flatnonzero(np.diff(cuts)).tolist():
+        own = order[cuts[i] : cuts[i + 1]]
+        yield i, own, (at[own] - pairs.first[i]).astype(np.uint64)
+
+
+@dataclass(frozen=True)
+class Triples:
+    """Counts of words after each pair of words."""
+
+    folder: str
+    shards: dict[int, tuple[str, str, str]]  # by shard of pairs: keys, counts, discounted mass by pair
+    discounts: Discounts
+
+    def score(self, pairs: SortedShards, at: np.ndarray, totals: np.ndarray, ids: np.ndarray, usual: np.ndarray) -> np.ndarray:
+        """Probability of the words ``ids`` (-1: unknown) after the pairs ``at``, ``usual`` being that after one word."""
+        found = usual.copy()
+        for i, own, places in _by_shard(at, pairs):
+            if i not in self.shards:
+                continue
+            keys, counts, mass = (map_array(self.folder, name) for name in self.shards[i])
+            wanted = (places << np.uint64(32)) | np.maximum(ids[own], 0).astype(np.uint64)
+            spot = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+            together = np.where((keys[spot] == wanted) & (ids[own] >= 0), counts[spot], 0).astype(np.int64)
+            found[own] = (together - self.discounts(together) + mass[places.astype(np.int64)] * usual[own]) / totals[own]
+        return found
+
+
+def _count_triples(texts: DataFrame, folder: str, words: SortedShards, pairs: SortedShards) -> Triples:
+    end = int(words.find(np.array([END]), counts=False)[0][0]) if words.names else 0
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, held = {}, 0
+
+        def flush():
+            for shard, found in waiting.items():
+                keys, counts = _summed(np.concatenate(found))
+                for part in _parts(keys, counts, np.array([0, len(keys)])):
+                    yield part.set_column(0, "shard", pa.array([shard], pa.int32()))
+            waiting.clear()
+
+        for batch in batches:
+            for hashes, _ in _tokens(batch.column(0)):
+                (ids,) = _each(hashes, lambda ordered: words.find(ordered, counts=False)[:1])
+                (at,) = _each(_pairs(ids, end), lambda ordered: pairs.find(ordered, counts=False)[:1])
+                later = _continued(hashes)
+                for shard, own, places in _by_shard(at[later - 1], pairs):
+                    waiting.setdefault(shard, []).append((places << np.uint64(32)) | ids[later[own]].astype(np.uint64))
+                held += len(later)
+                if held >= KEYS_PER_PART:
+                    yield from flush()
+                    held = 0
+        yield from flush()
+
+    found = _write_counts(texts.mapInArrow(count, PARTS), folder, "triples")
+    discounts = Discounts.of(np.sum([r["frequencies"] for r in found], axis=0).tolist() if found else [0] * 5)
+    sizes = np.diff(pairs.first).tolist()
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                places = (map_array(folder, row["keys"]) >> np.uint64(32)).astype(np.int64)
+                taken = discounts(map_array(folder, row["counts"]))
+                mass = np.bincount(places, taken, sizes[row["shard"]]).astype(np.float32)
+                names = [row["keys"], row["counts"], write_array(folder, "pair-mass", mass)]
+                columns = [pa.array([row["shard"]], pa.int32()), *(pa.array([name]) for name in names)]
+                yield pa.RecordBatch.from_arrays(columns, ["shard", "keys", "counts", "mass"])
+
+    files = [(r["shard"], r["keys"], r["counts"]) for r in found]
+    files = texts.sparkSession.createDataFrame(files, "shard int, keys string, counts string")
+    files = files.repartitionByRange(max(len(found), 1), "shard")
+    rows = stored(files.mapInArrow(weigh, "shard int, keys string, counts string, mass string"), "pair-mass").collect()
+    return Triples(folder, {r["shard"]: (r["keys"], r["counts"], r["mass"]) for r in rows}, discounts)
+
+
 @dataclass
 class KneserNey:
     """A trained model; ``score`` is a column expression over texts."""
@@ -207,6 +292,7 @@ class KneserNey:
     context_total: int
     spare: float  # mass of the context counts left for the uniform distribution
     tokens: int
+    triples: Triples
 
     def _values(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Discounted mass after each word, and contexts before it, by sorted position; 0 for -1."""
@@ -241,15 +327,20 @@ class KneserNey:
             seen = np.flatnonzero((at >= 0) & (at[before] >= 0))
             together = np.zeros(len(at), np.int64)
             keys = ((at[before[seen]].astype(np.uint64) << np.uint64(32)) | at[seen].astype(np.uint64)) * _SPREAD
-            together[seen] = _each(keys, self.pairs.find)[1]
+            pair_at = np.full(len(at), -1, np.int64)
+            pair_at[seen], together[seen] = _each(keys, self.pairs.find)
             total = np.maximum(counts[before], 1)
             own = (together - self.discounts(together)) / total
             rest = np.where(counts[before] > 0, mass[before] / total, 1.0)
+            chance = own + rest * usual
+            later = _continued(hashes)
+            later = later[pair_at[later - 1] >= 0]
+            chance[later] = self.triples.score(self.pairs, pair_at[later - 1], together[later - 1], at[later], chance[later])
             starts = np.concatenate([[0], ends[:-1] + 1])
             columns[0].append(ends - starts + 1)
             columns[1].append(np.add.reduceat((counts > 0).astype(np.int64), starts))
             columns[2].append(np.add.reduceat(np.log10((counts + 0.1) / scale), starts))
-            columns[3].append(np.add.reduceat(np.log10(own + rest * usual), starts))
+            columns[3].append(np.add.reduceat(np.log10(chance), starts))
         names = ["n_tokens", "n_known", "base_score", "score"]
         kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64()]
         arrays = [pa.array(np.concatenate(c) if c else [], k) for c, k in zip(columns, kinds, strict=True)]
@@ -260,7 +351,7 @@ class KneserNey:
 
 
 def train(documents: DataFrame) -> KneserNey:
-    """Count the words and word pairs of all whole texts and store the model.
+    """Count the words, pairs and triples of words of all whole texts and store the model.
 
     ``documents`` has ``text``; a null text counts as empty, which is an end
     without words.  Without rows, every token is unknown to the model.
@@ -321,9 +412,11 @@ def train(documents: DataFrame) -> KneserNey:
     context_discounts = Discounts.of(context_frequencies)
     total = sum(r["total"] for r in values)
     taken = np.dot(context_discounts(np.arange(1, 6)), context_frequencies)
+    pairs = SortedShards(folder, paired)
     return KneserNey(
-        words, SortedShards(folder, paired), folder, {r["shard"]: (r["keys"], r["counts"]) for r in values},
+        words, pairs, folder, {r["shard"]: (r["keys"], r["counts"]) for r in values},
         discounts, context_discounts, total, float(taken / total) if total else 1.0, tokens,
+        _count_triples(texts, folder, words, pairs),
     )
 
 
@@ -339,7 +432,7 @@ def score_documents(documents: DataFrame) -> DataFrame:
     row gives a row.  Returns ``doc_id, held_out, n_tokens, n_known,
     train_tokens, base_score, score``: tokens are the words and an end;
     ``base_score`` is the log10 probability by smoothed word counts alone,
-    ``score`` that of the bigram model.
+    ``score`` that of the trigram model.
     """
     model = train(documents.where(~held_out(F.col("doc_id"))))
     scored = documents.select(

@@ -72,5 +72,5 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
-    """Log probability of every document under a bigram model of nine tenths of them."""
+    """Log probability of every document under a trigram model of nine tenths of them."""
     return language_model.score_documents(_table(spark, folder, "documents"))
