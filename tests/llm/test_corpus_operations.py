@@ -210,7 +210,7 @@ def test_both_encoders_agree():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    texts = pa.array(["It's <|endoftext|> a b É", None, "", "  12 x,y\n"])
+    texts = pa.array(["It's <|endoftext|> a b É", None, "", "  12 x,y\n", "<|ENDOFTEXT|> a<|EndOfText|> A<|endoftext|>"])
     by_word, whole = (list(kind(tokenizer, 1).encode(texts)) for kind in (token_files.WordEncoder, token_files.TextEncoder))
     assert by_word[0][0].tolist() == whole[0][0].tolist()
     assert by_word[0][1].tolist() == whole[0][1].tolist()

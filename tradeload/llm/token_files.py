@@ -10,6 +10,7 @@ small file per shard tells where each document lies.
 from __future__ import annotations
 
 import os
+import re
 import string
 import uuid
 import zlib
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tradeload.llm.shared_files import file_system
 from tradeload.llm.tables import small_batches
-from tradeload.llm.words import SPACED, blocks
+from tradeload.llm.words import SPACED, Block, blocks
 
 SEQUENCES_PER_BATCH = 256
 FILE_SCHEMA = "shard int, sequences string, documents string, n_tokens long, n_documents long"
@@ -47,6 +48,8 @@ class WordEncoder:
         self.caseless = all(
             tokenizer.encode(x).ids == tokenizer.encode(x.lower()).ids for x in (letters, *letters)
         )
+        added = [re.escape(t.content.encode()) for t in tokenizer.get_added_tokens_decoder().values() if t.content]
+        self.added = re.compile(b"|".join(added), re.IGNORECASE) if added and self.caseless else None
         self._clear()
 
     def _clear(self):
@@ -56,6 +59,15 @@ class WordEncoder:
         self.ids, self.used = np.zeros(1 << 16, np.uint32), 1
         self.ids[0] = self.end_id
 
+    def _hashes(self, block: Block) -> np.ndarray:
+        """Hashes of a block's words; words with an added token in any case keep theirs, as such tokens have one case."""
+        hashes = block.hashes(lower=self.caseless)
+        found = [m.start() for m in self.added.finditer(block.data.tobytes())] if self.added else []
+        if found and len(hashes):
+            which = np.maximum(np.searchsorted(block.starts, found, side="right") - 1, 0)
+            hashes[which] = block.hashes(lower=False)[which]
+        return hashes
+
     @staticmethod
     def suits(tokenizer) -> bool:
         def ids(text):
@@ -82,7 +94,7 @@ class WordEncoder:
         for block in blocks(texts, SPACED):
             if self.used > self.MAX_KEPT_IDS:
                 self._clear()
-            hashes = block.hashes(lower=self.caseless)
+            hashes = self._hashes(block)
             order = np.argsort(hashes)
             ordered = hashes[order]
             new = np.ones(len(ordered), dtype=bool)
