@@ -15,7 +15,9 @@ from tradeload.llm import (
     decontamination,
     host_rules,
     language_model,
+    lexical_search,
     licences,
+    line_dedup,
     mixing,
     near_duplicates,
     quality,
@@ -74,3 +76,13 @@ def find_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def score_language(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a trigram model of nine tenths of them."""
     return language_model.score_documents(_table(spark, folder, "documents"))
+
+
+def drop_common_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the lines that ten or more documents hold."""
+    return line_dedup.line_report(_table(spark, folder, "documents"), least_documents=10)
+
+
+def search_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best."""
+    return lexical_search.best_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), number=20)
