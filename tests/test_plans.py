@@ -11,7 +11,7 @@ import pytest
 from tests.conftest import data_dir
 from tradeload.operators.facts import filter_year
 from tradeload.plans import reports
-from tradeload.plans.warehouse import read_fact_table
+from tradeload.plans.warehouse import append_facts, read_fact_table
 from tradeload.schema import EXPORT
 from tradeload.sources import tables
 
@@ -26,7 +26,7 @@ def plan_text(df) -> str:
 def test_year_filter_prunes_partitions(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/exports"
     stored = tables.stored_facts(spark, data_dir("sf0.001"), EXPORT)
-    stored.write.partitionBy("co_ano").parquet(folder)
+    append_facts(stored, folder)
     text = plan_text(filter_year(read_fact_table(spark, folder, EXPORT), 2022))
     assert "PartitionFilters: [isnotnull(co_ano" in text and "= 2022" in text
 

@@ -11,7 +11,7 @@ from datetime import datetime
 import pytest
 
 from tradeload.plans import refresh
-from tradeload.plans.warehouse import Warehouse, read_fact_table, read_marker
+from tradeload.plans.warehouse import Warehouse, append_facts, read_fact_table, read_marker, year_files
 from tradeload.schema import EXPECTED_HEADER, EXPORT, MARKER_SCHEMA, raw_line_schema, stored_schema
 
 NOW = datetime(2024, 1, 1, 1, 30, 0)
@@ -34,7 +34,7 @@ def warehouse(spark, stored_rows=()):
     wh = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/wh")
     if stored_rows:
         df = spark.createDataFrame(list(stored_rows), stored_schema(EXPORT))
-        df.write.partitionBy("co_ano").parquet(wh.fact_path(EXPORT))
+        append_facts(df, wh.fact_path(EXPORT))
     return wh
 
 
@@ -193,6 +193,21 @@ def test_merge_monthly_revisions_and_append(spark):
     assert len(table(spark, wh)) == len(expected) + 2
 
 
+def test_files_of_other_months_stay_and_vanished_months_are_emptied(spark):
+    wh = warehouse(spark, [stored(2023, m, "1") for m in ("01", "02", " 5", "a%", None)] + [stored(2022, "02", "3")])
+    path = wh.fact_path(EXPORT)
+    before = year_files(spark, path, EXPORT, [2022, 2023])
+    revised = lines_df(spark, [line("EXP_2023.csv", 1, "2023", month="02", fob="20")])
+    refresh.merge_monthly_revisions(spark, revised, EXPORT, "EXP_2023.csv", wh)
+    after = year_files(spark, path, EXPORT, [2022, 2023])
+    assert after[2022] == before[2022]
+    assert len(set(before[2023]) - set(after[2023])) == 1 and len(after[2023]) == len(before[2023]) == 5
+    # A refresh replaces the whole year; months that the file doesn't have go.
+    lines = lines_df(spark, [line("EXP_2022.csv", 1, "2022"), line("EXP_2023.csv", 1, "2023", month="02", fob="7")])
+    refresh.refresh_exports(spark, lines, landed(spark, good_headers()), wh)
+    assert table(spark, wh) == [(2022, "02", "3.0000"), (2023, "02", "7.0000")]
+
+
 def test_refused_lines_go_to_the_quarantine_table(spark):
     rows = [line("EXP_2022.csv", 2, "2022"), line("EXP_2022.csv", 3, "2022", fob="12\n"), line("EXP_2022.csv", 4, "2021", fob="x")]
     warehouse = Warehouse(tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/warehouse")

@@ -17,7 +17,7 @@ from tradeload.plans.warehouse import (
     read_fact_table,
     read_quarantine,
     replace_quarantined_files,
-    replace_year_partitions,
+    replace_years,
 )
 from tradeload.schema import EXPECTED_HEADER, fact_file_name
 
@@ -54,8 +54,7 @@ def backfill_fact_years(spark: SparkSession, lines: dict[str, DataFrame], landed
             replace_quarantined_files(spark, quarantine_lines(chosen, flow), quarantine, flow, files)
             kept = read_quarantine(spark, quarantine, flow).where(F.col("src_file").isin(files))
             refused = dict(kept.groupBy(file_year(F.col("src_file")).cast("smallint")).count().collect())
-            empty = [y for y in loaded if source.get(y, 0) == refused.get(y, 0)]
-            replace_year_partitions(spark, conforming_facts(chosen, flow), path, flow, empty)
+            replace_years(spark, conforming_facts(chosen, flow), path, flow, loaded)
         after = dict(stored_counts(read_fact_table(spark, path, flow), years).collect())
         report += [
             (flow, y, y in loaded, source.get(y, 0), before.get(y, 0), after.get(y, 0), refused.get(y, 0)) for y in years

@@ -28,9 +28,9 @@ from tradeload.plans.warehouse import (
     read_marker,
     read_quarantine,
     replace_marker,
+    replace_months,
     replace_quarantine,
     replace_table,
-    replace_year_partitions,
     replace_years,
 )
 from tradeload.schema import (
@@ -93,8 +93,7 @@ def refresh_facts(spark: SparkSession, flow: str, lines: DataFrame, landed: Data
     if reload:
         files = [fact_file_name(flow, y) for y in reload]
         rows = conform_facts(lines.where(F.col("src_file").isin(files)), flow)
-        empty = [r["co_ano"] for r in plan_rows if r["reload"] and r["source_rows"] == 0]
-        replace_year_partitions(spark, rows, path, flow, empty)
+        replace_years(spark, rows, path, flow, reload)
     return spark.createDataFrame([tuple(r) for r in plan_rows], PLAN_SCHEMA)
 
 
@@ -259,23 +258,12 @@ def merge_monthly_revisions(spark: SparkSession, lines: DataFrame, flow: str, fi
     """Upsert a year month by month from one file.
 
     Stored months that occur in the file are replaced by the file's lines;
-    stored months absent from the file stay.  Only the affected year
-    partitions are rewritten, from a checkpointed copy, so the old rows stay
-    readable until the new ones commit.  Returns the table.
+    stored months absent from the file stay, and so do their files.  Lines
+    without a month make up a month of their own.  A failing write leaves every
+    old row in place, and merging twice changes nothing.  Returns the table.
     """
     configure(spark)
     path = warehouse.fact_path(flow)
     create_fact_table(spark, path, flow)
-    new_rows = conform_facts(lines.where(F.col("src_file") == file_name), flow)
-    new_rows = new_rows.checkpoint(eager=True)
-    months = new_rows.select("co_ano", "co_mes").distinct()
-    years = new_rows.select("co_ano").distinct()
-    stored = read_fact_table(spark, path, flow)
-    # Stored rows of the affected years whose month the file does not bring.
-    # A missing month is a month of its own, so merging twice changes nothing.
-    kept = stored.join(F.broadcast(years), "co_ano", "left_semi").join(
-        months, (stored["co_ano"] == months["co_ano"]) & stored["co_mes"].eqNullSafe(months["co_mes"]), "left_anti"
-    )
-    merged = kept.unionByName(new_rows).checkpoint(eager=True)
-    replace_years(merged, path)
+    replace_months(conform_facts(lines.where(F.col("src_file") == file_name), flow), path)
     return read_fact_table(spark, path, flow)

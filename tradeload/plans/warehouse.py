@@ -1,21 +1,25 @@
 """The warehouse: a folder of Parquet tables and the writes that change them.
 
-Fact tables are partitioned by ``co_ano``; replacing a year overwrites only
-that partition (dynamic partition overwrite), so other years, and rows
-without a year, are never touched.  A failing write commits nothing, which
-keeps the old rows of the year.  Lookup and marker tables are replaced whole.
+Fact tables are partitioned by ``co_ano`` and then ``co_mes``.  Replacing months
+or years overwrites only their partitions (dynamic partition overwrite), so the
+files of all others, and rows without a year, are never touched.  A failing write
+commits nothing, which keeps the old rows.  Lookup and marker tables are replaced
+whole.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql.types import StructType
 
 from tradeload.schema import EXPORT, IMPORT, MARKER_SCHEMA, STORED_COLUMNS, raw_line_schema, stored_schema
 
 FACT_TABLES = {EXPORT: "stored_exports", IMPORT: "stored_imports"}
+FACT_PARTITIONS = ("co_ano", "co_mes")
 MARKER_TABLE = "load_markers"
 
 
@@ -54,31 +58,42 @@ def table_exists(spark: SparkSession, path: str) -> bool:
 
 
 def create_fact_table(spark: SparkSession, path: str, flow: str) -> None:
-    """Create the typed, year-partitioned fact table if absent; keep existing rows."""
+    """Create the typed fact table, partitioned by year and month, if absent; keep existing rows."""
     if table_exists(spark, path):
         return
     empty = spark.createDataFrame([], stored_schema(flow))
-    empty.write.mode("ignore").partitionBy("co_ano").parquet(path)
+    empty.write.mode("ignore").partitionBy(*FACT_PARTITIONS).parquet(path)
 
 
 def read_fact_table(spark: SparkSession, path: str, flow: str) -> DataFrame:
     """Read a fact table with its declared types, columns in DDL order.
 
-    The partition column keeps ``smallint`` only when the schema is given,
-    and then moves to the end, hence the final ``select``.
+    The partition columns keep their types (and ``01`` its zero) only when the
+    schema is given, and then move to the end, hence the final ``select``.
     """
     return spark.read.schema(stored_schema(flow)).parquet(path).select(*STORED_COLUMNS[flow])
 
 
+def year_files(spark: SparkSession, path: str, flow: str, years: Iterable[int]) -> dict[int, list[str]]:
+    """The data files of each listed year, from the file listing alone."""
+    files = {int(year): [] for year in years}
+    for file in map(unquote, spark.read.schema(stored_schema(flow)).parquet(path).inputFiles()):
+        year = file.rsplit("/co_ano=", 1)[-1].split("/")[0]
+        if year.isdigit() and int(year) in files:
+            files[int(year)].append(file)
+    return {year: sorted(found) for year, found in files.items()}
+
+
 def delete_year(spark: SparkSession, path: str, year: int, flow: str) -> None:
-    """Empty one year of a fact table by overwriting its partition with no rows."""
-    schema = stored_schema(flow)
-    without_year = spark.createDataFrame([], schema).drop("co_ano")
-    without_year.write.mode("overwrite").parquet(f"{path}/co_ano={int(year)}")
+    """Empty one year of a fact table by overwriting its months with no rows."""
+    without_year = spark.createDataFrame([], stored_schema(flow)).drop("co_ano")
+    without_year.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("co_mes").parquet(
+        f"{path}/co_ano={int(year)}"
+    )
 
 
-def replace_years(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the year partitions present in ``df``.
+def replace_months(df: DataFrame, path: str) -> None:
+    """Overwrite exactly the months present in ``df``.
 
     Dynamic partition overwrite is set on the writer so that it applies even
     when the session default is static.
@@ -86,26 +101,35 @@ def replace_years(df: DataFrame, path: str) -> None:
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("co_ano")
+        .partitionBy(*FACT_PARTITIONS)
         .parquet(path)
     )
 
 
-def replace_year_partitions(spark: SparkSession, df: DataFrame, path: str, flow: str,
-                            empty_years: Iterable[int] = ()) -> None:
-    """Replace the years present in ``df``; then empty ``empty_years``.
+def replace_years(spark: SparkSession, df: DataFrame, path: str, flow: str, years: Iterable[int]) -> None:
+    """Replace the listed years by the rows in ``df``, which has no others.
 
-    The rows are written first, in one job that commits nothing on failure,
-    so a refused file leaves every stored year as it was.
+    The rows are written first, in one job that commits nothing on failure, so a
+    refused file leaves every stored year as it was.  Then the months that the
+    listed years no longer have are emptied: those whose files are still the old
+    ones.  A run stopped in between leaves such months until the next one.
     """
-    replace_years(df, path)
-    for year in sorted({int(y) for y in empty_years}):
-        delete_year(spark, path, year, flow)
+    before = year_files(spark, path, flow, years)
+    replace_months(df, path)
+    after = year_files(spark, path, flow, years)
+    schema = stored_schema(flow)
+    for year, files in after.items():
+        kept = set(files).intersection(before[year])
+        if kept and len(kept) == len(files):
+            delete_year(spark, path, year, flow)
+        else:
+            for month in sorted({file.rpartition("/")[0] for file in kept}):
+                spark.createDataFrame([], schema).drop(*FACT_PARTITIONS).write.mode("overwrite").parquet(month)
 
 
 def append_facts(df: DataFrame, path: str) -> None:
     """Append rows to a fact table in one job, without deduplication."""
-    df.write.mode("append").partitionBy("co_ano").parquet(path)
+    df.write.mode("append").partitionBy(*FACT_PARTITIONS).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str) -> None:
@@ -123,15 +147,26 @@ def read_quarantine(spark: SparkSession, path: str, flow: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
+def quarantined_parts(spark: SparkSession, path: str, schema: StructType) -> dict[str, set[str]]:
+    """The parts of a quarantine table by the landed file they belong to; none if there is no table."""
+    parts: dict[str, set[str]] = {}
+    if table_exists(spark, path):
+        for part in map(unquote, spark.read.schema(schema).parquet(path).inputFiles()):
+            parts.setdefault(part.rsplit("/src_file=", 1)[-1].split("/")[0], set()).add(part)
+    return parts
+
+
 def replace_quarantined_files(spark: SparkSession, df: DataFrame, path: str, flow: str, files: Iterable[str]) -> None:
     """Replace the quarantined lines of ``files`` by those in ``df``; other files keep theirs."""
     schema = raw_line_schema(flow).add("bad_column", "string")
+    before = quarantined_parts(spark, path, schema)
     df.select(*schema.names).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         "src_file"
     ).parquet(path)
-    filled = {r[0] for r in df.select("src_file").distinct().collect()}
-    for name in sorted(set(files) - filled):
-        spark.createDataFrame([], schema).drop("src_file").write.mode("overwrite").parquet(f"{path}/src_file={name}")
+    # A file without refused lines still has its old parts.
+    for name in sorted(set(files)):
+        if before.get(name) and before[name] == quarantined_parts(spark, path, schema).get(name):
+            spark.createDataFrame([], schema).drop("src_file").write.mode("overwrite").parquet(f"{path}/src_file={name}")
 
 
 def read_marker(spark: SparkSession, path: str) -> DataFrame | None:
