@@ -7,6 +7,7 @@ joins and splits skewed shuffle partitions at run time.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +57,16 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def written(df):
+    """Compute ``df`` once as Parquet in the shared folder.
+
+    Spark then knows its size, and joins broadcast it only if it is small.
+    """
+    path = f"{checkpoint_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def join_keys(left, right, keys, how: str = "inner"):
     """Join on ``keys`` where null matches null, keeping one copy of each key.
 

@@ -121,14 +121,15 @@ def state_complexity_index(spark: SparkSession, facts: DataFrame, year: int = 20
     return spark.createDataFrame(rows, schema)
 
 
-def product_complexity_index(spark: SparkSession, facts: DataFrame, year: int = 2022) -> DataFrame:
+def product_complexity_index(spark: SparkSession, facts: DataFrame, year: int = 2022,
+                             matrix: DataFrame | None = None) -> DataFrame:
     """``co_sh4, ubiquity, pci``: heading complexity from the state eigenvector.
 
     If ``W v = l v`` then ``u = D_p^-1 M^T v`` satisfies ``V u = l u`` for
     ``V = D_p^-1 M^T D_s^-1 M``, so the heading eigenvector is an average of
     the state vector over each heading's advantaged states.
     """
-    m = advantage_matrix(facts, year)
+    m = matrix if matrix is not None else advantage_matrix(facts, year)
     eci = state_complexity_index(spark, facts, year, m).select("sg_uf_ncm", F.col("eci").alias("v"))
     raw = m.join(F.broadcast(eci), "sg_uf_ncm").groupBy("co_sh4").agg(
         F.first("k_p").alias("ubiquity"), (F.sum("v") / F.first("k_p")).alias("u")
@@ -147,12 +148,14 @@ def product_complexity_index(spark: SparkSession, facts: DataFrame, year: int =
 def product_proximity(facts: DataFrame, year: int = 2022) -> DataFrame:
     """Pairs of headings sharing advantaged states: ``shared / max(k_p, k_q)``.
 
-    The output is the pair set itself.  The advantage matrix (states times
-    headings) is broadcast after a size check, so pairs are produced in
-    parallel rather than by one task per state.
+    The output is the pair set itself.
     """
-    m = advantage_matrix(facts, year).select("sg_uf_ncm", "co_sh4", "k_p")
-    # The matrix is materialized, so counting it for the size check is cheap.
+    return heading_pairs(advantage_matrix(facts, year))
+
+
+def heading_pairs(matrix: DataFrame) -> DataFrame:
+    """Proximity of every two headings that some state exports with advantage."""
+    m = matrix.select("sg_uf_ncm", "co_sh4", "k_p")
     other = m.select("sg_uf_ncm", F.col("co_sh4").alias("co_sh4_b"), F.col("k_p").alias("k_q"))
     pairs = m.join(other, "sg_uf_ncm").where(F.col("co_sh4") < F.col("co_sh4_b"))
     agg = pairs.groupBy(F.col("co_sh4").alias("co_sh4_a"), "co_sh4_b").agg(
@@ -161,3 +164,32 @@ def product_proximity(facts: DataFrame, year: int = 2022) -> DataFrame:
     return agg.select(
         "co_sh4_a", "co_sh4_b", "shared", (F.col("shared") / F.greatest("k_p", "k_q")).cast("double").alias("proximity")
     )
+
+
+def export_opportunities(spark: SparkSession, facts: DataFrame, year: int = 2022) -> DataFrame:
+    """Headings that each state doesn't export with advantage, by how close they are to those it does.
+
+    ``density`` is the share of a heading's proximity to all others that lies with
+    the state's own headings.  ``fob`` is what the state exports of it already and
+    ``pci`` the heading's complexity.
+    """
+    matrix = advantage_matrix(facts, year)
+    pairs = heading_pairs(matrix)
+    near = materialize(
+        pairs.select("co_sh4_a", "co_sh4_b", "proximity").union(pairs.select("co_sh4_b", "co_sh4_a", "proximity"))
+        .toDF("co_sh4", "other", "proximity")
+    )
+    around = near.groupBy("co_sh4").agg(F.sum("proximity").alias("around"))
+    own = matrix.select("sg_uf_ncm", F.col("co_sh4").alias("other"))
+    held = near.join(own, "other").groupBy("sg_uf_ncm", "co_sh4").agg(F.sum("proximity").alias("held"))
+    # Every state with every heading; headings are four-digit codes.
+    headings = around.agg(F.collect_list(F.struct("co_sh4", "around")).alias("headings"))
+    grid = with_one_row(matrix.select("sg_uf_ncm").distinct(), headings).select("sg_uf_ncm", F.inline("headings"))
+    keys = ["sg_uf_ncm", "co_sh4"]
+    open_headings = grid.join(matrix.select(*keys), keys, "left_anti")
+    found = open_headings.join(held, keys, "left").join(state_heading_exports(facts, year), keys, "left")
+    complexity = product_complexity_index(spark, facts, year, matrix).select("co_sh4", "pci")
+    return found.join(complexity, "co_sh4", "left").select(
+        "sg_uf_ncm", "co_sh4", F.coalesce("x_sp", F.lit(0)).cast("decimal(28,4)").alias("fob"),
+        F.least(F.coalesce("held", F.lit(0.0)) / F.col("around"), F.lit(1.0)).alias("density"), "pci",
+    )

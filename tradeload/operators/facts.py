@@ -66,23 +66,22 @@ def typed_columns(flow: str) -> list[Column]:
 
 
 def tag_flow(df: DataFrame, flow: str) -> DataFrame:
+    """Add the column that tells exports from imports."""
     return df.withColumn("movimentacao", F.lit(flow))
 
 
-def typed_lines(lines: DataFrame, flow: str, identity: bool = True) -> DataFrame:
+def typed_lines(lines: DataFrame, flow: str, extra: Iterable[str] = ("src_file", "line_no")) -> DataFrame:
     """Raw lines of one flow typed as the warehouse stores them.
 
-    With ``identity`` the line's ``src_file`` and ``line_no`` are kept in front.
-    Import-only measures are added as nulls for exports so both flows share
-    one layout.
+    The columns named by ``extra``, by default the line's identity, are kept in
+    front.  Import-only measures are added as nulls for exports so both flows
+    share one layout.
     """
-    cols = [F.col("src_file"), F.col("line_no")] if identity else []
-    cols.append(F.lit(flow).alias("movimentacao"))
-    cols += typed_columns(flow)
-    for extra in IMPORT_MEASURES:
-        if extra not in MEASURES[flow]:
-            cols.append(F.lit(None).cast("decimal(18,4)").alias(extra))
-    return lines.select(*cols)
+    measures = [
+        F.col(m) if m in MEASURES[flow] else F.lit(None).cast("decimal(18,4)").alias(m) for m in IMPORT_MEASURES
+    ]
+    typed = tag_flow(lines.select(*extra, *typed_columns(flow)), flow)
+    return typed.select(*extra, "movimentacao", "co_ano", *CODE_COLUMNS, *measures)
 
 
 def file_names(flow: str, years: Iterable[int]) -> list[str]:
@@ -134,18 +133,13 @@ def conform_facts(lines: DataFrame, flow: str) -> DataFrame:
                           F.lit("in column"), bad)
     typed = typed_columns(flow)
     guarded_year = F.when(bad.isNotNull(), F.raise_error(message)).otherwise(typed[0]).cast("smallint")
-    cols = [guarded_year.alias("co_ano"), *typed[1:], F.lit(flow).alias("movimentacao")]
-    return lines.select(*cols).select(*STORED_COLUMNS[flow])
+    return tag_flow(lines.select(guarded_year.alias("co_ano"), *typed[1:]), flow).select(*STORED_COLUMNS[flow])
 
 
 def conforming_facts(lines: DataFrame, flow: str) -> DataFrame:
     """Warehouse-typed rows of the lines that a typed load accepts; the others are left out."""
     accepted = lines.where(bad_column(flow).isNull())
-    return accepted.select(*typed_columns(flow), F.lit(flow).alias("movimentacao")).select(*STORED_COLUMNS[flow])
-
-
-def flow_facts(facts: DataFrame, flow: str) -> DataFrame:
-    return facts.where(F.col("movimentacao") == flow)
+    return tag_flow(accepted.select(*typed_columns(flow)), flow).select(*STORED_COLUMNS[flow])
 
 
 def quarantine_lines(lines: DataFrame, flow: str) -> DataFrame:
@@ -177,7 +171,6 @@ __all__ = [
     "filter_year",
     "has_rows",
     "numeric_codes",
-    "flow_facts",
     "quarantine_lines",
     "tag_flow",
     "typed_columns",

@@ -7,18 +7,36 @@ depend on the order of lines, so no line is shuffled or joined.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradeload.functions.measures import parse_measure
-from tradeload.schema import CODE_COLUMNS, IMPORT_MEASURES
+from tradeload.schema import CODE_COLUMNS, IMPORT_MEASURES, MEASURES
+
+
+def row_hash(fields: Iterable[Column], seed: int) -> Column:
+    """A hash of several fields whose sums fit a decimal; null differs from any value."""
+    return F.xxhash64(F.lit(seed), *[part for field in fields for part in (field.isNull(), field)]).cast("decimal(20,0)")
 
 
 def _line_hash(seed: int) -> Column:
-    """A hash of a raw line's fields: equal decimals count as equal, null differs from any text."""
+    """A hash of a raw line's fields; equal decimals count as equal."""
     fields = [F.col(c) for c in ("co_ano", *CODE_COLUMNS)]
     fields += [F.coalesce(parse_measure(F.col(m)).cast("string"), F.col(m)) for m in IMPORT_MEASURES]
-    return F.xxhash64(F.lit(seed), *[part for field in fields for part in (field.isNull(), field)]).cast("decimal(20,0)")
+    return row_hash(fields, seed)
+
+
+def content_sums(flow: str) -> list[Column]:
+    """``row_count, first_sum, second_sum`` over typed facts: equal for the same rows in any order.
+
+    Sums of two 64-bit hashes tell contents apart that differ in any value or in
+    how often a row occurs.
+    """
+    fields = [F.col("co_ano").cast("smallint"), *map(F.col, CODE_COLUMNS), *map(F.col, MEASURES[flow])]
+    sums = [F.sum(row_hash(fields, seed)).cast("decimal(38,0)") for seed in (1, 2)]
+    return [F.count("*").alias("row_count"), sums[0].alias("first_sum"), sums[1].alias("second_sum")]
 
 
 def latest_landing(earlier_lines: DataFrame) -> DataFrame:

@@ -14,7 +14,20 @@ from pyspark.sql import functions as F
 from tradeload.config import configure
 from tradeload.functions.codes import numeric_code
 from tradeload.operators import dimensions as dims
-from tradeload.operators import complexity, estimates, models, quality, reconcile, revisions, segments, stamps, trade
+from tradeload.operators import (
+    complexity,
+    estimates,
+    growth,
+    landings,
+    models,
+    quality,
+    reconcile,
+    repairs,
+    revisions,
+    segments,
+    stamps,
+    trade,
+)
 from tradeload.operators.facts import current_facts
 from tradeload.schema import CODE_COLUMNS, EXPORT, FILE_PREFIX, IMPORT
 from tradeload.sources import tables
@@ -110,6 +123,13 @@ def fact_file_revision_diff(spark: SparkSession, base: str) -> DataFrame:
     return revisions.fact_file_revision_diff(*_lines(spark, base), earlier)
 
 
+def monthly_trade_vintages(spark: SparkSession, base: str) -> DataFrame:
+    """Each month's trade as it was known after every landing of any file."""
+    ex, im = _lines(spark, base)
+    earlier = tables.read_table(spark, base, "earlier_lines")
+    return landings.monthly_trade_vintages(landings.landed_facts({EXPORT: ex, IMPORT: im}, earlier, _landed(spark, base)))
+
+
 def reconcile_counts_all_years(spark: SparkSession, base: str) -> DataFrame:
     """Source and stored row counts for every year either side knows, per flow."""
     ex, im = _lines(spark, base)
@@ -173,6 +193,13 @@ def orphan_codes_report(spark: SparkSession, base: str) -> DataFrame:
     return quality.orphan_codes_report(_facts(spark, base), _landed(spark, base))
 
 
+def repair_orphan_codes(spark: SparkSession, base: str) -> DataFrame:
+    """The code that was probably meant by each fact code its lookup doesn't know."""
+    ex, im = _lines(spark, base)
+    codes = [F.col(c) for c in CODE_COLUMNS]
+    return repairs.repair_orphan_codes(ex.select(*codes).union(im.select(*codes)), _landed(spark, base))
+
+
 def lookup_key_check(spark: SparkSession, base: str) -> DataFrame:
     """Whether joining facts to each many-to-one lookup keeps every line exactly once."""
     return quality.lookup_key_check(_facts(spark, base), _landed(spark, base))
@@ -241,6 +268,11 @@ def ytd_growth_by_country(spark: SparkSession, base: str) -> DataFrame:
     return trade.ytd_growth_by_country(_facts(spark, base))
 
 
+def trade_growth_decomposition(spark: SparkSession, base: str) -> DataFrame:
+    """Growth of trade with each partner by cause: new and dropped products, volume and price."""
+    return growth.trade_growth_decomposition(_facts(spark, base))
+
+
 def cumulative_by_month(spark: SparkSession, base: str) -> DataFrame:
     """Monthly value and its running year-to-date total per flow and year."""
     return trade.cumulative_by_month(_facts(spark, base))
@@ -424,6 +456,11 @@ def product_complexity_index(spark: SparkSession, base: str) -> DataFrame:
     return complexity.product_complexity_index(spark, _facts(spark, base))
 
 
+def export_opportunities(spark: SparkSession, base: str) -> DataFrame:
+    """Headings each state could export next, by their closeness to what it exports with advantage."""
+    return complexity.export_opportunities(spark, _facts(spark, base))
+
+
 def product_proximity(spark: SparkSession, base: str) -> DataFrame:
     """How often states with an advantage in one heading also have it in another."""
     return complexity.product_proximity(_facts(spark, base))

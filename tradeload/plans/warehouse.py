@@ -74,57 +74,69 @@ def read_fact_table(spark: SparkSession, path: str, flow: str) -> DataFrame:
     return spark.read.schema(stored_schema(flow)).parquet(path).select(*STORED_COLUMNS[flow])
 
 
+def data_files(spark: SparkSession, path: str, schema: StructType) -> list[str]:
+    """The data files of a table, from the file listing alone."""
+    return sorted(map(unquote, spark.read.schema(schema).parquet(path).inputFiles()))
+
+
 def year_files(spark: SparkSession, path: str, flow: str, years: Iterable[int]) -> dict[int, list[str]]:
-    """The data files of each listed year, from the file listing alone."""
-    files = {int(year): [] for year in years}
-    for file in map(unquote, spark.read.schema(stored_schema(flow)).parquet(path).inputFiles()):
+    """The data files of each listed year of a fact table."""
+    files: dict[int, list[str]] = {int(year): [] for year in years}
+    for file in data_files(spark, path, stored_schema(flow)):
         year = file.rsplit("/co_ano=", 1)[-1].split("/")[0]
         if year.isdigit() and int(year) in files:
             files[int(year)].append(file)
-    return {year: sorted(found) for year, found in files.items()}
+    return files
+
+
+def empty_partitions(spark: SparkSession, files: Iterable[str], schema: StructType, partitions: Iterable[str]) -> None:
+    """Leave no rows in the partitions that hold ``files``."""
+    empty = spark.createDataFrame([], schema).drop(*partitions)
+    for folder in sorted({file.rpartition("/")[0] for file in files}):
+        empty.write.mode("overwrite").parquet(folder)
 
 
 def delete_year(spark: SparkSession, path: str, year: int, flow: str) -> None:
-    """Empty one year of a fact table by overwriting its months with no rows."""
-    without_year = spark.createDataFrame([], stored_schema(flow)).drop("co_ano")
-    without_year.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("co_mes").parquet(
-        f"{path}/co_ano={int(year)}"
-    )
+    """Empty one year of a fact table."""
+    empty_partitions(spark, year_files(spark, path, flow, [year])[int(year)], stored_schema(flow), FACT_PARTITIONS)
 
 
-def replace_months(df: DataFrame, path: str) -> None:
-    """Overwrite exactly the months present in ``df``.
+def replace_partitions(df: DataFrame, path: str, partitions: Iterable[str]) -> None:
+    """Overwrite exactly the partitions that ``df`` has rows for, in one job that commits nothing on failure.
 
     Dynamic partition overwrite is set on the writer so that it applies even
     when the session default is static.
     """
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*FACT_PARTITIONS)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+
+
+def replace_months(df: DataFrame, path: str) -> None:
+    """Overwrite exactly the months present in ``df``."""
+    replace_partitions(df, path, FACT_PARTITIONS)
 
 
 def replace_years(spark: SparkSession, df: DataFrame, path: str, flow: str, years: Iterable[int]) -> None:
     """Replace the listed years by the rows in ``df``, which has no others.
 
-    The rows are written first, in one job that commits nothing on failure, so a
-    refused file leaves every stored year as it was.  Then the months that the
-    listed years no longer have are emptied: those whose files are still the old
-    ones.  A run stopped in between leaves such months until the next one.
+    The rows are written first, so a refused file leaves every stored year as it
+    was.  Then the months that the listed years no longer have are emptied: those
+    whose files are still the old ones.  A run stopped in between leaves such
+    months until the next one.
     """
     before = year_files(spark, path, flow, years)
     replace_months(df, path)
     after = year_files(spark, path, flow, years)
-    schema = stored_schema(flow)
-    for year, files in after.items():
-        kept = set(files).intersection(before[year])
-        if kept and len(kept) == len(files):
-            delete_year(spark, path, year, flow)
-        else:
-            for month in sorted({file.rpartition("/")[0] for file in kept}):
-                spark.createDataFrame([], schema).drop(*FACT_PARTITIONS).write.mode("overwrite").parquet(month)
+    old = [file for year, files in after.items() for file in set(files).intersection(before[year])]
+    empty_partitions(spark, old, stored_schema(flow), FACT_PARTITIONS)
+
+
+def replace_partitioned_table(df: DataFrame, path: str, partitions: Iterable[str]) -> None:
+    """Replace all rows of a table; a failing write leaves the earlier ones in place."""
+    spark, partitions = df.sparkSession, tuple(partitions)
+    before = data_files(spark, path, df.schema) if table_exists(spark, path) else []
+    replace_partitions(df, path, partitions)
+    old = set(before).intersection(data_files(spark, path, df.schema))
+    empty_partitions(spark, old, df.schema, partitions)
 
 
 def append_facts(df: DataFrame, path: str) -> None:
