@@ -91,7 +91,8 @@ def maintain_trade_summary(spark: SparkSession, lines: dict[str, DataFrame], ear
         changed_at = F.when(F.col("_changed"), arrival).otherwise(F.col("_old_at")).alias("changed_at")
         months = rows.where("_changed").select(*MONTH).distinct()
         touched = join_keys(rows, months, MONTH, "left_semi").select(*KEYS, *FIGURES, changed_at)
-        replace_partitions(touched, path, MONTH)
+        # Few files per month, however many tasks computed its rows.
+        replace_partitions(touched.hint("rebalance", *MONTH), path, MONTH)
         done = spark.createDataFrame([(name,) for name in names], "src_file string").withColumn("landed_at", arrival)
         replace_partitions(done.coalesce(1), applied_path, ["src_file"])
     return read_summary(spark, warehouse)
