@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import csv
 import os
+import random
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import duckdb_rows
@@ -42,6 +45,35 @@ def test_scan_keeps_text_orders_lines_and_checks_headers(spark):
     assert ordered[0].co_mes == "01" and ordered[0].sg_uf_ncm == "NA" and ordered[0].kg_liquido is None
 
 
+@pytest.mark.parametrize("split", [300, 1 << 20])
+def test_quoted_line_breaks_survive_file_splits(spark, split):
+    folder, draw = tempfile.mkdtemp(prefix="run-", dir="/tmp"), random.Random(split)
+    # Made-up codes, some with line breaks, quotes and separators; one spans several splits.
+    odd = ["1\n", "\n", 'a"\r\nb;', '""', "é\n\n\n", ";", "plain", "\n".join(["x"] * 400), '"']
+    rows = [["2023", "01", odd[draw.randrange(len(odd))] if i % 7 == 0 else "1616", "11", "004", "NA", "01", "79", str(i), "", "1"]
+            for i in range(300)]
+    lines = [";".join('"' + f.replace('"', '""') + '"' for f in row[:8]) + ";" + ";".join(row[8:]) for row in rows]
+    path = _write(folder, "EXP_2023.csv", [EXPECTED_HEADER[EXPORT], *lines])
+    with open(path, encoding="latin-1", newline="") as file:
+        expected = [[f or None for f in row] for row in csv.reader(file, delimiter=";")][1:]
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    try:
+        found = scan_fact_csv(spark, [path], EXPORT)
+        tasks = found.rdd.getNumPartitions()
+        found = sorted(found.collect(), key=lambda r: r.line_no)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert [list(r)[2:] for r in found] == expected == [[f or None for f in row] for row in rows]
+    assert len({r.line_no for r in found}) == len(rows) and (tasks > 10 or split > 300)
+
+
+def test_a_record_with_too_few_fields_fails(spark):
+    path = _write(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "EXP_2023.csv", [EXPECTED_HEADER[EXPORT], '"2023";"01"'])
+    with pytest.raises(Exception):
+        scan_fact_csv(spark, [path], EXPORT).collect()
+
+
 def test_refresh_from_landing_folder_files(spark):
     from tradeload.plans import refresh
     from tradeload.plans.warehouse import Warehouse, read_fact_table
