@@ -12,9 +12,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeload.config import join_keys, materialize
+from tradeload.config import join_keys, written
 from tradeload.functions.codes import chapter
-from tradeload.operators.selection import WINDOW_ROWS, exact_median, select_ranks
+from tradeload.operators.selection import exact_median, select_ranks
 
 
 def unit_value_lines(facts: DataFrame) -> DataFrame:
@@ -23,20 +23,19 @@ def unit_value_lines(facts: DataFrame) -> DataFrame:
     return valid.withColumn("u", F.col("vl_fob").cast("double") / F.col("kg_liquido").cast("double"))
 
 
-def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5,
-                        window_rows: int = WINDOW_ROWS) -> DataFrame:
+def unit_value_outliers(facts: DataFrame, k: float = 10.0, min_lines: int = 5) -> DataFrame:
     """Lines whose value per kg is more than ``k`` median absolute deviations from the median.
 
     Median and MAD are exact, per flow, year and product, for products with
     at least ``min_lines`` lines.
     """
     group = ["movimentacao", "co_ano", "co_ncm"]
-    lines = materialize(unit_value_lines(facts).select(*group, "src_file", "line_no", "u"))
-    med = materialize(
-        exact_median(lines, group, "u", window_rows).where(F.col("n") >= min_lines).select(*group, F.col("median").alias("med"))
+    lines = written(unit_value_lines(facts).select(*group, "src_file", "line_no", "u"))
+    med = written(
+        exact_median(lines, group, "u").where(F.col("n") >= min_lines).select(*group, F.col("median").alias("med"))
     )
-    dev = materialize(join_keys(lines, med, group).withColumn("d", F.abs(F.col("u") - F.col("med"))))
-    mad = exact_median(dev, group, "d", window_rows).select(*group, F.col("median").alias("mad"))
+    dev = join_keys(lines, med, group).withColumn("d", F.abs(F.col("u") - F.col("med")))
+    mad = exact_median(dev, group, "d").select(*group, F.col("median").alias("mad"))
     scored = join_keys(dev, mad, group).where(F.col("mad") > 0).withColumn("score", F.col("d") / F.col("mad"))
     return scored.where(F.col("score") > k).select(
         "src_file", "line_no", "co_ncm", F.col("u").alias("unit_value"), "med", "mad", "score"
@@ -90,8 +89,7 @@ def heavy_partner_products(facts: DataFrame, share: float = 0.001) -> DataFrame:
     )
 
 
-def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 42,
-                           window_rows: int = WINDOW_ROWS) -> DataFrame:
+def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int = 42, ranges: int | None = None) -> DataFrame:
     """Exactly ``ceil(fraction * n)`` lines per (file, month) stratum, uniformly at random.
 
     Each line gets a pseudo-random key from a hash of its identity and the
@@ -100,15 +98,15 @@ def stratified_line_sample(lines: DataFrame, fraction: float = 0.01, seed: int =
     stratum.
     """
     stratum = ["src_file", "co_mes"]
-    keyed = materialize(lines.select(
+    keyed = written(lines.select(
         "src_file", "line_no", "co_mes",
         (F.xxhash64("src_file", "line_no", F.lit(seed)).bitwiseAND(F.lit((1 << 53) - 1))).cast("double").alias("key"),
     ))
     sizes = keyed.groupBy(*stratum).agg(F.count("*").alias("stratum_lines"))
     # Decimal arithmetic: ceil(700 * 0.01) must be 7, not 8 as in floating point.
     wanted = F.ceil(F.col("stratum_lines") * F.lit(Decimal(str(fraction)))).cast("long")
-    sizes = materialize(sizes.withColumn("k", wanted).where("k > 0"))
-    last = select_ranks(keyed, stratum, "key", sizes, window_rows).withColumnRenamed("key", "last_key")
+    sizes = written(sizes.withColumn("k", wanted).where("k > 0"))
+    last = select_ranks(keyed, stratum, "key", sizes, ranges).withColumnRenamed("key", "last_key")
     near = join_keys(keyed, join_keys(last, sizes.drop("k"), stratum), stratum).where(F.col("key") <= F.col("last_key"))
     # Lines that share the last key (a hash collision or a repeated line) fill up the sample in line order.
     order = Window.partitionBy(*stratum).orderBy("line_no")

@@ -2,87 +2,68 @@
 
 ``percentile`` collects every value of a group into one aggregation buffer,
 which fails for a product or partner holding a large share of the lines.
-Here the value at a given rank is found by narrowing: approximate quantiles
-(mergeable sketches, combined map-side) cut each group into buckets, exact
-bucket counts locate the bucket holding the rank, and the search goes on
-inside that bucket until it is small enough to be ordered.  Every quantile
-has a bucket of its own, so a heavily repeated value is answered from counts.
+Here equal values are counted first and the distinct ones range-sorted by group
+and value, so a large group lies in many ranges and a repeated value is one row.
+The rows per range tell in which range a rank lies and how many rows are before
+it; only that range is then counted through.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradeload.config import join_keys, materialize
+from tradeload.config import join_keys, written
 
-FRACTIONS = [i / 64 for i in range(1, 64)]
-ACCURACY = 1_000
-# A bucket is cut again while it has more rows than this, so no task orders more of one group.
-WINDOW_ROWS = 50_000
 
+def _range_sorted(rows: DataFrame, group: list[str], value: str, ranges: int | None) -> DataFrame:
+    """The distinct values of every group with their count ``_n`` and their ``_range``, in order."""
+    counted, order = rows.groupBy(*group, value).agg(F.count("*").alias("_n")), [*group, value]
+    spread = counted.repartitionByRange(ranges, *order) if ranges else counted.repartitionByRange(*order)
+    return written(spread.withColumn("_range", F.spark_partition_id()))
 
-def _bucket(value: str) -> Column:
-    # Even buckets lie between two boundaries, odd ones hold one boundary's own value.
-    below = F.size(F.filter("_bounds", lambda b: b < F.col(value)))
-    return 2 * below + F.array_contains("_bounds", F.col(value)).cast("int")
 
+def _range_starts(ordered: DataFrame, group: list[str]) -> DataFrame:
+    """Per group and range, its rows ``_rows``, those in ranges before it, and the group's ``n``."""
+    whole = Window.partitionBy(*group)
+    earlier = whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    return ordered.groupBy(*group, "_range").agg(F.sum("_n").alias("_rows")).select(
+        "*", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(whole).alias("n")
+    )
 
-def _narrowed(rest: DataFrame, goals: DataFrame, group: list[str], value: str) -> tuple[DataFrame, DataFrame]:
-    """Rows with their bucket, and the bucket each goal's rank lies in.
 
-    ``_before`` counts a group's rows below the range that ``rest`` still
-    holds, and tells several such ranges of a group apart.
-    """
-    region = [*group, "_before"]
-    bounds = rest.groupBy(*region).agg(F.percentile_approx(value, FRACTIONS, ACCURACY).alias("_bounds"))
-    bounds = bounds.withColumn("_bounds", F.array_distinct("_bounds"))
-    bucketed = materialize(join_keys(rest, bounds, region).withColumn("_bucket", _bucket(value)).drop("_bounds"))
-    counts = bucketed.groupBy(*region, "_bucket").agg(
-        F.count("*").alias("_n"), F.min(value).alias("_low"), F.max(value).alias("_high")
-    )
-    earlier = Window.partitionBy(*region).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_start", F.col("_before") + F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    inside = (F.col("k") > F.col("_start")) & (F.col("k") <= F.col("_start") + F.col("_n"))
-    return bucketed, materialize(join_keys(goals, counts, region).where(inside))
+def _placed(ordered: DataFrame, ranges: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Add to the values in ``ranges`` how many rows of the group are ``below`` and ``_upto`` them."""
+    within = Window.partitionBy(*group, "_range").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    upto = F.col("_before") + F.sum("_n").over(within)
+    return join_keys(ordered, ranges, [*group, "_range"]).select("*", (upto - F.col("_n")).alias("below"), upto.alias("_upto"))
 
 
-def select_ranks(rows: DataFrame, group: list[str], value: str, targets: DataFrame,
-                 window_rows: int = WINDOW_ROWS) -> DataFrame:
+def select_ranks(rows: DataFrame, group: list[str], value: str, targets: DataFrame, ranges: int | None = None) -> DataFrame:
     """The value at each target rank: ``group, k, <value>, below``.
 
     ``rows`` holds ``group`` columns and a numeric, non-null ``value``;
     ``targets`` holds ``group`` columns and ``k``, a rank from 1 to the
     group's row count.  ``below`` counts the group's rows with a smaller value.
+    ``ranges`` sets how many ranges the values are sorted into.
     """
-    start = F.lit(0).cast("long").alias("_before")
-    rest, goals = rows.select(*group, value, start), targets.select(*group, "k", start)
-    region, found = [*group, "_before"], None
-    while True:
-        bucketed, located = _narrowed(rest, goals, group, value)
-        known = located.where(F.col("_low") == F.col("_high")).select(
-            *group, "k", F.col("_low").alias(value), F.col("_start").alias("below")
-        )
-        found = known if found is None else found.union(known)
-        unsolved = located.where(F.col("_low") < F.col("_high"))
-        wanted = unsolved.select(*region, "_bucket", "_start").distinct()
-        rest = join_keys(bucketed, wanted, [*region, "_bucket"]).select(*group, value, F.col("_start").alias("_before"))
-        goals = unsolved.select(*group, "k", F.col("_start").alias("_before"))
-        if (unsolved.agg(F.max("_n")).first()[0] or 0) <= window_rows:
-            break
-    order = Window.partitionBy(*region).orderBy(value)
-    ranked = rest.select(
-        "*",
-        (F.col("_before") + F.row_number().over(order)).alias("k"),
-        (F.col("_before") + F.rank().over(order) - 1).alias("below"),
+    ordered = _range_sorted(rows, group, value, ranges)
+    starts, place = _range_starts(ordered, group), F.col("k") - F.col("_before")
+    located = written(
+        join_keys(targets.select(*group, "k"), starts, group).where((place > 0) & (place <= F.col("_rows")))
+        .select(*group, "_range", "_before", "k")
     )
-    return found.union(join_keys(ranked, goals, [*region, "k"]).select(*group, "k", value, "below"))
+    placed = _placed(ordered, located.drop("k").distinct(), group, value).drop("_before")
+    found = join_keys(placed, located.drop("_before"), [*group, "_range"])
+    return found.where((F.col("k") > F.col("below")) & (F.col("k") <= F.col("_upto"))).select(*group, "k", value, "below")
 
 
-def exact_median(rows: DataFrame, group: list[str], value: str, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def exact_median(rows: DataFrame, group: list[str], value: str, ranges: int | None = None) -> DataFrame:
     """``group, n, median``: the middle value, or the mean of the two middle values."""
-    counts = rows.groupBy(*group).agg(F.count("*").alias("n"))
-    middle = F.array_distinct(F.array(F.expr("(n + 1) div 2"), F.expr("(n + 2) div 2")))
-    targets = materialize(counts.select("*", F.explode(middle).alias("k")))
-    picked = join_keys(select_ranks(rows, group, value, targets, window_rows), targets, [*group, "k"])
-    return picked.groupBy(*group, "n").agg(F.avg(value).alias("median"))
+    ordered = _range_sorted(rows, group, value, ranges)
+    middles = F.expr("(n + 1) div 2"), F.expr("(n + 2) div 2")
+    start, end = F.col("_before"), F.col("_before") + F.col("_rows")
+    starts = _range_starts(ordered, group).where((middles[1] > start) & (middles[0] <= end))
+    placed = _placed(ordered, starts, group, value)
+    at = [F.max(F.when((k > F.col("below")) & (k <= F.col("_upto")), F.col(value))) for k in middles]
+    return placed.groupBy(*group, "n").agg(((at[0] + at[1]) / 2).alias("median"))
