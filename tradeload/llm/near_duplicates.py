@@ -224,11 +224,25 @@ def connected(links: DataFrame) -> DataFrame:
             return labels
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar, looked at in full where their tokens agree enough."""
+def _full_sets_of(wanted: DataFrame, texts: DataFrame, classes: DataFrame) -> DataFrame:
+    """``class, set`` of the wanted classes, built anew from a text of each."""
+    ids = classes.join(wanted.distinct(), "class", "left_semi").select(F.col("first_id").alias("doc_id"))
+    chosen = texts.join(stored(ids, "wanted"), "doc_id", "left_semi")
+    sets = chosen.select(F.arrow_udf(_classes, "binary")("text").alias("class"), F.arrow_udf(_full_sets, "binary")("text").alias("set"))
+    return stored(sets.dropDuplicates(["class"]), "sets")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar.
+
+    Full sets are built only for pairs whose tokens agree enough.
+    """
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("tokens").alias(f"{side}_tokens")), side)
     pairs = stored(pairs.where(F.arrow_udf(similarity.agreeing, "boolean")("a_tokens", "b_tokens")).select("a", "b"), "pairs")
+    if pairs.isEmpty():
+        return pairs
+    sets = _full_sets_of(pairs.select("a").union(pairs.select("b")).toDF("class"), texts, classes)
     compared = pairs
     for side in ("a", "b"):
         compared = compared.join(sets.toDF(side, f"{side}_set"), side)
@@ -249,7 +263,7 @@ def _split_members(nodes: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _join_large_nodes(
-    nodes: DataFrame, roots: DataFrame, central: DataFrame, classes: DataFrame, sets: DataFrame, similarity: Similarity
+    nodes: DataFrame, roots: DataFrame, central: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """``roots`` after all links within ``nodes``, however large these are.
 
@@ -265,7 +279,7 @@ def _join_large_nodes(
             break
         hubs = many.join(central, "class").groupBy("path").agg(F.max(F.struct("central", "class", "root")).alias("hub"))
         stars = many.join(hubs, "path").where("root <> hub.root").select(F.col("class").alias("a"), F.col("hub.class").alias("b"))
-        roots = _joined_roots(roots, _confirmed(stars.distinct(), classes, sets, similarity))
+        roots = _joined_roots(roots, _confirmed(stars.distinct(), classes, texts, similarity))
         members, before = _split_members(nodes, roots), n
     if members.isEmpty():
         return roots
@@ -281,6 +295,7 @@ def _join_large_nodes(
             F.explode(F.sequence(F.lit(0).cast("long"), number[other] - 1)).alias(other),
         ).select("path", "size", "outsiders", "class", "root", "outside")
 
+    sets = _full_sets_of(members.select("class"), texts, classes)
     rows = dealt(True).union(dealt(False)).join(classes.select("class", "tokens"), "class").join(sets, "class")
     links = rows.groupBy("path", "size", "outsiders").applyInArrow(lambda table: similarity.block_links(table), "a binary, b binary")
     return _joined_roots(roots, stored(links.distinct(), "links"))
@@ -308,15 +323,11 @@ def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) ->
     central = nodes.groupBy("class").agg(F.sum(F.log2("size")).alias("central"))
     central = stored(central, "central")
 
-    wanted = classes.join(central, "class", "left_semi").select(F.col("first_id").alias("doc_id"))
-    texts = documents.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    sets = texts.select(F.arrow_udf(_classes, "binary")("text").alias("class"), F.arrow_udf(_full_sets, "binary")("text").alias("set"))
-    sets = stored(sets.dropDuplicates(["class"]), "sets")
-
+    texts = documents.select("doc_id", "text")
     ranked = nodes.join(central, "class")
     hubs = ranked.groupBy("path").agg(F.max(F.struct("central", "class"))["class"].alias("b"))
     stars = nodes.select("path", F.col("class").alias("a")).join(hubs, "path").where("a <> b").select("a", "b").distinct()
-    links = _confirmed(stars, classes, sets, similarity)
+    links = _confirmed(stars, classes, texts, similarity)
 
     roots = connected(links)
     leaves = nodes.where(F.col("size") <= LEAF).select("path", "class")
@@ -330,8 +341,8 @@ def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) ->
     pair = "array<struct<a: binary, b: binary>>"
     rest = mixed.select(F.explode(F.arrow_udf(similarity.unconnected_pairs, pair)("members")).alias("pair")).select("pair.*")
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    roots = _joined_roots(roots, _confirmed(rest, classes, sets, similarity))
-    return _join_large_nodes(levels[-1].where(F.col("size") > LEAF), roots, central, classes, sets, similarity)
+    roots = _joined_roots(roots, _confirmed(rest, classes, texts, similarity))
+    return _join_large_nodes(levels[-1].where(F.col("size") > LEAF), roots, central, classes, texts, similarity)
 
 
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
