@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tradeload.llm import lexical_search, line_dedup, spelling
+from tradeload.llm import decontamination, lexical_search, line_dedup, spelling
 
 LOWER = {i: i + 32 for i in range(65, 91)}
 DOCUMENTS = "doc_id long, text string"
@@ -153,3 +153,11 @@ def test_search_of_empty_tables(spark):
             spark.createDataFrame(left, DOCUMENTS), spark.createDataFrame(right, "item_id long, text string")
         )
         assert found.collect() == []
+
+
+def test_overlapping_passages_are_cut_by_their_bytes(spark):
+    text, spans = "añb cd éf gh", [(2, 3, 8, 11), (0, 1, 0, 7), (1, 1, 5, 7)]  # first and last word, first byte, end
+    rows = spark.createDataFrame([(text, spans), ("é", [])], "text string, spans array<struct<first: int, last: int, start: int, end: int>>")
+    found = [r[0] for r in rows.select(decontamination.without(F.col("text"), F.col("spans"))).collect()]
+    data = text.encode()
+    assert found == [(data[7:8] + data[11:]).decode(), "é"]

@@ -21,7 +21,7 @@ WINDOW = 10
 # Item words in one automaton (about 100 MB in a Python worker); more items take more passes.
 WORDS_PER_PASS = 200_000
 
-FOUND = "struct<n_words: bigint, spans: array<struct<first: int, last: int>>, items: array<string>>"
+FOUND = "struct<n_words: bigint, spans: array<struct<first: int, last: int, start: int, end: int>>, items: array<string>>"
 
 
 class SuffixAutomaton:
@@ -151,10 +151,17 @@ class SuffixAutomaton:
             for start, end, row in zip(starts[long].tolist(), ends[long].tolist(), texts_of.tolist(), strict=True):
                 spans, items = self.search(hashes[start:end].tolist())
                 shift = start - int(block.first_word[row])
-                rows[row]["spans"] += [{"first": a + shift, "last": b + shift} for a, b in spans]
+                rows[row]["spans"] += [
+                    {
+                        "first": a + shift, "last": b + shift,
+                        "start": int(block.starts[start + a] - block.offsets[row]),
+                        "end": int(block.ends[start + b] - block.offsets[row]),
+                    }
+                    for a, b in spans
+                ]
                 rows[row]["items"] |= items
             results += [row | {"items": sorted(row["items"])} for row in rows]
-        span = pa.struct([("first", pa.int32()), ("last", pa.int32())])
+        span = pa.struct([(name, pa.int32()) for name in ("first", "last", "start", "end")])
         kind = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(span)), ("items", pa.list_(pa.string()))])
         return pa.array(results, kind)
 
@@ -185,6 +192,8 @@ def automata(benchmark: DataFrame, words_per_pass: int = WORDS_PER_PASS) -> Iter
 def find_passages(documents: DataFrame, benchmark: DataFrame, words_per_pass: int = WORDS_PER_PASS) -> DataFrame:
     """Add ``passages``: number of words, spans shared with items, and the items' ids as text.
 
+    A span has its first and last word, and where it starts and ends in the text's bytes.
+
     ``documents`` has ``text`` and any other columns; ``benchmark`` has
     ``item_id, text``.  Words are runs of ASCII letters and digits and of
     non-ASCII characters, A-Z read as a-z.  A null text has no words; an empty
@@ -248,20 +257,20 @@ def contamination(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Cut the spans' words out of the texts."""
-    kept = []
-    for text, found in zip(texts.to_pylist(), spans.to_pylist(), strict=True):
-        if found:
-            block = next(blocks(pa.array([text]), ALPHANUMERIC))
-            data, parts, at = block.data.tobytes(), [], 0
-            for span in sorted(found, key=lambda s: s["first"]):
-                start, end = int(block.starts[span["first"]]), int(block.ends[span["last"]])
-                parts.append(data[at : max(at, start)])
-                at = max(at, end)
-            text = b"".join([*parts, data[at:]]).decode()
-        kept.append(text)
-    return pa.array(kept, pa.string())
+def without(text: Column, spans: Column) -> Column:
+    """The text with the spans cut out."""
+    data = text.cast("binary")
+
+    def cut(done: Column, span: Column) -> Column:
+        between = F.substring(data, done["at"] + 1, F.greatest(span["start"] - done["at"], F.lit(0)))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"), F.concat(done["kept"], between).alias("kept"))
+
+    begin = F.struct(F.lit(0).alias("at"), F.lit("").cast("binary").alias("kept"))
+    rest = F.aggregate(
+        F.sort_array(spans), begin, cut,
+        lambda done: F.concat(done["kept"], F.substring(data, done["at"] + 1, F.octet_length(data))),
+    )
+    return rest.cast("string")
 
 
 def remove_passages(documents: DataFrame, benchmark: DataFrame, max_coverage: float = 0.5) -> DataFrame:
@@ -275,7 +284,7 @@ def remove_passages(documents: DataFrame, benchmark: DataFrame, max_coverage: fl
     found = find_passages(documents.select(F.struct("*").alias("document"), "text"), benchmark)
     spans = F.col("passages.spans")
     found = found.where(words_hit(spans) <= max_coverage * F.col("passages.n_words"))
-    clean = F.when(F.size(spans) > 0, F.arrow_udf(_without, "string")("text", spans)).otherwise(F.col("text"))
+    clean = F.when(F.size(spans) > 0, without(F.col("text"), spans)).otherwise(F.col("text"))
     found = found.select("document", clean.alias("_clean"), (F.size(spans) > 0).alias("_cut"))
     changed = {"text": F.col("_clean")}
     if "n_chars" in columns:
