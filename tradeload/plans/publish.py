@@ -1,11 +1,10 @@
 """Publishing the warehouse to a relational database over JDBC.
 
-Spark's JDBC writer can append or replace a whole table but cannot delete by
-predicate.  Replacing some years of a fact table therefore reads the
-target's other rows (the year filter is pushed to the database), keeps them
-in a reliable checkpoint, and rewrites the table with ``truncate`` so its
-declared column types survive.  Writes run from many tasks in batches; the
-result is verified by counting rows back per table and year in the database.
+New rows are first written to a loading table beside the target, by many tasks
+in batches.  The database then deletes the rows they replace and copies the new
+ones over in one transaction.  So a failure at any point leaves the target as it
+was, and rows of other years are never read or rewritten.  The result is verified
+by counting rows back per table and year.
 
 This needs a database reachable by the job; none is started here.
 """
@@ -17,7 +16,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradeload.config import materialize
 from tradeload.plans.warehouse import Warehouse, read_fact_table
 from tradeload.schema import CODE_LENGTHS, EXPORT, IMPORT, LOOKUPS, MEASURES
 
@@ -35,28 +33,65 @@ def _read(spark: SparkSession, url: str, props: dict, query: str) -> DataFrame:
     return spark.read.format("jdbc").option("url", url).option("query", query).options(**props).load()
 
 
-def write_jdbc(df: DataFrame, url: str, table: str, props: dict, column_types: str | None = None,
+def write_jdbc(df: DataFrame, url: str, table: str, props: dict, mode: str, column_types: str | None = None,
                batch_size: int = 10_000, partitions: int = 8) -> None:
-    """Replace a database table's rows from ``partitions`` tasks in batches; the table is kept (truncate)."""
+    """Write rows to a database table from ``partitions`` tasks in batches."""
     writer = (
-        df.repartition(partitions).write.format("jdbc").mode("overwrite")
-        .option("url", url).option("dbtable", table).option("truncate", "true")
-        .option("batchsize", batch_size).option("numPartitions", partitions).options(**props)
+        df.repartition(partitions).write.format("jdbc").mode(mode)
+        .option("url", url).option("dbtable", table).option("batchsize", batch_size).option("numPartitions", partitions)
+        .options(**props)
     )
     if column_types:
         writer = writer.option("createTableColumnTypes", column_types)
     writer.save()
 
 
-def table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
-    """Whether the database's own catalogue lists the table; errors are passed on."""
+def replacement_statements(target: str, loading: str, columns: Iterable[str], years: Iterable[int] | None) -> list[str]:
+    """SQL that replaces the listed years of ``target``, or all its rows, by those of ``loading``."""
+    names = ", ".join(columns)
+    listed = "" if years is None else f" WHERE co_ano IN ({', '.join(str(int(y)) for y in years)})"
+    return [f"DELETE FROM {target}{listed}", f"INSERT INTO {target} ({names}) SELECT {names} FROM {loading}"]
+
+
+def _connect(spark: SparkSession, url: str, properties: dict):
     jvm = spark.sparkContext._jvm
     settings = jvm.java.util.Properties()
     for key, value in properties.items():
         settings.setProperty(key, str(value))
     if "driver" in properties:
         jvm.java.lang.Class.forName(properties["driver"])
-    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    return jvm.java.sql.DriverManager.getConnection(url, settings)
+
+
+def run_together(connection, statements: Iterable[str]) -> None:
+    """Run statements in one transaction: all of them take effect, or none."""
+    connection.setAutoCommit(False)
+    try:
+        for statement in statements:
+            connection.createStatement().executeUpdate(statement)
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+
+
+def replace_rows(spark: SparkSession, df: DataFrame, url: str, target: str, properties: dict,
+                 years: Iterable[int] | None = None, column_types: str | None = None, **sizes: int) -> None:
+    """Replace the listed years of a database table, or all its rows, by those in ``df``."""
+    if not table_exists(spark, url, target, properties):  # any other error stops the job before it writes
+        write_jdbc(df.limit(0), url, target, properties, "append", column_types, **sizes)
+    loading = f"{target}_loading"
+    write_jdbc(df, url, loading, properties, "overwrite", column_types, **sizes)
+    connection = _connect(spark, url, properties)
+    try:
+        run_together(connection, replacement_statements(target, loading, df.columns, years))
+    finally:
+        connection.close()
+
+
+def table_exists(spark: SparkSession, url: str, table: str, properties: dict) -> bool:
+    """Whether the database's own catalogue lists the table; errors are passed on."""
+    connection = _connect(spark, url, properties)
     try:
         found = connection.getMetaData().getTables(None, None, "%", None)
         while found.next():
@@ -76,22 +111,17 @@ def publish_to_database(spark: SparkSession, warehouse: Warehouse, url: str, pro
     (``co_ano`` null for lookups).
     """
     years = sorted(int(y) for y in years)
-    listed = ", ".join(str(y) for y in years)
+    sizes = {"batch_size": batch_size, "partitions": partitions}
     counts = []
     for flow, target in FACT_TARGETS.items():
         fresh = read_fact_table(spark, warehouse.fact_path(flow), flow).where(F.col("co_ano").isin(years))
-        kept = None
-        if table_exists(spark, url, target, properties):  # any other error stops the job before it writes
-            kept = _read(spark, url, properties, f"SELECT * FROM {target} WHERE co_ano IS NULL OR co_ano NOT IN ({listed})")
-            kept = materialize(kept.select(*fresh.columns))
-        rows = fresh if kept is None else kept.unionByName(fresh)
-        write_jdbc(rows, url, target, properties, fact_column_types(flow), batch_size, partitions)
+        replace_rows(spark, fresh, url, target, properties, years, fact_column_types(flow), **sizes)
         back = _read(spark, url, properties, f"SELECT co_ano, COUNT(*) AS row_count FROM {target} GROUP BY co_ano")
         counts.append(back.select(F.lit(target).alias("table_name"), F.col("co_ano").cast("smallint"),
                                   F.col("row_count").cast("long")))
     for name in LOOKUPS:
         table = spark.read.parquet(warehouse.path(name))
-        write_jdbc(table, url, name, properties, None, batch_size, partitions)
+        replace_rows(spark, table, url, name, properties, **sizes)
         back = _read(spark, url, properties, f"SELECT COUNT(*) AS row_count FROM {name}")
         counts.append(back.select(F.lit(name).alias("table_name"), F.lit(None).cast("smallint").alias("co_ano"),
                                   F.col("row_count").cast("long")))
