@@ -228,9 +228,11 @@ def test_language_model_matches_brute_force(odd_documents):
         found = Counter(min(c, 5) for c in counts)
         return language_model.Discounts.of([found[i] for i in range(1, 6)]).values
 
-    high, low, mass = discounts(pairs.values()), discounts(contexts.values()), Counter()
-    for (a, _), n in pairs.items():
+    before = Counter((b, c) for _, b, c in triples) + Counter({p: n for p, n in pairs.items() if p[0] == "\n"})
+    high, low, mass, behind = discounts(before.values()), discounts(contexts.values()), Counter(), Counter()
+    for (a, _), n in before.items():
         mass[a] += high[min(n, 3)]
+        behind[a] += n
     top, pair_mass = discounts(triples.values()), Counter()
     for (a, b, _), n in triples.items():
         pair_mass[a, b] += top[min(n, 3)]
@@ -238,8 +240,8 @@ def test_language_model_matches_brute_force(odd_documents):
 
     def probability(a, b):
         usual = max(contexts[b] - low[min(contexts[b], 3)], 0) / len(pairs) + spare
-        n = pairs[a, b]
-        return (max(n - high[min(n, 3)], 0) + mass[a] * usual) / words[a] if words[a] else usual
+        n = before[a, b]
+        return (n - high[min(n, 3)] + mass[a] * usual) / behind[a] if behind[a] else usual
 
     def after_two(a, b, c):
         n, total = triples[a, b, c], pairs[a, b]
@@ -251,6 +253,9 @@ def test_language_model_matches_brute_force(odd_documents):
         expected = math.log10(probability("\n", text[0]))
         expected += sum(math.log10(after_two(*t)) for t in zip(["\n", *text], text, text[1:], strict=False))
         assert row.score == pytest.approx(expected, rel=1e-4)
+        scale = sum(words.values()) + 0.1 * (len(words) + 1)
+        assert row.train_tokens == sum(words.values())
+        assert row.base_score == pytest.approx(sum(math.log10((words[w] + 0.1) / scale) for w in text))
 
 
 def test_quality_classifier_on_held_out_documents(spark):

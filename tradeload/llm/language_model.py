@@ -1,4 +1,8 @@
-"""Trigram model over an interpolated modified Kneser-Ney bigram model, counted in Spark.
+"""Interpolated modified Kneser-Ney trigram model, counted in Spark.
+
+Below the trigrams, a pair of words counts as often as there are distinct words
+before it, and a word as often as there are distinct words before that.  Pairs
+at the start of a text have nothing before them and keep their own counts.
 
 Counts live in the shared folder as sorted arrays of hashes, cut into shards of
 bounded size.  Workers memory-map the arrays to score texts, so the model may
@@ -18,7 +22,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeload.llm.shared_files import map_array, write_array
@@ -53,22 +58,49 @@ def _summed(keys: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndar
     return keys[starts], np.add.reduceat(counts, starts) if len(starts) else counts
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """Compress numbers byte by byte of their width, since the upper bytes are mostly equal."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
+
+
+def _unpack(packed: list[bytes], kind: str) -> np.ndarray:
+    width, found = np.dtype(kind).itemsize, [np.zeros(0, kind)]
+    for data in packed:
+        planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1)
+        found.append(np.ascontiguousarray(planes.T).view(kind).ravel())
+    return np.concatenate(found)
+
+
 def _shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
     """Shards are ranges of keys of equal width."""
     return ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
 
 
 def _parts(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Cut sorted keys at ``bounds``, a row per shard that has any."""
+    """Cut keys at ``bounds``, a row per shard that has any; a shard's keys are sorted and sent as differences."""
     for shard, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)):
         if a < b:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([shard], pa.int32()), pa.array([keys[a:b].tobytes()]), pa.array([counts[a:b].tobytes()])],
+                [pa.array([shard], pa.int32()), pa.array([_pack(np.diff(keys[a:b], prepend=keys.dtype.type(0)))]), pa.array([_pack(counts[a:b])])],
                 ["shard", "keys", "counts"],
             )
 
 
-def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], shards: int) -> DataFrame:
+def _keys(packed: list[bytes], kind: str) -> np.ndarray:
+    """The keys of some rows of ``_parts``, one row after the other."""
+    return np.concatenate([np.zeros(0, kind), *(np.cumsum(_unpack([data], kind), dtype=kind) for data in packed)])
+
+
+def _dealt(keys: np.ndarray, counts: np.ndarray, shards: int, factor: np.uint64) -> Iterator[pa.RecordBatch]:
+    """Sorted keys by the shard in which they lie once multiplied by ``factor``."""
+    shard = _shard_of(keys * factor, shards).astype(np.min_scalar_type(shards))
+    order = np.argsort(shard, kind="stable")
+    return _parts(keys[order], counts[order], np.searchsorted(shard[order], np.arange(shards + 1)))
+
+
+def _count(
+    texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], shards: int, factor: np.uint64 = np.uint64(1)
+) -> DataFrame:
     """Count keys map-side; a row holds one task's counts for one shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,7 +109,7 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], shards
         def flush():
             keys, counts = _summed(np.concatenate(waiting))
             waiting.clear()
-            return _parts(keys, counts, np.searchsorted(_shard_of(keys, shards), np.arange(shards + 1)))
+            return _dealt(keys, counts, shards, factor)
 
         for batch in batches:
             for hashes, _ in _tokens(batch.column(0)):
@@ -92,11 +124,6 @@ def _count(texts: DataFrame, keys_of: Callable[[np.ndarray], np.ndarray], shards
     return texts.mapInArrow(count, PARTS)
 
 
-def _merged(table: pa.Table, count_type: str) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.frombuffer(b"".join(table["keys"].to_pylist()), np.uint64)
-    return _summed(keys, np.frombuffer(b"".join(table["counts"].to_pylist()), count_type).astype(np.uint64))
-
-
 def _frequencies(counts: np.ndarray) -> list[int]:
     """How many counts are 1, 2, 3, 4, and more."""
     found = np.bincount(np.minimum(counts, 5).astype(np.int64), minlength=6)
@@ -106,18 +133,19 @@ def _frequencies(counts: np.ndarray) -> list[int]:
 SHARD = "shard int, keys string, counts string, size long, total long, frequencies array<long>"
 
 
-def _write_counts(parts: DataFrame, folder: str, name: str) -> list:
-    """Add up each shard's counts and write them; the shards' names and sizes."""
+def _write_counts(parts: DataFrame, folder: str, name: str, factor: np.uint64 = np.uint64(1), with_keys: bool = True) -> list:
+    """Add up each shard's counts and write them in the order of the keys times ``factor``; the files' names and sizes."""
 
     def merge(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        keys, counts = _merged(table, "u4")
+        keys = _keys(table["keys"].to_pylist(), "u8") * factor
+        keys, counts = _summed(keys, _unpack(table["counts"].to_pylist(), "u4").astype(np.uint64))
         total = int(counts.sum())
         counts = counts.astype(np.min_scalar_type(counts.max()))
         return pa.table(
             {
                 "shard": pa.array([shard], pa.int32()),
-                "keys": [write_array(folder, f"{name}-keys", keys)],
+                "keys": pa.array([write_array(folder, f"{name}-keys", keys) if with_keys else None], pa.string()),
                 "counts": [write_array(folder, f"{name}-counts", counts)],
                 "size": [len(keys)], "total": [total], "frequencies": [_frequencies(counts)],
             }
@@ -172,9 +200,9 @@ def _each(values: np.ndarray, look_up) -> list[np.ndarray]:
 
 
 def _pairs(ids: np.ndarray, end: int) -> np.ndarray:
-    """Keys of each token and the one before it; ``ids`` starts with a text."""
+    """Each token's id below that of the one before it; ``ids`` starts with a text."""
     before = np.concatenate([[end], ids[:-1]]).astype(np.uint64)
-    return ((before << np.uint64(32)) | ids.astype(np.uint64)) * _SPREAD
+    return (before << np.uint64(32)) | ids.astype(np.uint64)
 
 
 @dataclass(frozen=True)
@@ -248,7 +276,7 @@ def _count_triples(texts: DataFrame, folder: str, words: SortedShards, pairs: So
         for batch in batches:
             for hashes, _ in _tokens(batch.column(0)):
                 (ids,) = _each(hashes, lambda ordered: words.find(ordered, counts=False)[:1])
-                (at,) = _each(_pairs(ids, end), lambda ordered: pairs.find(ordered, counts=False)[:1])
+                (at,) = _each(_pairs(ids, end) * _SPREAD, lambda ordered: pairs.find(ordered, counts=False)[:1])
                 later = _continued(hashes)
                 for shard, own, places in _by_shard(at[later - 1], pairs):
                     waiting.setdefault(shard, []).append((places << np.uint64(32)) | ids[later[own]].astype(np.uint64))
@@ -279,6 +307,31 @@ def _count_triples(texts: DataFrame, folder: str, words: SortedShards, pairs: So
     return Triples(folder, {r["shard"]: (r["keys"], r["counts"], r["mass"]) for r in rows}, discounts)
 
 
+def _count_contexts(
+    spark: SparkSession, folder: str, words: SortedShards, pairs: SortedShards, triples: Triples, shards: int
+) -> list:
+    """Distinct words before each pair, in the order of ``pairs``; for pairs that start a text, their counts."""
+    end = np.uint64(words.find(np.array([END]), counts=False)[0][0]) if words.names else np.uint64(0)
+    low = np.uint64(2**32 - 1)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                keys = map_array(folder, row["keys"]) * _GATHER
+                first = np.flatnonzero(keys >> np.uint64(32) == end)
+                order = np.argsort(keys[first])
+                yield from _dealt(keys[first][order], map_array(folder, row["counts"])[first][order].astype(np.uint32), shards, _SPREAD)
+                if row["triples"]:
+                    found = map_array(folder, row["triples"])
+                    middle = (keys & low)[(found >> np.uint64(32)).astype(np.int64)]
+                    yield from _dealt(*_summed((middle << np.uint64(32)) | (found & low)), shards, _SPREAD)
+
+    files = [(i, *names, triples.shards.get(i, (None,))[0]) for i, names in enumerate(pairs.names)]
+    files = spark.createDataFrame(files, "shard int, keys string, counts string, triples string")
+    parts = files.repartitionByRange(max(len(pairs.names), 1), "shard").mapInArrow(count, PARTS)
+    return _write_counts(parts, folder, "pair-contexts", _SPREAD, with_keys=False)
+
+
 @dataclass
 class KneserNey:
     """A trained model; ``score`` is a column expression over texts."""
@@ -286,7 +339,8 @@ class KneserNey:
     words: SortedShards
     pairs: SortedShards
     folder: str
-    word_values: dict[int, tuple[str, str]]  # by vocabulary shard: discounted mass, number of contexts
+    pair_contexts: list[str]  # by shard of pairs: distinct words before each
+    word_values: dict[int, tuple[str, str, str]]  # by vocabulary shard: see ``_values``
     discounts: Discounts
     context_discounts: Discounts
     context_total: int
@@ -294,17 +348,27 @@ class KneserNey:
     tokens: int
     triples: Triples
 
-    def _values(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Discounted mass after each word, and contexts before it, by sorted position; 0 for -1."""
-        mass, contexts = np.zeros(len(at)), np.zeros(len(at), np.int64)
+    def _values(self, at: np.ndarray) -> list[np.ndarray]:
+        """By sorted position of a word, 0 for -1.
+
+        Discounted mass and total count of the pairs that start with the word,
+        and the number of distinct words before it.
+        """
+        values = [np.zeros(len(at)), np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)]
         cuts = np.searchsorted(at, self.words.first)
         for i in np.flatnonzero(np.diff(cuts)).tolist():
-            names = self.word_values.get(i)
-            if names:
-                own = slice(cuts[i], cuts[i + 1])
-                place = at[own] - self.words.first[i]
-                mass[own], contexts[own] = (map_array(self.folder, n)[place] for n in names)
-        return mass, contexts
+            own = slice(cuts[i], cuts[i + 1])
+            for value, name in zip(values, self.word_values.get(i, ()), strict=False):
+                value[own] = map_array(self.folder, name)[at[own] - self.words.first[i]]
+        return values
+
+    def _pair(self, ordered: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Position, count and number of distinct words before, of each of some sorted pairs."""
+        at, counts = self.pairs.find(ordered)
+        contexts = np.zeros(len(at), np.int64)
+        for i, own, places in _by_shard(at, self.pairs):
+            contexts[own] = map_array(self.folder, self.pair_contexts[i])[places.astype(np.int64)]
+        return at, counts, contexts
 
     def score_texts(self, texts: pa.Array) -> pa.Array:
         distinct = int(self.words.first[-1])
@@ -314,25 +378,23 @@ class KneserNey:
         def word(ordered):
             at, counts = self.words.find(ordered)
             order = np.argsort(at)
-            mass, contexts = np.zeros(len(at)), np.zeros(len(at), np.int64)
-            mass[order], contexts[order] = self._values(at[order])
-            return at, counts, mass, contexts
+            back = np.empty_like(order)
+            back[order] = np.arange(len(at))
+            return at, counts, *(value[back] for value in self._values(at[order]))
 
         for hashes, ends in _tokens(texts):
-            at, counts, mass, contexts = _each(hashes, word)
+            at, counts, mass, total, contexts = _each(hashes, word)
             end = ends[0]
             before = np.concatenate([[end], np.arange(len(at) - 1)])
             usual = np.maximum(contexts - self.context_discounts(contexts), 0) / max(self.context_total, 1)
             usual += self.spare / (distinct + 1)
             seen = np.flatnonzero((at >= 0) & (at[before] >= 0))
-            together = np.zeros(len(at), np.int64)
+            together, distinct_before = np.zeros(len(at), np.int64), np.zeros(len(at), np.int64)
             keys = ((at[before[seen]].astype(np.uint64) << np.uint64(32)) | at[seen].astype(np.uint64)) * _SPREAD
             pair_at = np.full(len(at), -1, np.int64)
-            pair_at[seen], together[seen] = _each(keys, self.pairs.find)
-            total = np.maximum(counts[before], 1)
-            own = (together - self.discounts(together)) / total
-            rest = np.where(counts[before] > 0, mass[before] / total, 1.0)
-            chance = own + rest * usual
+            pair_at[seen], together[seen], distinct_before[seen] = _each(keys, self._pair)
+            own = distinct_before - self.discounts(distinct_before) + mass[before] * usual
+            chance = np.where(total[before] > 0, own / np.maximum(total[before], 1), usual)
             later = _continued(hashes)
             later = later[pair_at[later - 1] >= 0]
             chance[later] = self.triples.score(self.pairs, pair_at[later - 1], together[later - 1], at[later], chance[later])
@@ -369,54 +431,56 @@ def train(documents: DataFrame) -> KneserNey:
         (ids,) = _each(hashes, lambda ordered: words.find(ordered, counts=False)[:1])
         return _pairs(ids, int(words.find(np.array([END]), counts=False)[0][0]))
 
-    paired = _write_counts(_count(texts, pair_keys, 2 * shards), folder, "pairs")
-    frequencies = np.sum([r["frequencies"] for r in paired], axis=0).tolist() if paired else [0] * 5
-    discounts = Discounts.of(frequencies)
+    paired = _write_counts(_count(texts, pair_keys, 2 * shards, _SPREAD), folder, "pairs", _SPREAD)
+    pairs = SortedShards(folder, paired)
+    triples = _count_triples(texts, folder, words, pairs)
+    contexts = _count_contexts(documents.sparkSession, folder, words, pairs, triples, 2 * shards)
+    discounts = Discounts.of(np.sum([r["frequencies"] for r in contexts], axis=0).tolist() if contexts else [0] * 5)
 
-    # Every distinct pair gives its first word some discounted mass and its second word one more context.
+    # Every distinct pair adds to the counts behind its first word, and gives its second word one more context.
     def by_word(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys = map_array(folder, row["keys"]) * _GATHER
-                taken = discounts(map_array(folder, row["counts"]))
-                for kind, ids, values in (("mass", keys >> np.uint64(32), taken), ("contexts", keys & np.uint64(2**32 - 1), None)):
-                    ids, values = _summed(ids, values)
+                keys, counts = map_array(folder, row["keys"]) * _GATHER, map_array(folder, row["counts"])
+                first, second = keys >> np.uint64(32), keys & np.uint64(2**32 - 1)
+                values = {"mass": (first, discounts(counts)), "total": (first, counts.astype(float)), "contexts": (second, None)}
+                for kind, (ids, numbers) in values.items():
+                    ids, numbers = _summed(ids, numbers)
                     bounds = np.searchsorted(ids, words.first.astype(np.uint64))
-                    for part in _parts(ids.astype(np.uint32), values.astype(np.float32), bounds):
+                    for part in _parts(ids.astype(np.uint32), numbers.astype(float), bounds):
                         yield part.append_column("kind", pa.array([kind]))
 
     def merge(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         size = int(words.first[shard + 1] - words.first[shard])
-        sums = {"mass": np.zeros(size), "contexts": np.zeros(size)}
-        for part in table.to_batches():
-            for kind, ids, values in zip(*(part.column(c) for c in ("kind", "keys", "counts")), strict=True):
-                at = np.frombuffer(ids.as_buffer(), np.uint32) - words.first[shard]
-                sums[kind.as_py()][at] += np.frombuffer(values.as_buffer(), np.float32)
-        contexts = sums["contexts"].astype(np.int64)
+        sums = {kind: np.zeros(size) for kind in ("mass", "total", "contexts")}
+        for row in table.to_pylist():
+            sums[row["kind"]][_keys([row["keys"]], "u4") - words.first[shard]] += _unpack([row["counts"]], "f8")
+        names = [write_array(folder, "mass", sums["mass"].astype(np.float32))]
+        for kind in ("total", "contexts"):
+            numbers = sums[kind].astype(np.int64)
+            names.append(write_array(folder, kind, numbers.astype(np.min_scalar_type(numbers.max()))))
         return pa.table(
             {
-                "shard": pa.array([shard], pa.int32()),
-                "keys": [write_array(folder, "mass", sums["mass"].astype(np.float32))],
-                "counts": [write_array(folder, "contexts", contexts.astype(np.min_scalar_type(contexts.max())))],
-                "size": [size], "total": [int(contexts.sum())], "frequencies": [_frequencies(contexts)],
+                "shard": pa.array([shard], pa.int32()), "files": pa.array([names]),
+                "total": [int(numbers.sum())], "frequencies": [_frequencies(numbers)],
             }
         )
 
     spark = documents.sparkSession
-    files = spark.createDataFrame([(r["shard"], r["keys"], r["counts"]) for r in paired], "shard int, keys string, counts string")
+    files = [(r["shard"], r["keys"], c["counts"]) for r, c in zip(paired, contexts, strict=True)]
+    files = spark.createDataFrame(files, "shard int, keys string, counts string")
     files = files.repartitionByRange(max(len(paired), 1), "shard")
-    values = files.mapInArrow(by_word, f"{PARTS}, kind string").groupBy("shard").applyInArrow(merge, SHARD)
+    values = files.mapInArrow(by_word, f"{PARTS}, kind string").groupBy("shard")
+    values = values.applyInArrow(merge, "shard int, files array<string>, total long, frequencies array<long>")
     values = stored(values, "word-values").collect()
     context_frequencies = np.sum([r["frequencies"] for r in values], axis=0).tolist() if values else [0] * 5
     context_discounts = Discounts.of(context_frequencies)
     total = sum(r["total"] for r in values)
     taken = np.dot(context_discounts(np.arange(1, 6)), context_frequencies)
-    pairs = SortedShards(folder, paired)
     return KneserNey(
-        words, pairs, folder, {r["shard"]: (r["keys"], r["counts"]) for r in values},
-        discounts, context_discounts, total, float(taken / total) if total else 1.0, tokens,
-        _count_triples(texts, folder, words, pairs),
+        words, pairs, folder, [r["counts"] for r in contexts], {r["shard"]: tuple(r["files"]) for r in values},
+        discounts, context_discounts, total, float(taken / total) if total else 1.0, tokens, triples,
     )
 
 
