@@ -176,6 +176,22 @@ def test_benchmark_passages_match_brute_force(spark, odd_documents):
     assert not decontamination.contamination(clean, benchmark).where("n_items > 0 and n_words > 100").count()
 
 
+@pytest.mark.parametrize(("percent", "changes"), [(80, 7), (85, 5)])
+def test_pairs_among_pages_of_one_template_are_found(spark, percent, changes):
+    """500 pairs just above the threshold, in 1,000 pages that share seven tenths of their passages."""
+    rng, template, rows = np.random.default_rng(percent), words_from(3, 300), []
+    for pair in range(500):
+        page = template + [f"p{pair}x{i}" for i in range(60)]
+        other = page.copy()
+        for place in rng.choice(np.arange(5, 355, 6), changes, replace=False).tolist():
+            other[place] = f"c{pair}x{place}"
+        rows += [(2 * pair, " ".join(page)), (2 * pair + 1, " ".join(other))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), percent).collect()
+    component = {r.doc_id: r.component_id for r in found}
+    assert all(c // 2 == d // 2 for d, c in component.items())
+    assert sum(component[2 * i + 1] == 2 * i for i in range(500)) >= 475
+
+
 def test_mix_meets_targets_without_exceeding_limits(odd_documents):
     sized = odd_documents.select("doc_id", "source", F.size(F.split("text", r"\s+")).alias("size"))
     rows = mixing.mix_sources(sized).collect()

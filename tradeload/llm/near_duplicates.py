@@ -4,6 +4,9 @@ Texts are sets of five-word shingles.  Each of several independent trees
 branches the texts by minwise tokens: texts that share the chosen token go down
 the same branch, which two similar texts do with a probability equal to their
 similarity.  Large nodes branch again; small ones are compared exhaustively.
+The first trees hold all texts.  Texts that share much with many others, such as
+pages built on one template, branch often, and each branching may part two
+similar ones; they go through more trees until the stated recall is reached.
 
 Copies are merged before the search.  In groups of thousands of near copies no
 node gets small soon, and comparing all pairs would be quadratic.  There every
@@ -32,12 +35,19 @@ TREES, LEVELS = 8, 8
 LEAF = 64
 BLOCK = 256
 TOKENS = TREES * LEVELS
+RECALL = 0.97  # of the links between texts that stay in large nodes up to the last level
+DEEP = 3  # links that survive so few branchings are found by the first trees
 
 _rng = np.random.default_rng(85)
 _PLACES = _rng.integers(1, 2**63, SHINGLE + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ORDERS = _rng.integers(1, 2**63, (TOKENS, 2), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+def _token_of(tree: int, level: int) -> int:
+    """The token by which a tree branches: each ``TREES`` trees deal all tokens out anew."""
+    return int(np.random.default_rng(tree // TREES).permutation(TOKENS)[tree % TREES * LEVELS + level])
+
+
 def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of every text, sorted, and where each text's begin."""
     words, first = block.hashes(), block.first_word
@@ -129,6 +139,17 @@ class Similarity:
                 return n
         return TOKENS
 
+    @cached_property
+    def trees(self) -> int:
+        """Trees after which similar texts have shared all branches of one with a probability of ``RECALL``."""
+        share = self.percent / 100
+        chances = [comb(TOKENS, n) * share**n * (1 - share) ** (TOKENS - n) for n in range(TOKENS + 1)]
+        parted = [1 - comb(n, LEVELS) / comb(TOKENS, LEVELS) for n in range(TOKENS + 1)]
+        trees = TREES
+        while sum(c * p**trees for c, p in zip(chances, parted, strict=True)) > 1 - RECALL:
+            trees += 1
+        return trees
+
     def alike(self, a: np.ndarray, b: np.ndarray) -> bool:
         both = np.concatenate([a, b])
         both.sort(kind="stable")
@@ -183,25 +204,37 @@ class Similarity:
         return pa.Table.from_pylist(links, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
 
 
-def _branches(classes: DataFrame) -> list[DataFrame]:
-    """The nodes of all trees, level by level: ``tree, path, class, size`` of nodes with company."""
+def _branches(classes: DataFrame, trees: range) -> list[DataFrame]:
+    """The nodes of some trees, level by level: ``tree, path, class, size`` of nodes with company.
+
+    If ``classes`` has ``root``, nodes within one component are left out.
+    """
+    own = [c for c in ("class", "root") if c in classes.columns]
+    tokens = F.array(*(F.lit(_token_of(tree, level)) for tree in trees for level in range(LEVELS)))
 
     def token(level: int) -> Column:
-        return F.substring("tokens", F.lit(4) * (F.col("tree") * LEVELS + level) + 1, F.lit(4))
+        return F.substring("tokens", F.lit(4) * F.get(tokens, (F.col("tree") - trees[0]) * LEVELS + level) + 1, F.lit(4))
 
-    rows = classes.select("class", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    rows = rows.select("tree", "class", F.xxhash64("tree", token(0)).alias("path"))
+    rows = classes.select(*own, "tokens", F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1]))).alias("tree"))
+    rows = rows.select("tree", *own, F.xxhash64("tree", token(0)).alias("path"))
     levels = []
     for level in range(1, LEVELS + 1):
-        sizes = rows.groupBy("path").agg(F.count("*").alias("size")).where("size > 1")
-        levels.append(stored(rows.join(sizes, "path"), "nodes"))
+        sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.min(own[-1]).alias("low"), F.max(own[-1]).alias("high"))
+        levels.append(stored(rows.join(sizes.where("low <> high").select("path", "size"), "path"), "nodes"))
         large = levels[-1].where(F.col("size") > LEAF)
         if level == LEVELS or large.isEmpty():
             break
         rows = large.join(classes.select("class", "tokens"), "class").select(
-            "tree", "class", F.xxhash64("path", token(level)).alias("path")
+            "tree", *own, F.xxhash64("path", token(level)).alias("path")
         )
-    return levels
+    return [level.drop("root") for level in levels]
+
+
+def _all_nodes(levels: list[DataFrame]) -> DataFrame:
+    nodes = levels[0]
+    for level in levels[1:]:
+        nodes = nodes.union(level)
+    return nodes
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -313,24 +346,11 @@ def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
     return moved.union(joined.join(roots, "class", "left_anti").select("class", "root"))
 
 
-def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
-    """``class, root`` of every set that is similar to another one."""
-    levels = _branches(classes)
-    nodes = levels[0]
-    for level in levels[1:]:
-        nodes = nodes.union(level)
-    # Texts with few changes stay in large nodes for longest.
-    central = nodes.groupBy("class").agg(F.sum(F.log2("size")).alias("central"))
-    central = stored(central, "central")
-
-    texts = documents.select("doc_id", "text")
-    ranked = nodes.join(central, "class")
-    hubs = ranked.groupBy("path").agg(F.max(F.struct("central", "class"))["class"].alias("b"))
-    stars = nodes.select("path", F.col("class").alias("a")).join(hubs, "path").where("a <> b").select("a", "b").distinct()
-    links = _confirmed(stars, classes, texts, similarity)
-
-    roots = connected(links)
-    leaves = nodes.where(F.col("size") <= LEAF).select("path", "class")
+def _join_nodes(
+    levels: list[DataFrame], roots: DataFrame, central: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """``roots`` after all links within the small nodes of ``levels`` and the large ones of the last level."""
+    leaves = _all_nodes(levels).where(F.col("size") <= LEAF).select("path", "class")
     leaves = leaves.join(classes.select("class", "tokens"), "class").join(roots, "class", "left")
     leaves = leaves.withColumn("root", F.coalesce("root", "class"))
     mixed = leaves.groupBy("path").agg(
@@ -345,6 +365,31 @@ def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) ->
     return _join_large_nodes(levels[-1].where(F.col("size") > LEAF), roots, central, classes, texts, similarity)
 
 
+def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """``class, root`` of every set that is similar to another one."""
+    levels = _branches(classes, range(TREES))
+    nodes = _all_nodes(levels)
+    # Texts with few changes stay in large nodes for longest.
+    central = nodes.groupBy("class").agg(F.sum(F.log2("size")).alias("central"))
+    central = stored(central, "central")
+
+    texts = documents.select("doc_id", "text")
+    ranked = nodes.join(central, "class")
+    hubs = ranked.groupBy("path").agg(F.max(F.struct("central", "class"))["class"].alias("b"))
+    stars = nodes.select("path", F.col("class").alias("a")).join(hubs, "path").where("a <> b").select("a", "b").distinct()
+    roots = connected(_confirmed(stars, classes, texts, similarity))
+    roots = _join_nodes(levels, roots, central, classes, texts, similarity)
+    if len(levels) <= DEEP or similarity.trees == TREES:
+        return roots
+
+    roots = stored(roots, "roots")
+    deep = levels[DEEP - 1].where(F.col("size") > LEAF).select("class").distinct()
+    deep = classes.select("class", "tokens").join(deep, "class", "left_semi").join(roots, "class", "left")
+    deep = stored(deep.withColumn("root", F.coalesce("root", "class")), "deep")
+    more = _branches(deep, range(TREES, similarity.trees))
+    return _join_nodes(more, roots, central, classes, texts, similarity)
+
+
 def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """``doc_id, n_shingles, class, root`` of every document; texts without words have no root."""
     sketched = small_batches(documents).select("doc_id", F.arrow_udf(_sketch, SKETCH)("text").alias("sketch"))
