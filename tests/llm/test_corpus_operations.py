@@ -201,7 +201,34 @@ def test_mix_meets_targets_without_exceeding_limits(odd_documents):
         own = [r for r in rows if r.source == source]
         assert abs(sum(r.taken for r in own) - own[0].target) < 1
     assert sorted(map(str, rows)) == sorted(map(str, mixing.mix_sources(sized.repartition(7)).collect()))
-    assert mixing.mixed_documents(odd_documents).columns == odd_documents.columns
+    clashing = odd_documents.selectExpr("*", "1 size", "2 taken", "3 slot", "4 document", "5 _key", "6 id")
+    assert mixing.mixed_documents(clashing).dtypes == clashing.dtypes
+    assert mixing.mixed_documents(clashing).count()
+
+
+def test_token_stage_takes_rows_that_no_file_holds(spark, odd_documents):
+    rows = corpus_pipeline.write_token_files(spark, odd_documents, "")
+    assert rows.count() == odd_documents.count()
+    assert corpus_pipeline.write_token_files(spark, odd_documents.limit(0), "").count() == 0
+
+
+def test_token_files_keep_the_weights_in_every_stretch(spark, monkeypatch):
+    rows = [(i, " ".join(words_from(i, 100)), "abc"[i % 3], f"line\nbreak {i}") for i in range(3000)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string, note string")
+
+    def order():
+        mixed = stored(mixing.mixed_documents(documents), "mixed")
+        found = corpus_pipeline.write_token_files(spark, mixed, "").orderBy("start").collect()
+        return [r.doc_id for r in found]
+
+    ids = order()
+    sources = np.array([i % 3 for i in ids])
+    shares = np.bincount(sources) / len(ids)
+    assert shares == pytest.approx([4 / 9, 10 / 27, 5 / 27], abs=0.002)
+    for stretch in np.array_split(sources, 10):
+        assert np.bincount(stretch, minlength=3) / len(stretch) == pytest.approx(shares, abs=0.05)
+    monkeypatch.setattr(mixing, "GOLDEN", 0.0)
+    assert order() != ids
 
 
 def test_targets_reshare_what_exceeds_a_source():

@@ -14,15 +14,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradeload.llm.tables import stored
-from tradeload.llm.text_columns import words
 
 GOLDEN = (5**0.5 - 1) / 2
 SHUFFLE_BUCKETS = 4096
 SLOTS_PER_RANGE = 1 << 16
+PIECES = "array<struct<slot:bigint,copy:int,words:bigint>>"
 
 
 @dataclass(frozen=True)
@@ -125,8 +126,8 @@ def mix_sources(documents: DataFrame, plan: MixPlan | None = None) -> DataFrame:
 
     ``documents`` has ``doc_id, source`` and ``size`` (words; null counts as
     0), and may have further columns, which are kept.  Adds ``source_size,
-    target, pieces`` (an array of ``slot, words`` in slot order) and ``taken``,
-    the words taken in all.  A document is taken at most ``max_repeats`` times.
+    target, pieces`` (an array of ``slot, copy, words`` in slot order) and
+    ``taken``, the words taken in all; ``copy`` counts a document's repeats from 0.  A document is taken at most ``max_repeats`` times.
     Repeated rows count as documents of their own; documents without words
     have no pieces.  The same rows give the same mix whatever their order and
     partitions.  An empty table gives no rows.
@@ -138,8 +139,7 @@ def mix_sources(documents: DataFrame, plan: MixPlan | None = None) -> DataFrame:
     sources = _sources(sized, plan)
     if sources.empty:
         return sized.selectExpr(
-            *own, "0L source_size", "0D target", "cast(array() as array<struct<slot:bigint,words:bigint>>) pieces",
-            "0L taken",
+            *own, "0L source_size", "0D target", f"cast(array() as {PIECES}) pieces", "0L taken",
         )
     listed = spark.createDataFrame(
         list(sources.itertuples(index=False, name=None)),
@@ -159,22 +159,22 @@ def mix_sources(documents: DataFrame, plan: MixPlan | None = None) -> DataFrame:
 
     copies = laid.where("size > 0").select(
         "source_no", "_start", "size", F.floor("target").alias("end"),
-        F.explode(F.array(*[F.col("_start") + F.col("source_size") * i for i in range(plan.max_repeats)])).alias("at"),
+        F.posexplode(F.array(*[F.col("_start") + F.col("source_size") * i for i in range(plan.max_repeats)])).alias("copy", "at"),
     )
     copies = copies.withColumn("to", F.least(F.col("at") + F.col("size"), F.col("end"))).where("at < to")
     parts = copies.select(
-        "source_no", "_start", "at", "to",
+        "source_no", "_start", "copy", "at", "to",
         F.explode(F.sequence(F.floor(F.col("at") / block), F.floor((F.col("to") - 1) / block))).alias("block"),
     ).select(
-        "source_no", "_start", "block",
+        "source_no", "_start", "copy", "block",
         (F.least("to", (F.col("block") + 1) * block) - F.greatest("at", F.col("block") * block)).alias("words"),
     )
     taken = (
         parts.join(schedule(spark, sources), ["source_no", "block"])
         .groupBy("source_no", "_start")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "words"))).alias("pieces"), F.sum("words").alias("taken"))
+        .agg(F.sort_array(F.collect_list(F.struct("slot", "copy", "words"))).alias("pieces"), F.sum("words").alias("taken"))
     )
-    none = F.array().cast("array<struct<slot:bigint,words:bigint>>")
+    none = F.array().cast(PIECES)
     return laid.join(taken, ["source_no", "_start"], "left").select(
         *own, "source_size", "target", F.coalesce("pieces", none).alias("pieces"),
         F.coalesce("taken", F.lit(0)).alias("taken"),
@@ -184,26 +184,38 @@ def mix_sources(documents: DataFrame, plan: MixPlan | None = None) -> DataFrame:
 def mixed_documents(documents: DataFrame, plan: MixPlan | None = None) -> DataFrame:
     """The texts of a mix: ``documents`` repeated or left out as ``mix_sources`` takes them.
 
-    A document taken in part is cut behind the last word taken, which happens
-    once a source.  All columns stay; ``n_chars``, if there, follows the text.
+    Rows come in the order of the slots in which their texts begin, so the
+    sources are near their weights in any stretch of the result, also once it is
+    written (see ``in_written_order``).  A document taken in part, one a source,
+    counts as whole from one half on.  All columns stay as they are, whatever
+    their names.  Documents without words are left out; an empty table gives no rows.
     """
     key = F.xxhash64("text", "source").alias("_key")
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).alias("size")
-    taken = mix_sources(documents.select("doc_id", "source", key, size), plan)
+    mixed = mix_sources(documents.select("doc_id", "source", key, size), plan).where("taken > 0")
     # Rows that are equal in all this share what the mix takes of them.
-    taken = taken.groupBy(F.col("doc_id").alias("_id"), "_key", "size").agg(F.floor(F.avg("taken")).alias("taken"))
-    rows = documents.withColumn("_key", key).join(
-        taken.where("taken > 0").withColumnRenamed("_key", "_other"),
-        F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_other")),
+    shared = mixed.groupBy("doc_id", "_key", "size").agg(F.avg("taken").alias("taken"), F.min("pieces").alias("pieces"))
+    copies = F.sequence(F.lit(0), F.floor(F.col("taken") / F.col("size") + 0.5).cast("int") - 1)
+    begins = F.transform(
+        copies, lambda copy: F.array_min(F.transform(F.filter("pieces", lambda p: p["copy"] == copy), lambda p: p["slot"]))
     )
-    whole, rest = F.floor(F.col("taken") / F.col("size")).cast("int"), F.col("taken") % F.col("size")
-    copies = F.concat(
-        F.array_repeat(F.lit(None).cast("int"), whole), F.when(rest > 0, F.array(rest.cast("int"))).otherwise(F.array())
+    taken = shared.where("2 * taken >= size").select(F.col("doc_id").alias("_id"), F.col("_key").alias("_other"), begins.alias("slots"))
+    rows = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("id"), key).join(
+        taken, F.col("id").eqNullSafe(F.col("_id")) & (F.col("_key") == F.col("_other"))
     )
-    cut = F.array_join(F.slice(words(F.col("text")), F.lit(1), F.col("_words")), " ")
-    rows = rows.withColumn("_words", F.explode(copies))
-    rows = rows.withColumn("text", F.when(F.col("_words").isNull(), F.col("text")).otherwise(cut))
-    if "n_chars" in documents.columns:
-        length = F.char_length("text").cast(dict(documents.dtypes)["n_chars"])
-        rows = rows.withColumn("n_chars", F.when(F.col("_words").isNull(), F.col("n_chars")).otherwise(length))
-    return rows.select(*documents.columns)
+    rows = rows.select("document", "id", F.explode("slots").alias("slot"))
+    return rows.orderBy("slot", "id").select("document.*")
+
+
+def in_written_order(documents: DataFrame) -> DataFrame:
+    """``doc_id, text`` with ``part, file, row``: where each row of a Parquet table was written.
+
+    Rows that don't come straight from a table are written first.
+    """
+    try:
+        place = documents.metadataColumn("_metadata")
+    except AnalysisException:
+        documents = stored(documents, "documents")
+        place = documents.metadataColumn("_metadata")
+    part = F.regexp_extract(place["file_name"], r"part-(\d+)", 1).try_cast("long")
+    return documents.select("doc_id", "text", part.alias("part"), place["file_name"].alias("file"), place["row_index"].alias("row"))

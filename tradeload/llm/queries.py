@@ -7,6 +7,7 @@ Each function takes a session and a folder with ``documents.parquet``,
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,20 +52,23 @@ def scan_licences(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix of all sources takes from every document."""
+    """Words that a mix of all sources takes from every document, and the slots of the mix that they fill."""
     size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x20\x09-\x0D]+")).cast("long")
     documents = _table(spark, folder, "documents").select("doc_id", "source", size.alias("size"))
-    return mixing.mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken")
+    slots = F.transform("pieces", lambda piece: piece["slot"]).alias("slots")
+    return mixing.mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken", slots)
 
 
-def write_tokens(spark: SparkSession, folder: str, documents: DataFrame | None = None) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, folder: str, documents: DataFrame | None = None, order: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Write all documents as token files in the shared folder; where each lies in them.
 
     The vocabulary is read from the folder that ``TOKENIZER_DIR`` names.
     """
     documents = _table(spark, folder, "documents") if documents is None else documents
     tokenizer, target = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), new_folder(spark, "tokens")
-    shards = stored(token_files.write_token_files(documents, tokenizer, target), "shards")
+    shards = stored(token_files.write_token_files(documents, tokenizer, target, order=order), "shards")
     return token_files.read_token_files(shards, target)
 
 

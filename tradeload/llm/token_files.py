@@ -14,7 +14,7 @@ import re
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import cache
 from itertools import chain
 
@@ -175,12 +175,13 @@ class _SequenceFile:
 
 
 def write_token_files(
-    documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1, sequence_length: int = 2048
+    documents: DataFrame, tokenizer_file: str, folder: str, end_id: int = 1, sequence_length: int = 2048,
+    order: Sequence[str] = ("doc_id",),
 ) -> DataFrame:
     """Write ``documents`` (``doc_id, text``) as token files below ``folder``; one row per shard.
 
-    Shards follow the order of ``doc_id``, null first; repeated ids all stay,
-    ordered by text.  A null text counts as empty and has the end id only.
+    Shards follow the columns of ``order``, null first; rows that are equal there
+    all stay, ordered by text.  A null text counts as empty and has the end id only.
     Further columns are ignored, and an empty table may give no shard.  A task
     that is run again writes files with new names, and only the files named in
     the returned rows count, so lost executors leave no half-written shard.
@@ -218,8 +219,11 @@ def write_token_files(
                 }
             )
 
-    ordered = small_batches(documents).select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("_tie"))
-    ordered = ordered.repartitionByRange("doc_id", "_tie").sortWithinPartitions("doc_id", "_tie", "text")
+    places = {f"_place{i}": F.col(column) for i, column in enumerate(order)}
+    ordered = small_batches(documents).select(
+        F.col("doc_id").cast("long"), "text", *(c.alias(name) for name, c in places.items()), F.xxhash64("text").alias("_tie")
+    )
+    ordered = ordered.repartitionByRange(*places, "_tie").sortWithinPartitions(*places, "_tie", "text")
     return ordered.select("doc_id", "text").mapInArrow(write, FILE_SCHEMA)
 
 
