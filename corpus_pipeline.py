@@ -29,13 +29,13 @@ def remove_benchmark(spark: SparkSession, documents: DataFrame, folder: str) ->
 
 
 def mix_to_weights(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources come near their target weights."""
+    """Repeat, leave out and order documents so that the sources come near their target weights throughout."""
     return mixing.mixed_documents(documents)
 
 
 def write_token_files(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
-    """Write the token files; the result tells where each document lies in them."""
-    return queries.write_tokens(spark, folder, documents)
+    """Write the token files in the order of the mix; the result tells where each document lies in them."""
+    return queries.write_tokens(spark, folder, mixing.in_written_order(documents), order=("part", "file", "row"))
 
 
 STAGES = [
