@@ -5,6 +5,7 @@ All codes and values in hand-written rows are made up for the tests.
 
 from __future__ import annotations
 
+import re
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
@@ -14,6 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.conftest import data_dir, scales
+from tests.test_plans import plan_text
 from tradeload.operators.revisions import fact_file_revision_diff
 from tradeload.operators.segments import cluster, partner_cluster_profiles
 from tradeload.plans import reports
@@ -54,6 +56,17 @@ def test_months_with_equal_totals_but_other_lines_are_changed(spark):
     assert found["05"].fob_now == 0
 
 
+def test_lines_are_not_gathered_by_file(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables too large to broadcast
+    try:
+        text = plan_text(reports.fact_file_revision_diff(spark, data_dir("sf0.001")))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    assert "hashpartitioning(src_file" in text and "landed_at" not in "".join(re.findall(r"hashpartitioning\(.*", text))
+
+
 def comparable(text):
     try:
         plain = text is not None and text.isascii() and text.lstrip("-").replace(".", "", 1).isdigit()

@@ -40,9 +40,13 @@ def content_sums(flow: str) -> list[Column]:
 
 
 def latest_landing(earlier_lines: DataFrame) -> DataFrame:
-    """The lines of every file's latest landing in ``earlier_lines``."""
+    """The lines of every file's latest landing in ``earlier_lines``.
+
+    There are few files and some hold most lines, so the lines stay where they
+    are and the list of latest landings, one row per file, goes to them.
+    """
     latest = earlier_lines.groupBy("src_file").agg(F.max("landed_at").alias("landed_at"))
-    return earlier_lines.join(latest, ["src_file", "landed_at"])
+    return earlier_lines.join(F.broadcast(latest), ["src_file", "landed_at"])
 
 
 def fact_file_revision_diff(export_lines: DataFrame, import_lines: DataFrame, earlier_lines: DataFrame) -> DataFrame:
