@@ -144,6 +144,34 @@ def test_members_of_large_nodes_far_from_the_centre_are_connected(spark, monkeyp
     assert found.where("component_id <> 0").count() == 0
 
 
+def test_a_block_of_near_copies_is_compared_at_once(monkeypatch):
+    monkeypatch.setattr(near_duplicates, "SHINGLES_AT_ONCE", 64)
+    monkeypatch.setattr(near_duplicates.Similarity, "alike", None)  # a step per pair would take too long in large groups
+    rng = np.random.default_rng(5)
+    base, texts = rng.integers(0, 10**6, 200), []
+    for changes in rng.integers(1, 5, 60).tolist():
+        words = base.copy()
+        words[rng.integers(0, 200, changes)] = rng.integers(0, 10**6, changes)
+        texts.append(words.astype(str).tolist())
+    column = pa.array([" ".join(words) for words in texts])
+    names = [str(i).encode() for i in range(60)]
+    table = pa.table({
+        "class": names, "root": names, "outside": [i < 30 for i in range(60)],
+        "marks": near_duplicates._sketch(column).field("marks"), "set": near_duplicates._full_sets(column),
+    })
+    sets = [{tuple(words[i : i + 5]) for i in range(196)} for words in texts]
+    pairs = [(i, j) for i in range(30) for j in range(30, 60) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    found = [(int(r["a"]), int(r["b"])) for r in near_duplicates.Similarity(85).block_links(table).to_pylist()]
+
+    def groups(links):
+        group = list(range(60))
+        for a, b in links:
+            group = [group[b] if g == group[a] else g for g in group]
+        return {frozenset(i for i in range(60) if group[i] == g) for g in group}
+
+    assert set(found) <= set(pairs) and len(found) < len(pairs) < 900 and groups(found) == groups(pairs)
+
+
 def test_benchmark_passages_match_brute_force(spark, odd_documents):
     item = words_from(1, 400)[50:75]
     items = [(1, " ".join(item)), (2, "One, TWO"), (3, None), (4, "..."), (5, " ".join(item[5:20])), (6, "x y z x")]

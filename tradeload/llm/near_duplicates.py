@@ -34,6 +34,7 @@ SHINGLE = 5
 TREES, LEVELS = 8, 8
 LEAF = 64
 BLOCK = 256
+SHINGLES_AT_ONCE = 1 << 13
 TOKENS = TREES * LEVELS
 RECALL = 0.97  # of the links between texts that stay in large nodes up to the last level
 DEEP = 3  # links that survive so few branchings are found by the first trees
@@ -72,7 +73,7 @@ def _shingles(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return total[new], np.concatenate([[0], np.cumsum(new)])[bounds]
 
 
-SKETCH = "struct<n_shingles: bigint, class: binary, tokens: binary>"
+SKETCH = "struct<n_shingles: bigint, class: binary, tokens: binary, marks: binary>"
 
 
 def _digests(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -92,8 +93,12 @@ def _classes(texts: pa.Array) -> pa.Array:
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
-    """Set size, 128-bit digest of the set, and its minwise tokens."""
-    sizes, digests, tokens = [], [], []
+    """Set size, 128-bit digest of the set, its minwise tokens, and one byte of each token.
+
+    These marks are enough to tell which texts may be similar: equal tokens have
+    equal marks.
+    """
+    sizes, digests, tokens, marks = [], [], [], []
     for block in blocks(texts, SPACED):
         sets, bounds = _shingles(block)
         n = np.diff(bounds)
@@ -106,9 +111,10 @@ def _sketch(texts: pa.Array) -> pa.Array:
         sizes.append(n)
         digests += [row.tobytes() for row in _digests(sets, bounds)]
         tokens += [row.tobytes() for row in lowest]
+        marks += [row.tobytes() for row in lowest.astype(np.uint8)]
     n = pa.array(np.concatenate(sizes) if sizes else [], pa.int64())
-    columns = [n, pa.array(digests, pa.binary()), pa.array(tokens, pa.binary())]
-    return pa.StructArray.from_arrays(columns, ["n_shingles", "class", "tokens"])
+    columns = [n, *(pa.array(values, pa.binary()) for values in (digests, tokens, marks))]
+    return pa.StructArray.from_arrays(columns, ["n_shingles", "class", "tokens", "marks"])
 
 
 def _full_sets(texts: pa.Array) -> pa.Array:
@@ -119,8 +125,28 @@ def _full_sets(texts: pa.Array) -> pa.Array:
     return pa.array(found, pa.binary())
 
 
-def _token_matrix(tokens: list[bytes]) -> np.ndarray:
-    return np.frombuffer(b"".join(tokens), np.uint32).reshape(-1, TOKENS)
+def _mark_matrix(marks: list[bytes]) -> np.ndarray:
+    return np.frombuffer(b"".join(marks), np.uint8).reshape(-1, TOKENS)
+
+
+def _shared(first: list[np.ndarray], second: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of the first sets has in common with each of the second, as a matrix."""
+    shared = np.zeros((len(first), len(second)), np.int64)
+    if not shared.size:
+        return shared
+    sets = first + second
+    _, shingle, found = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+    several = found[shingle] > 1
+    row, shingle = row[several], (np.cumsum(found > 1) - 1)[shingle[several]]
+    for start in range(0, int((found > 1).sum()), SHINGLES_AT_ONCE):
+        some = (shingle >= start) & (shingle < start + SHINGLES_AT_ONCE)
+        holds = np.zeros((len(sets), SHINGLES_AT_ONCE), bool)
+        holds[row[some], shingle[some] - start] = True
+        bits = np.packbits(holds, axis=1).view(np.uint64)
+        for i in range(len(first)):
+            shared[i] += np.bitwise_count(bits[i] & bits[len(first) :]).sum(axis=1, dtype=np.int64)
+    return shared
 
 
 @dataclass(frozen=True)
@@ -162,15 +188,15 @@ class Similarity:
         return pa.array(found, pa.bool_())
 
     def agreeing(self, first: pa.Array, second: pa.Array) -> pa.Array:
-        same = _token_matrix(first.to_pylist()) == _token_matrix(second.to_pylist())
+        same = _mark_matrix(first.to_pylist()) == _mark_matrix(second.to_pylist())
         return pa.array(same.sum(axis=1) >= self.least_agreeing, pa.bool_())
 
     def unconnected_pairs(self, members: pa.Array) -> pa.Array:
         """Pairs of a small node's texts that agree enough and lie in different components."""
         found = []
         for node in members.to_pylist():
-            tokens = _token_matrix([m["tokens"] for m in node])
-            agree = (tokens[:, None, :] == tokens[None, :, :]).sum(axis=2) >= self.least_agreeing
+            marks = _mark_matrix([m["marks"] for m in node])
+            agree = (marks[:, None, :] == marks[None, :, :]).sum(axis=2) >= self.least_agreeing
             found.append(
                 [
                     {"a": node[i]["class"], "b": node[j]["class"]}
@@ -184,10 +210,21 @@ class Similarity:
         """Links between a block's outsiders and its members; none between texts that others connect already."""
         outside = table["outside"].to_numpy()
         classes, roots = table["class"].to_pylist(), table["root"].to_pylist()
-        tokens, sets = _token_matrix(table["tokens"].to_pylist()), table["set"].combine_chunks()
+        marks = _mark_matrix(table["marks"].to_pylist())
+        sets = [np.frombuffer(s.as_buffer(), np.uint64) for s in table["set"].combine_chunks()]
         left, right = np.flatnonzero(outside), np.flatnonzero(~outside)
-        agreeing = np.stack([(tokens[right] == tokens[i]).sum(axis=1) for i in left]) if len(left) else np.zeros((0, 0))
-        firsts, seconds = np.nonzero(agreeing >= self.least_agreeing)
+        agreeing = np.zeros((len(left), len(right)), np.int64)
+        for row, i in enumerate(left):
+            agreeing[row] = (marks[right] == marks[i]).sum(axis=1)
+        numbers = {root: n for n, root in enumerate(set(roots))}
+        component = np.array([numbers[root] for root in roots])
+        candidates = (agreeing >= self.least_agreeing) & (component[left][:, None] != component[right])
+        rows, columns = np.flatnonzero(candidates.any(axis=1)), np.flatnonzero(candidates.any(axis=0))
+        left, right = left[rows], right[columns]
+        agreeing, candidates = agreeing[np.ix_(rows, columns)], candidates[np.ix_(rows, columns)]
+        shared, sizes = _shared([sets[i] for i in left], [sets[i] for i in right]), np.array([len(s) for s in sets])
+        similar = 100 * shared >= self.percent * (sizes[left][:, None] + sizes[right] - shared)
+        firsts, seconds = np.nonzero(candidates & similar)
         order = np.argsort(-agreeing[firsts, seconds], kind="stable")
         parents, links = {}, []
 
@@ -198,16 +235,17 @@ class Similarity:
 
         for i, j in zip(left[firsts[order]].tolist(), right[seconds[order]].tolist(), strict=True):
             a, b = top(roots[i]), top(roots[j])
-            if a != b and self.alike(*(np.frombuffer(sets[k].as_buffer(), np.uint64) for k in (i, j))):
+            if a != b:
                 parents[a] = b
                 links.append({"a": classes[i], "b": classes[j]})
         return pa.Table.from_pylist(links, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
 
 
 def _branches(classes: DataFrame, trees: range) -> list[DataFrame]:
-    """The nodes of some trees, level by level: ``tree, path, class, size`` of nodes with company.
+    """The nodes of some trees, level by level: ``path, class, size`` of nodes with company.
 
-    If ``classes`` has ``root``, nodes within one component are left out.
+    If ``classes`` has ``root``, nodes within one component are left out.  Rows
+    carry the tokens by which their tree branches, so no level looks them up.
     """
     own = [c for c in ("class", "root") if c in classes.columns]
     tokens = F.array(*(F.lit(_token_of(tree, level)) for tree in trees for level in range(LEVELS)))
@@ -216,7 +254,8 @@ def _branches(classes: DataFrame, trees: range) -> list[DataFrame]:
         return F.substring("tokens", F.lit(4) * F.get(tokens, (F.col("tree") - trees[0]) * LEVELS + level) + 1, F.lit(4))
 
     rows = classes.select(*own, "tokens", F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1]))).alias("tree"))
-    rows = rows.select("tree", *own, F.xxhash64("tree", token(0)).alias("path"))
+    later = F.concat(*(token(level) for level in range(1, LEVELS))).alias("later")
+    rows = rows.select(*own, F.xxhash64("tree", token(0)).alias("path"), later)
     levels = []
     for level in range(1, LEVELS + 1):
         sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.min(own[-1]).alias("low"), F.max(own[-1]).alias("high"))
@@ -224,10 +263,8 @@ def _branches(classes: DataFrame, trees: range) -> list[DataFrame]:
         large = levels[-1].where(F.col("size") > LEAF)
         if level == LEVELS or large.isEmpty():
             break
-        rows = large.join(classes.select("class", "tokens"), "class").select(
-            "tree", *own, F.xxhash64("path", token(level)).alias("path")
-        )
-    return [level.drop("root") for level in levels]
+        rows = large.select(*own, F.xxhash64("path", F.substring("later", 4 * level - 3, 4)).alias("path"), "later")
+    return [level.select("path", "class", "size") for level in levels]
 
 
 def _all_nodes(levels: list[DataFrame]) -> DataFrame:
@@ -268,11 +305,11 @@ def _full_sets_of(wanted: DataFrame, texts: DataFrame, classes: DataFrame) -> Da
 def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar.
 
-    Full sets are built only for pairs whose tokens agree enough.
+    Full sets are built only for pairs whose marks agree enough.
     """
     for side in ("a", "b"):
-        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("tokens").alias(f"{side}_tokens")), side)
-    pairs = stored(pairs.where(F.arrow_udf(similarity.agreeing, "boolean")("a_tokens", "b_tokens")).select("a", "b"), "pairs")
+        pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("marks").alias(f"{side}_marks")), side)
+    pairs = stored(pairs.where(F.arrow_udf(similarity.agreeing, "boolean")("a_marks", "b_marks")).select("a", "b"), "pairs")
     if pairs.isEmpty():
         return pairs
     sets = _full_sets_of(pairs.select("a").union(pairs.select("b")).toDF("class"), texts, classes)
@@ -317,20 +354,21 @@ def _join_large_nodes(
     if members.isEmpty():
         return roots
 
+    sets = _full_sets_of(members.select("class"), texts, classes)
+    members = members.join(classes.select("class", "marks"), "class").join(sets, "class")
+
     def dealt(outside: bool) -> DataFrame:
         """Rows of one side, each in its own block and beside all blocks of the other side."""
         own, other = ("outsiders", "size") if outside else ("size", "outsiders")
         number = {c: F.ceil(F.col(c) / BLOCK) for c in (own, other)}
         rows = members.where("outside") if outside else members
         return rows.select(
-            "path", "class", "root", F.lit(outside).alias("outside"),
+            "path", "class", "root", "marks", "set", F.lit(outside).alias("outside"),
             F.pmod(F.xxhash64("class"), number[own]).alias(own),
             F.explode(F.sequence(F.lit(0).cast("long"), number[other] - 1)).alias(other),
-        ).select("path", "size", "outsiders", "class", "root", "outside")
+        ).select("path", "size", "outsiders", "class", "root", "marks", "set", "outside")
 
-    sets = _full_sets_of(members.select("class"), texts, classes)
-    rows = dealt(True).union(dealt(False)).join(classes.select("class", "tokens"), "class").join(sets, "class")
-    links = rows.groupBy("path", "size", "outsiders").applyInArrow(lambda table: similarity.block_links(table), "a binary, b binary")
+    links = dealt(True).union(dealt(False)).groupBy("path", "size", "outsiders").applyInArrow(lambda table: similarity.block_links(table), "a binary, b binary")
     return _joined_roots(roots, stored(links.distinct(), "links"))
 
 
@@ -339,6 +377,8 @@ def _joined_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
 
     Only the roots that the new links touch are searched, not all links again.
     """
+    if links.isEmpty():
+        return roots
     for side in ("a", "b"):
         links = links.join(roots.toDF(side, "root"), side, "left").withColumn(side, F.coalesce("root", side)).drop("root")
     joined = connected(links.select("a", "b").distinct())
@@ -351,10 +391,10 @@ def _join_nodes(
 ) -> DataFrame:
     """``roots`` after all links within the small nodes of ``levels`` and the large ones of the last level."""
     leaves = _all_nodes(levels).where(F.col("size") <= LEAF).select("path", "class")
-    leaves = leaves.join(classes.select("class", "tokens"), "class").join(roots, "class", "left")
+    leaves = leaves.join(classes.select("class", "marks"), "class").join(roots, "class", "left")
     leaves = leaves.withColumn("root", F.coalesce("root", "class"))
     mixed = leaves.groupBy("path").agg(
-        F.collect_list(F.struct("class", "root", "tokens")).alias("members"),
+        F.collect_list(F.struct("class", "root", "marks")).alias("members"),
         F.min("root").alias("low"),
         F.max("root").alias("high"),
     ).where("low <> high")
@@ -370,11 +410,12 @@ def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) ->
     levels = _branches(classes, range(TREES))
     nodes = _all_nodes(levels)
     # Texts with few changes stay in large nodes for longest.
-    central = nodes.groupBy("class").agg(F.sum(F.log2("size")).alias("central"))
+    central = nodes.groupBy("class").agg(F.sum(F.log2("size")).alias("central"), F.collect_list("path").alias("paths"))
     central = stored(central, "central")
 
     texts = documents.select("doc_id", "text")
-    ranked = nodes.join(central, "class")
+    ranked = central.select("class", "central", F.explode("paths").alias("path"))
+    central = central.drop("paths")
     hubs = ranked.groupBy("path").agg(F.max(F.struct("central", "class"))["class"].alias("b"))
     stars = nodes.select("path", F.col("class").alias("a")).join(hubs, "path").where("a <> b").select("a", "b").distinct()
     roots = connected(_confirmed(stars, classes, texts, similarity))
@@ -396,7 +437,7 @@ def _components(documents: DataFrame, similarity: Similarity) -> DataFrame:
     sketched = stored(sketched.select("doc_id", "sketch.*"), "sketches")
     classes = stored(
         sketched.where("n_shingles > 0").groupBy("class").agg(
-            F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens")
+            F.min("doc_id").alias("first_id"), F.min("tokens").alias("tokens"), F.min("marks").alias("marks")
         ),
         "classes",
     )
