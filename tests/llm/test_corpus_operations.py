@@ -7,6 +7,7 @@ import math
 import os
 import re
 import textwrap
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -287,6 +288,20 @@ def test_both_encoders_agree():
     assert by_word[0][1].tolist() == whole[0][1].tolist()
 
 
+def test_encoding_needs_little_memory_beside_the_texts():
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    encoder, _ = token_files._encoder(tokenizer_file, 1)
+    texts = pa.array(["some words of a long text " * 40] * 4000)  # 4 MB
+    list(encoder.encode(texts.slice(0, 10)))
+    tracemalloc.start()
+    try:
+        for _ in encoder.encode(texts):
+            pass
+        assert tracemalloc.get_traced_memory()[1] < 24 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_language_model_matches_brute_force(odd_documents):
     texts = {r.doc_id: [*WORD.findall(lower(r.text)), "\n"] for r in odd_documents.where("doc_id <> 3").collect()}
     training = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 10]

@@ -40,7 +40,7 @@ class WordEncoder:
     ``suits`` tells whether one does.  The table of words has a fixed size.
     """
 
-    SLOTS, MAX_KEPT_IDS, WORDS_AT_ONCE = 1 << 21, 6_000_000, 1 << 12
+    SLOTS, MAX_KEPT_IDS, WORDS_AT_ONCE, BLOCK_BYTES = 1 << 21, 4_000_000, 1 << 10, 1 << 18
 
     def __init__(self, tokenizer, end_id: int):
         self.tokenizer, self.end_id = tokenizer, end_id
@@ -91,7 +91,7 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Ids of consecutive texts, and how many each text has, the end id included."""
-        for block in blocks(texts, SPACED):
+        for block in blocks(texts, SPACED, self.BLOCK_BYTES):
             if self.used > self.MAX_KEPT_IDS:
                 self._clear()
             hashes = self._hashes(block)
