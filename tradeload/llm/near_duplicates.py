@@ -302,14 +302,16 @@ def _full_sets_of(wanted: DataFrame, texts: DataFrame, classes: DataFrame) -> Da
     return stored(sets.dropDuplicates(["class"]), "sets")
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar.
-
-    Full sets are built only for pairs whose marks agree enough.
-    """
+def _agreeing(pairs: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The pairs ``a, b`` whose marks agree enough."""
     for side in ("a", "b"):
         pairs = pairs.join(classes.select(F.col("class").alias(side), F.col("marks").alias(f"{side}_marks")), side)
-    pairs = stored(pairs.where(F.arrow_udf(similarity.agreeing, "boolean")("a_marks", "b_marks")).select("a", "b"), "pairs")
+    return pairs.where(F.arrow_udf(similarity.agreeing, "boolean")("a_marks", "b_marks")).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, classes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Those of the agreeing pairs ``a, b`` whose full sets are similar."""
+    pairs = stored(pairs, "pairs")
     if pairs.isEmpty():
         return pairs
     sets = _full_sets_of(pairs.select("a").union(pairs.select("b")).toDF("class"), texts, classes)
@@ -349,7 +351,7 @@ def _join_large_nodes(
             break
         hubs = many.join(central, "class").groupBy("path").agg(F.max(F.struct("central", "class", "root")).alias("hub"))
         stars = many.join(hubs, "path").where("root <> hub.root").select(F.col("class").alias("a"), F.col("hub.class").alias("b"))
-        roots = _joined_roots(roots, _confirmed(stars.distinct(), classes, texts, similarity))
+        roots = _joined_roots(roots, _confirmed(_agreeing(stars.distinct(), classes, similarity), classes, texts, similarity))
         members, before = _split_members(nodes, roots), n
     if members.isEmpty():
         return roots
@@ -418,7 +420,7 @@ def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) ->
     central = central.drop("paths")
     hubs = ranked.groupBy("path").agg(F.max(F.struct("central", "class"))["class"].alias("b"))
     stars = nodes.select("path", F.col("class").alias("a")).join(hubs, "path").where("a <> b").select("a", "b").distinct()
-    roots = connected(_confirmed(stars, classes, texts, similarity))
+    roots = connected(_confirmed(_agreeing(stars, classes, similarity), classes, texts, similarity))
     roots = _join_nodes(levels, roots, central, classes, texts, similarity)
     if len(levels) <= DEEP or similarity.trees == TREES:
         return roots
