@@ -46,3 +46,14 @@ def test_replace_marker_requires_one_bounded_row(spark):
     assert read_marker(spark, path) is None
     replace_marker(spark, spark.createDataFrame([("04/08/2023 15:07", "05/08/2023 21:00:00")], MARKER_SCHEMA), path)
     assert [tuple(r) for r in read_marker(spark, path).collect()] == [("04/08/2023 15:07", "05/08/2023 21:00:00")]
+
+
+def test_facts_are_written_by_month_without_sorting_them(spark, scratch):
+    columns = "co_ncm string, co_ano smallint, co_mes string"
+    spark.createDataFrame([("0101", 2022, "01"), ("0102", 2023, "02"), ("0103", 2022, "01")], columns).createOrReplaceTempView("lines")
+    spark.sql(f"create table by_month ({columns}) using parquet partitioned by (co_ano, co_mes) location '{scratch}/by_month'")
+    try:
+        plan = spark.sql("explain insert into by_month select * from lines").collect()[0][0]
+    finally:
+        spark.sql("drop table by_month")
+    assert "InsertIntoHadoopFsRelationCommand" in plan and "Sort" not in plan

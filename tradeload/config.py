@@ -18,6 +18,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Replacing one year must never delete the other years of a table.
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A task writes the months of several years side by side; else it would first sort all its rows by month.
+    "spark.sql.maxConcurrentOutputFileWriters": "100",
 }
 
 
