@@ -221,6 +221,23 @@ def test_pairs_among_pages_of_one_template_are_found(spark, percent, changes):
     assert sum(component[2 * i + 1] == 2 * i for i in range(500)) >= 475
 
 
+def test_later_trees_make_at_most_one_row_per_text_of_a_large_group(spark, monkeypatch):
+    tables = []
+
+    def recorded(df, name):
+        tables.append((name, stored(df, name)))
+        return tables[-1][1]
+
+    monkeypatch.setattr(near_duplicates, "stored", recorded)
+    monkeypatch.setattr(near_duplicates, "LEAF", 8)
+    rows = [(i, " ".join(words_from(3, 300) + [f"p{i}x{n}" for n in range(60)])) for i in range(120)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 80)
+    assert found.where("kept").count() == 120
+    later = [name for name, _ in tables].index("deep")
+    made = sum(table.count() for name, table in tables[later:] if name == "nodes")
+    assert 0 < made <= 120 * (near_duplicates.Similarity(80).trees - near_duplicates.TREES)
+
+
 def test_mix_meets_targets_without_exceeding_limits(odd_documents):
     sized = odd_documents.select("doc_id", "source", F.size(F.split("text", r"\s+")).alias("size"))
     rows = mixing.mix_sources(sized).collect()

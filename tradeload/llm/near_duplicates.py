@@ -7,6 +7,8 @@ similarity.  Large nodes branch again; small ones are compared exhaustively.
 The first trees hold all texts.  Texts that share much with many others, such as
 pages built on one template, branch often, and each branching may part two
 similar ones; they go through more trees until the stated recall is reached.
+These trees branch once, by all their tokens together, so a text that has
+thousands of near copies makes one row per tree and not one per branching.
 
 Copies are merged before the search.  In groups of thousands of near copies no
 node gets small soon, and comparing all pairs would be quadratic.  There every
@@ -36,7 +38,7 @@ LEAF = 64
 BLOCK = 256
 SHINGLES_AT_ONCE = 1 << 13
 TOKENS = TREES * LEVELS
-RECALL = 0.97  # of the links between texts that stay in large nodes up to the last level
+RECALL = 0.99  # of the links between texts that stay in large nodes up to the last level
 DEEP = 3  # links that survive so few branchings are found by the first trees
 
 _rng = np.random.default_rng(85)
@@ -241,8 +243,8 @@ class Similarity:
         return pa.Table.from_pylist(links, pa.schema([("a", pa.binary()), ("b", pa.binary())]))
 
 
-def _branches(classes: DataFrame, trees: range) -> list[DataFrame]:
-    """The nodes of some trees, level by level: ``path, class, size`` of nodes with company.
+def _branches(classes: DataFrame, trees: range, first: int = 1) -> list[DataFrame]:
+    """The nodes of some trees, level by level from ``first`` on: ``path, class, size`` of nodes with company.
 
     If ``classes`` has ``root``, nodes within one component are left out.  Rows
     carry the tokens by which their tree branches, so no level looks them up.
@@ -254,16 +256,16 @@ def _branches(classes: DataFrame, trees: range) -> list[DataFrame]:
         return F.substring("tokens", F.lit(4) * F.get(tokens, (F.col("tree") - trees[0]) * LEVELS + level) + 1, F.lit(4))
 
     rows = classes.select(*own, "tokens", F.explode(F.sequence(F.lit(trees[0]), F.lit(trees[-1]))).alias("tree"))
-    later = F.concat(*(token(level) for level in range(1, LEVELS))).alias("later")
-    rows = rows.select(*own, F.xxhash64("tree", token(0)).alias("path"), later)
+    rows = rows.select(*own, "tree", F.concat(*(token(level) for level in range(LEVELS))).alias("chosen"))
+    rows = rows.select(*own, F.xxhash64("tree", F.substring("chosen", 1, 4 * first)).alias("path"), "chosen")
     levels = []
-    for level in range(1, LEVELS + 1):
+    for level in range(first, LEVELS + 1):
         sizes = rows.groupBy("path").agg(F.count("*").alias("size"), F.min(own[-1]).alias("low"), F.max(own[-1]).alias("high"))
         levels.append(stored(rows.join(sizes.where("low <> high").select("path", "size"), "path"), "nodes"))
         large = levels[-1].where(F.col("size") > LEAF)
         if level == LEVELS or large.isEmpty():
             break
-        rows = large.select(*own, F.xxhash64("path", F.substring("later", 4 * level - 3, 4)).alias("path"), "later")
+        rows = large.select(*own, F.xxhash64("path", F.substring("chosen", 4 * level + 1, 4)).alias("path"), "chosen")
     return [level.select("path", "class", "size") for level in levels]
 
 
@@ -429,7 +431,7 @@ def _roots(documents: DataFrame, classes: DataFrame, similarity: Similarity) ->
     deep = levels[DEEP - 1].where(F.col("size") > LEAF).select("class").distinct()
     deep = classes.select("class", "tokens").join(deep, "class", "left_semi").join(roots, "class", "left")
     deep = stored(deep.withColumn("root", F.coalesce("root", "class")), "deep")
-    more = _branches(deep, range(TREES, similarity.trees))
+    more = _branches(deep, range(TREES, similarity.trees), first=LEVELS)
     return _join_nodes(more, roots, central, classes, texts, similarity)
 
 
